@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from civicflow.functions.parsing import clean_borough, zip5
 from civicflow.schemas import REQUESTS_COLUMNS
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds of a wall-clock timestamp since 1970-01-01 00:00:00."""
-    return ((F.col(ts) if isinstance(ts, str) else ts) - _EPOCH).cast("long")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return ((F.col(ts) if isinstance(ts, str) else ts) - epoch).cast("long")
 
 
 def response_time_quantiles(requests: DataFrame, accuracy: int = 10000) -> DataFrame:

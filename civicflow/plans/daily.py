@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from civicflow.functions.parsing import parse_request_key
 from civicflow.operators import marts, quality
 from civicflow.operators.requests import created_on, first_landed_per_key, new_keys, typed_requests
+from civicflow.plans import history
+from civicflow.plans import quality as quality_checks
 from civicflow.plans.history import rebuild_daily_metrics, rebuild_daily_totals
 from civicflow.plans.warehouse import TABLES, TableSpec, Warehouse
 from civicflow.schemas import REQUESTS_COLUMNS
@@ -209,3 +211,42 @@ def daily_ingest_and_etl(spark: SparkSession, tables_dir: str, day: dt.date = DE
     return spark.createDataFrame(
         [row], "run_day date, rows_ingested bigint, rows_loaded bigint, metrics_rows bigint, totals_rows bigint"
     )
+
+
+# DuckDB statements of what the daily jobs return for the default day.
+_TARGET = history.requests_sql("loaded_at < TIMESTAMP '2024-10-16 00:00:00'")
+_BATCH = history.requests_sql("CAST(created_at AS DATE) = DATE '2024-10-15'", closed_rule="status")
+
+INCREMENTAL_DAILY_LOAD_SQL = f"""
+    SELECT b.* FROM ({_BATCH}) AS b
+    WHERE b.unique_key IS NULL OR NOT EXISTS (SELECT 1 FROM ({_TARGET}) AS t WHERE t.unique_key = b.unique_key)"""
+
+STRICT_INCREMENTAL_LOAD_SQL = f"""
+    WITH b AS ({history.requests_sql("CAST(created_at AS DATE) = DATE '2024-10-15'", closed_rule="status",
+                                     extra=", loaded_at, unique_key_str, created_date_str, closed_date_str, "
+                                           "location_type, incident_address, street_name")}),
+    ranked AS (SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY loaded_at, unique_key_str NULLS FIRST,
+                 created_date_str NULLS FIRST, closed_date_str NULLS FIRST, agency NULLS FIRST, agency_name NULLS FIRST,
+                 complaint_type NULLS FIRST, descriptor NULLS FIRST, location_type NULLS FIRST, incident_zip NULLS FIRST,
+                 incident_address NULLS FIRST, street_name NULLS FIRST, status NULLS FIRST, borough NULLS FIRST,
+                 latitude NULLS FIRST, longitude NULLS FIRST) AS rn
+               FROM b WHERE unique_key IS NOT NULL)
+    SELECT unique_key, created_at, closed_at, created_date, closed_date, agency, agency_name, complaint_type,
+           descriptor, status, borough, incident_zip, latitude, longitude, response_time_hours, is_closed
+    FROM ranked
+    WHERE rn = 1 AND NOT EXISTS (SELECT 1 FROM ({_TARGET}) AS t WHERE t.unique_key = ranked.unique_key)"""
+
+_REFRESHED = f"SELECT * FROM ({_TARGET}) AS t UNION ALL {INCREMENTAL_DAILY_LOAD_SQL}"
+REFRESH_MARTS_FOR_DAY_SQL = (
+    f"SELECT * FROM ({history.daily_metrics_sql(_REFRESHED)}) AS m WHERE metric_date = DATE '2024-10-15'"
+)
+DAILY_ETL_SQL = f"""
+    SELECT DATE '2024-10-15' AS run_day,
+           (SELECT CAST(count(*) AS BIGINT) FROM ({INCREMENTAL_DAILY_LOAD_SQL}) AS l) AS rows_loaded,
+           (SELECT CAST(count(*) AS BIGINT) FROM ({REFRESH_MARTS_FOR_DAY_SQL}) AS m) AS metrics_rows,
+           (SELECT CAST(count(*) AS BIGINT) FROM ({history.daily_totals_sql(_REFRESHED)}) AS t
+            WHERE target_date = DATE '2024-10-15') AS totals_rows"""
+
+LATE_DATA_REFRESH_SQL = f"""
+    SELECT m.* FROM ({history.DAILY_METRICS_MART_SQL}) AS m
+    WHERE m.metric_date IN (SELECT created_date FROM ({quality_checks.LATE_ARRIVAL_DAYS_SQL}) AS l)"""

@@ -117,3 +117,83 @@ def request_date_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows in the raw landing table, bad ones included."""
     return read_landed(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows_cnt"))
+
+
+# DuckDB statements of what the jobs above return, over the landing tables
+# registered as views under their names. Tests compare the jobs with them.
+
+
+def requests_sql(where: str = "TRUE", closed_rule: str = "timestamp", extra: str = "") -> str:
+    """Typed requests in DuckDB SQL, over landed rows matching ``where``."""
+    us = r"'^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M$'"
+    closed = "closed_at IS NOT NULL" if closed_rule == "timestamp" else "coalesce(status = 'Closed', FALSE)"
+    return f"""
+    SELECT
+      TRY_CAST(TRY_CAST(unique_key_str AS DECIMAL(38,0)) AS BIGINT) AS unique_key,
+      created_at, closed_at,
+      CAST(created_at AS DATE) AS created_date, CAST(closed_at AS DATE) AS closed_date,
+      agency, agency_name, complaint_type, descriptor, status, borough, incident_zip,
+      latitude, longitude,
+      (epoch(closed_at) - epoch(created_at)) / 3600.0 AS response_time_hours,
+      {closed} AS is_closed {extra}
+    FROM (
+      SELECT *,
+        CASE WHEN regexp_matches(created_date_str, {us})
+             THEN try_strptime(created_date_str, '%m/%d/%Y %I:%M:%S %p') END AS created_at,
+        CASE WHEN regexp_matches(closed_date_str, {us})
+             THEN try_strptime(closed_date_str, '%m/%d/%Y %I:%M:%S %p') END AS closed_at
+      FROM landed_requests
+    ) AS parsed
+    WHERE {where}"""
+
+
+def daily_metrics_sql(requests: str) -> str:
+    return f"""
+    SELECT created_date AS metric_date,
+           NULLIF(regexp_extract(borough, '[^ ]+$'), '') AS borough,
+           complaint_type,
+           CAST(count(*) AS BIGINT) AS requests_count,
+           CAST(count_if(is_closed) AS BIGINT) AS closed_count,
+           avg(response_time_hours) AS avg_response_hours
+    FROM ({requests}) AS r
+    WHERE created_date IS NOT NULL
+    GROUP BY ALL"""
+
+
+def daily_totals_sql(requests: str) -> str:
+    return f"""
+    SELECT created_date AS target_date, CAST(count(*) AS BIGINT) AS total_requests,
+           CAST(isodow(created_date) AS INTEGER) AS dow_iso,
+           isodow(created_date) IN (6, 7) AS is_weekend,
+           CAST(month(created_date) AS INTEGER) AS month_num
+    FROM ({requests}) AS r
+    WHERE created_date IS NOT NULL
+    GROUP BY created_date"""
+
+
+def borough_label_sql(col: str) -> str:
+    return f"""CASE {col}
+        WHEN 'BRONX' THEN 'Bronx, New York City, USA'
+        WHEN 'BROOKLYN' THEN 'Brooklyn, New York City, USA'
+        WHEN 'MANHATTAN' THEN 'Manhattan, New York City, USA'
+        WHEN 'QUEENS' THEN 'Queens, New York City, USA'
+        WHEN 'ISLAND' THEN 'Staten Island, New York City, USA'
+        ELSE {col} END"""
+
+
+REQUESTS_BACKFILL_SQL = requests_sql()
+DAILY_METRICS_MART_SQL = daily_metrics_sql(REQUESTS_BACKFILL_SQL)
+DAILY_TOTALS_MART_SQL = daily_totals_sql(REQUESTS_BACKFILL_SQL)
+BOROUGH_METRICS_VIEW_SQL = f"SELECT *, {borough_label_sql('borough')} AS borough_location FROM ({DAILY_METRICS_MART_SQL}) AS m"
+FULL_BACKFILL_REBUILD_SQL = f"""
+    SELECT CAST(count(*) AS BIGINT) AS requests_rows,
+           CAST(count_if(created_date IS NULL) AS BIGINT) AS undated_rows,
+           (SELECT CAST(count(*) AS BIGINT) FROM ({DAILY_METRICS_MART_SQL}) AS m) AS metrics_rows,
+           (SELECT CAST(count(*) AS BIGINT) FROM ({DAILY_TOTALS_MART_SQL}) AS t) AS totals_rows,
+           min(created_date) AS min_date, max(created_date) AS max_date
+    FROM ({REQUESTS_BACKFILL_SQL}) AS r"""
+REQUEST_DATE_PROFILE_SQL = f"""
+    SELECT min(created_date) AS min_created_date, max(created_date) AS max_created_date,
+           CAST(count(*) AS BIGINT) AS rows_cnt
+    FROM ({REQUESTS_BACKFILL_SQL}) AS r"""
+RAW_ROW_COUNT_SQL = "SELECT CAST(count(*) AS BIGINT) AS rows_cnt FROM landed_requests"

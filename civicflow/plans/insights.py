@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from civicflow.operators import analytics, marts
+from civicflow.plans import history as history_sql
 from civicflow.operators.requests import typed_requests
 from civicflow.sources.tables import read_landed
 
@@ -108,3 +109,122 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def borough_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw borough texts, their cleaned values and row counts."""
     return analytics.borough_texts(read_landed(spark, tables_dir))
+
+
+# DuckDB statements of what the reports above return (see plans.history).
+_REQ = history_sql.REQUESTS_BACKFILL_SQL
+_METRICS = history_sql.DAILY_METRICS_MART_SQL
+_VIEW = history_sql.BOROUGH_METRICS_VIEW_SQL
+_TOTALS = history_sql.DAILY_TOTALS_MART_SQL
+
+TOP_COMPLAINT_TYPES_DAILY_SQL = f"""
+    SELECT created_date, CAST(rank AS INTEGER) AS rank, complaint_type, requests FROM (
+      SELECT created_date, complaint_type, requests,
+             row_number() OVER (PARTITION BY created_date ORDER BY requests DESC, complaint_type ASC) AS rank
+      FROM (SELECT created_date, complaint_type, CAST(count(*) AS BIGINT) AS requests FROM ({_REQ}) AS r
+            WHERE created_date IS NOT NULL AND complaint_type IS NOT NULL GROUP BY ALL) AS c
+    ) AS ranked WHERE rank <= 3"""
+
+OPEN_BACKLOG_DAILY_SQL = f"""
+    WITH r AS (SELECT created_date, closed_date FROM ({_REQ}) AS q WHERE created_date IS NOT NULL),
+    o AS (SELECT created_date AS day, count(*) AS opened FROM r GROUP BY 1),
+    c AS (SELECT closed_date AS day, count(*) AS closed FROM r WHERE closed_date IS NOT NULL GROUP BY 1),
+    b AS (SELECT (SELECT min(created_date) FROM r) AS lo,
+                 greatest((SELECT max(created_date) FROM r), (SELECT max(closed_date) FROM r)) AS hi),
+    cal AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+    SELECT cal.day,
+           CAST(coalesce(o.opened, 0) AS BIGINT) AS opened,
+           CAST(coalesce(c.closed, 0) AS BIGINT) AS closed,
+           CAST((SELECT count(*) FROM r WHERE r.created_date <= cal.day)
+              - (SELECT count(*) FROM r WHERE r.closed_date <= cal.day) AS BIGINT) AS backlog
+    FROM cal LEFT JOIN o ON o.day = cal.day LEFT JOIN c ON c.day = cal.day"""
+
+ROLLING_VOLUME_7D_SQL = f"""
+    WITH d AS (SELECT borough, metric_date AS day, sum(requests_count) AS requests
+               FROM ({_METRICS}) AS m WHERE borough IS NOT NULL GROUP BY 1, 2),
+    rng AS (SELECT borough, min(day) AS lo, max(day) AS hi FROM d GROUP BY 1),
+    cal AS (SELECT borough, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM rng)
+    SELECT cal.borough, cal.day, CAST(coalesce(d.requests, 0) AS BIGINT) AS requests,
+           CAST((SELECT coalesce(sum(x.requests), 0) FROM d AS x
+                 WHERE x.borough = cal.borough AND x.day BETWEEN cal.day - 6 AND cal.day) AS BIGINT) AS rolling_7d
+    FROM cal LEFT JOIN d ON d.borough = cal.borough AND d.day = cal.day"""
+
+GRID_CELL_DENSITY_SQL = f"""
+    SELECT CAST(floor(latitude * 100.0) AS BIGINT) AS lat_cell, CAST(floor(longitude * 100.0) AS BIGINT) AS lon_cell,
+           CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT complaint_type) AS BIGINT) AS complaint_types
+    FROM ({_REQ}) AS r
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)
+    GROUP BY 1, 2"""
+
+REPEAT_ADDRESS_COMPLAINTS_SQL = f"""
+    WITH r AS (SELECT incident_address, complaint_type, created_at
+               FROM ({history_sql.requests_sql(extra=", incident_address")}) AS q
+               WHERE created_at IS NOT NULL AND incident_address IS NOT NULL AND complaint_type IS NOT NULL),
+    flagged AS (
+      SELECT a.incident_address, a.complaint_type,
+             EXISTS (SELECT 1 FROM r AS b WHERE b.incident_address = a.incident_address
+                     AND b.complaint_type = a.complaint_type AND b.created_at < a.created_at
+                     AND b.created_at >= a.created_at - INTERVAL 24 HOUR) AS is_repeat
+      FROM r AS a)
+    SELECT incident_address, complaint_type, CAST(count(*) AS BIGINT) AS requests,
+           CAST(count_if(is_repeat) AS BIGINT) AS repeats
+    FROM flagged GROUP BY 1, 2 HAVING count_if(is_repeat) > 0"""
+
+AGENCY_CLOSURE_RATES_SQL = f"""
+    SELECT agency, CAST(date_trunc('month', created_date) AS DATE) AS month_start,
+           CAST(count(*) AS BIGINT) AS requests, CAST(count_if(is_closed) AS BIGINT) AS closed,
+           count_if(is_closed) / count(*) AS closed_share, avg(response_time_hours) AS avg_response_hours
+    FROM ({_REQ}) AS r WHERE created_date IS NOT NULL GROUP BY 1, 2"""
+
+ZIP_VOLUME_SQL = f"""
+    SELECT zip5, CAST(count(*) AS BIGINT) AS requests, CAST(count_if(is_closed) AS BIGINT) AS closed,
+           avg(response_time_hours) AS avg_response_hours
+    FROM (SELECT *, CASE WHEN regexp_full_match(trim(incident_zip, ' '), '[0-9]{{5}}(-[0-9]{{4}})?')
+                          AND left(trim(incident_zip, ' '), 5) <> '00000'
+                         THEN left(trim(incident_zip, ' '), 5) END AS zip5
+          FROM ({_REQ}) AS q) AS r
+    GROUP BY 1"""
+
+MONTHLY_METRICS_ROLLUP_SQL = f"""
+    WITH r AS (SELECT CAST(date_trunc('month', created_date) AS DATE) AS month_start,
+                      NULLIF(regexp_extract(borough, '[^ ]+$'), '') AS borough, is_closed, response_time_hours
+               FROM ({_REQ}) AS q WHERE created_date IS NOT NULL)
+    SELECT month_start, 'borough' AS level, borough, CAST(count(*) AS BIGINT) AS requests_count,
+           CAST(count_if(is_closed) AS BIGINT) AS closed_count, avg(response_time_hours) AS avg_response_hours
+    FROM r GROUP BY 1, 3
+    UNION ALL
+    SELECT month_start, 'all', NULL, CAST(count(*) AS BIGINT), CAST(count_if(is_closed) AS BIGINT),
+           avg(response_time_hours)
+    FROM r GROUP BY 1"""
+
+LATEST_REQUESTS_SQL = f"""
+    SELECT CAST(row_number() OVER (ORDER BY created_at DESC NULLS FIRST, unique_key ASC NULLS LAST,
+             closed_at NULLS LAST, created_date NULLS LAST, closed_date NULLS LAST, agency NULLS LAST,
+             agency_name NULLS LAST, complaint_type NULLS LAST, descriptor NULLS LAST, status NULLS LAST,
+             borough NULLS LAST, incident_zip NULLS LAST, latitude NULLS LAST, longitude NULLS LAST,
+             response_time_hours NULLS LAST, is_closed NULLS LAST) AS INTEGER) AS rank, *
+    FROM ({_REQ}) AS r
+    ORDER BY rank LIMIT 100"""
+
+BOROUGH_MAP_FEED_SQL = f"""
+    SELECT borough_location, borough, CAST(sum(requests_count) AS BIGINT) AS requests
+    FROM ({_VIEW}) AS v GROUP BY 1, 2"""
+
+DAILY_LINE_FEED_SQL = f"""
+    SELECT metric_date, CAST(sum(requests_count) AS BIGINT) AS requests FROM ({_VIEW}) AS v GROUP BY 1"""
+
+DISTINCT_BOROUGHS_SQL = f"SELECT DISTINCT borough FROM ({_METRICS}) AS m"
+
+DISTINCT_BOROUGH_LABELS_SQL = f"SELECT DISTINCT borough, borough_location FROM ({_VIEW}) AS v"
+
+MART_RECONCILIATION_SQL = f"""
+    WITH m AS (SELECT metric_date AS date, sum(requests_count) AS s FROM ({_METRICS}) AS x GROUP BY 1),
+    t AS (SELECT target_date AS date, total_requests AS s FROM ({_TOTALS}) AS y)
+    SELECT coalesce(m.date, t.date) AS date, CAST(coalesce(m.s, 0) AS BIGINT) AS metrics_requests,
+           CAST(coalesce(t.s, 0) AS BIGINT) AS totals_requests, coalesce(m.s, 0) = coalesce(t.s, 0) AS matches
+    FROM m FULL OUTER JOIN t ON m.date = t.date"""
+
+BOROUGH_CLEANING_SQL = """
+    SELECT borough AS borough_raw, NULLIF(regexp_extract(borough, '[^ ]+$'), '') AS borough_clean,
+           CAST(count(*) AS BIGINT) AS rows
+    FROM landed_requests GROUP BY borough"""

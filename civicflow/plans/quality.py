@@ -16,6 +16,7 @@ from civicflow.operators.requests import (
     valid_rows,
 )
 from civicflow.functions.parsing import parse_us_timestamp
+from civicflow.plans import history
 from civicflow.plans.warehouse import Warehouse
 from civicflow.sources.tables import read_landed
 
@@ -85,3 +86,81 @@ def new_keys_anti_join(spark: SparkSession, tables_dir: str, day: dt.date = DEFA
     return new_keys(batch, target).select("unique_key", "created_date", "status")
 
 
+
+
+# DuckDB statements of what the checks above return (see plans.history).
+_US = r"'^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M$'"
+_KEY = "TRY_CAST(TRY_CAST(unique_key_str AS DECIMAL(38,0)) AS BIGINT)"
+_CREATED = f"CASE WHEN regexp_matches(created_date_str, {_US}) THEN try_strptime(created_date_str, '%m/%d/%Y %I:%M:%S %p') END"
+_CLOSED = f"CASE WHEN regexp_matches(closed_date_str, {_US}) THEN try_strptime(closed_date_str, '%m/%d/%Y %I:%M:%S %p') END"
+_LANDED_COLS = (
+    "unique_key_str, created_date_str, closed_date_str, agency, agency_name, complaint_type, descriptor, "
+    "location_type, incident_zip, incident_address, street_name, status, borough, latitude, longitude, "
+    "load_file, loaded_at"
+)
+
+RAW_QUALITY_PROFILE_SQL = f"""
+    WITH t AS (SELECT *, {_KEY} AS k, {_CREATED} AS c, {_CLOSED} AS d FROM landed_requests),
+    v AS (SELECT load_file, count(*) AS n FROM landed_requests GROUP BY ALL)
+    SELECT load_file, CAST(count(*) AS BIGINT) AS rows,
+           CAST(count_if(k IS NULL) AS BIGINT) AS bad_key,
+           CAST(count_if(c IS NULL) AS BIGINT) AS bad_created,
+           CAST(count_if(coalesce(epoch(d) - epoch(c) < 0, FALSE)) AS BIGINT) AS negative_hours,
+           CAST(count_if(latitude IS NULL OR longitude IS NULL) AS BIGINT) AS missing_coordinates,
+           CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {_LANDED_COLS} FROM landed_requests AS x
+                                                  WHERE x.load_file = t.load_file) AS y) AS BIGINT) AS repeated_rows
+    FROM t GROUP BY load_file"""
+
+INVALID_ROW_QUARANTINE_SQL = f"""
+    SELECT {_LANDED_COLS},
+           CASE WHEN {_KEY} IS NULL THEN 'bad_key' ELSE 'bad_created' END AS reason
+    FROM landed_requests WHERE {_KEY} IS NULL OR ({_CREATED}) IS NULL"""
+
+DUPLICATE_KEY_REPORT_SQL = f"""
+    WITH t AS (SELECT {_KEY} AS unique_key, * FROM landed_requests)
+    SELECT unique_key, CAST(count(*) AS BIGINT) AS rows,
+           CAST((SELECT count(*) FROM (SELECT DISTINCT {_LANDED_COLS} FROM t AS x WHERE x.unique_key = g.unique_key) AS y) AS BIGINT) AS versions,
+           min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+    FROM t AS g WHERE unique_key IS NOT NULL GROUP BY unique_key HAVING count(*) > 1"""
+
+COORDINATE_VALIDATION_SQL = """
+    SELECT * FROM (
+      SELECT unique_key_str, load_file, latitude, longitude,
+             CASE WHEN latitude IS NULL OR longitude IS NULL OR isnan(latitude) OR isnan(longitude) THEN 'missing'
+                  WHEN latitude = 0 AND longitude = 0 THEN 'zero'
+                  WHEN NOT (latitude BETWEEN 40.49 AND 40.92) OR NOT (longitude BETWEEN -74.26 AND -73.69) THEN 'outside'
+             END AS problem
+      FROM landed_requests) AS t
+    WHERE problem IS NOT NULL"""
+
+CLOSED_RULE_DISAGREEMENT_SQL = f"""
+    WITH t AS (SELECT CAST(({_CREATED}) AS DATE) AS created_date, ({_CLOSED}) IS NOT NULL AS a,
+                      coalesce(status = 'Closed', FALSE) AS b FROM landed_requests)
+    SELECT created_date, CAST(count(*) AS BIGINT) AS rows, CAST(count_if(a) AS BIGINT) AS closed_by_time,
+           CAST(count_if(b) AS BIGINT) AS closed_by_status, CAST(count_if(a AND NOT b) AS BIGINT) AS only_time,
+           CAST(count_if(b AND NOT a) AS BIGINT) AS only_status
+    FROM t WHERE created_date IS NOT NULL GROUP BY 1"""
+
+LATE_ARRIVAL_DAYS_SQL = f"""
+    WITH t AS (SELECT CAST(({_CREATED}) AS DATE) AS created_date, loaded_at FROM landed_requests),
+    f AS (SELECT *, loaded_at > created_date + INTERVAL 1 DAY + INTERVAL 3 HOUR AS late FROM t
+          WHERE created_date >= DATE '2024-07-01')
+    SELECT created_date, CAST(count_if(late) AS BIGINT) AS late_rows, CAST(count(*) AS BIGINT) AS rows,
+           max(CASE WHEN late THEN loaded_at END) AS last_loaded_at
+    FROM f GROUP BY 1 HAVING count_if(late) > 0"""
+
+RESPONSE_HOURS_SQL = f"""
+    SELECT unique_key, created_at, closed_at, response_time_hours
+    FROM ({history.REQUESTS_BACKFILL_SQL}) AS r WHERE unique_key IS NOT NULL"""
+
+DAY_WINDOW_FILTER_SQL = f"""
+    SELECT unique_key_str, created_at, load_file FROM (SELECT *, {_CREATED} AS created_at FROM landed_requests) AS t
+    WHERE created_at >= TIMESTAMP '2024-10-15 00:00:00' AND created_at < TIMESTAMP '2024-10-16 00:00:00'"""
+
+NEW_KEYS_ANTI_JOIN_SQL = f"""
+    WITH t AS ({history.REQUESTS_BACKFILL_SQL})
+    SELECT b.unique_key, b.created_date, b.status FROM t AS b
+    WHERE b.created_date >= DATE '2024-10-15'
+      AND (b.unique_key IS NULL OR NOT EXISTS (
+           SELECT 1 FROM t AS g WHERE (g.created_date < DATE '2024-10-15' OR g.created_date IS NULL)
+                                  AND g.unique_key = b.unique_key))"""

@@ -1,0 +1,53 @@
+"""Each job against a DuckDB statement of what it returns, on the small
+tables and on the copy with nulls, repeats and repeated keys."""
+
+import pytest
+
+from civicflow.plans import daily, history, insights, quality
+from tests.compare import assert_same, duck
+
+CASES = [
+    (history.requests_backfill, history.REQUESTS_BACKFILL_SQL),
+    (history.daily_metrics_mart, history.DAILY_METRICS_MART_SQL),
+    (history.daily_totals_mart, history.DAILY_TOTALS_MART_SQL),
+    (history.borough_metrics_view, history.BOROUGH_METRICS_VIEW_SQL),
+    (history.full_backfill_rebuild, history.FULL_BACKFILL_REBUILD_SQL),
+    (history.request_date_profile, history.REQUEST_DATE_PROFILE_SQL),
+    (history.raw_row_count, history.RAW_ROW_COUNT_SQL),
+    (insights.top_complaint_types_daily, insights.TOP_COMPLAINT_TYPES_DAILY_SQL),
+    (insights.open_backlog_daily, insights.OPEN_BACKLOG_DAILY_SQL),
+    (insights.rolling_volume_7d, insights.ROLLING_VOLUME_7D_SQL),
+    (insights.grid_cell_density, insights.GRID_CELL_DENSITY_SQL),
+    (insights.repeat_address_complaints, insights.REPEAT_ADDRESS_COMPLAINTS_SQL),
+    (insights.agency_closure_rates, insights.AGENCY_CLOSURE_RATES_SQL),
+    (insights.zip_volume, insights.ZIP_VOLUME_SQL),
+    (insights.monthly_metrics_rollup, insights.MONTHLY_METRICS_ROLLUP_SQL),
+    (insights.latest_requests, insights.LATEST_REQUESTS_SQL),
+    (insights.borough_map_feed, insights.BOROUGH_MAP_FEED_SQL),
+    (insights.daily_line_feed, insights.DAILY_LINE_FEED_SQL),
+    (insights.distinct_boroughs, insights.DISTINCT_BOROUGHS_SQL),
+    (insights.distinct_borough_labels, insights.DISTINCT_BOROUGH_LABELS_SQL),
+    (insights.mart_reconciliation, insights.MART_RECONCILIATION_SQL),
+    (insights.borough_cleaning, insights.BOROUGH_CLEANING_SQL),
+    (quality.raw_quality_profile, quality.RAW_QUALITY_PROFILE_SQL),
+    (quality.invalid_row_quarantine, quality.INVALID_ROW_QUARANTINE_SQL),
+    (quality.duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
+    (quality.coordinate_validation, quality.COORDINATE_VALIDATION_SQL),
+    (quality.closed_rule_disagreement, quality.CLOSED_RULE_DISAGREEMENT_SQL),
+    (quality.late_arrival_days, quality.LATE_ARRIVAL_DAYS_SQL),
+    (quality.response_hours, quality.RESPONSE_HOURS_SQL),
+    (quality.day_window_filter, quality.DAY_WINDOW_FILTER_SQL),
+    (quality.new_keys_anti_join, quality.NEW_KEYS_ANTI_JOIN_SQL),
+    (daily.incremental_daily_load, daily.INCREMENTAL_DAILY_LOAD_SQL),
+    (daily.strict_incremental_load, daily.STRICT_INCREMENTAL_LOAD_SQL),
+    (daily.refresh_marts_for_day, daily.REFRESH_MARTS_FOR_DAY_SQL),
+    (daily.daily_etl, daily.DAILY_ETL_SQL),
+    (daily.late_data_refresh, daily.LATE_DATA_REFRESH_SQL),
+]
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql(spark, data_root, which, job, sql):
+    folder = f"{data_root}/{which}"
+    assert_same(job(spark, folder), duck(folder), sql)
