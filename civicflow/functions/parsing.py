@@ -79,16 +79,21 @@ def us_text(ts: Column | str) -> Column:
 def iso_to_us_text(text: Column | str) -> Column:
     """ISO date or date-time text to the landing format, taken from the text's
     own fields: fractions dropped, 'Z' or an offset ignored, a bare date is
-    midnight. Missing, empty or unparsable input gives ``''``, never NULL."""
-    t = _col(text)
+    midnight. Missing, empty or unparsable input gives ``''``, never NULL.
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, _ISO_TIMESTAMP, i)
+    One regular-expression check, then fixed-position fields (the ISO shape
+    fixes where each field sits)."""
+    t = _col(text)
 
-    def num(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")).try_cast("int"), F.lit(0))
+    def num(pos: int, present: Column | None = None) -> Column:
+        value = F.substring(t, pos, 2 if pos > 1 else 4).try_cast("int")
+        return value if present is None else F.when(present, value).otherwise(F.lit(0))
 
-    ts = F.try_make_timestamp_ntz(num(1), num(2), num(3), num(4), num(5), num(6))
+    has_time = F.length(t) >= 16
+    has_seconds = F.substring(t, 17, 1) == ":"
+    ts = F.try_make_timestamp_ntz(
+        num(1), num(6), num(9), num(12, has_time), num(15, has_time), num(18, has_time & has_seconds)
+    )
     return F.when(t.rlike(_ISO_TIMESTAMP), F.coalesce(us_text(ts), F.lit(""))).otherwise(F.lit(""))
 
 

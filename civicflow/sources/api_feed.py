@@ -73,18 +73,27 @@ def counted_pages(pages: DataFrame, day: dt.date | str | None = None) -> DataFra
     return ok_pages(pages).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def page_records(pages: DataFrame) -> DataFrame:
+def page_records(pages: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per object element of each page: the page columns, ``position``
-    (1-based in its array), ``element`` (its JSON text) and ``rec`` (its fields
-    as a text map; a nested object stays JSON text). Non-object elements are
-    skipped but keep their place in the numbering."""
-    exploded = pages.select(
-        *[c for c in pages.columns if c != "body"],
-        F.posexplode(F.from_json("body", "array<string>")).alias("_pos", "element"),
-    )
+    (1-based in its array) and ``rec`` (its fields as a text map; a nested
+    object stays JSON text). Non-object elements are skipped but keep their
+    place in the numbering. ``keep_text`` also keeps ``element``, the
+    object's JSON text.
+
+    A page whose elements are all objects is parsed once, straight to maps;
+    only pages mixing in other values are parsed element by element."""
+    cols = [c for c in pages.columns if c != "body"]
+    if keep_text:
+        exploded = pages.select(*cols, F.posexplode(F.from_json("body", "array<string>")).alias("_pos", "element"))
+        exploded = exploded.withColumn("rec", F.from_json("element", "map<string,string>"))
+    else:
+        maps = F.coalesce(
+            F.from_json("body", "array<map<string,string>>"),
+            F.transform(F.from_json("body", "array<string>"), lambda e: F.from_json(e, "map<string,string>")),
+        )
+        exploded = pages.select(*cols, F.posexplode(maps).alias("_pos", "rec"))
     return (
-        exploded.withColumn("rec", F.from_json("element", "map<string,string>"))
-        .where(F.col("rec").isNotNull())
+        exploded.where(F.col("rec").isNotNull())
         .withColumn("position", (F.col("_pos") + 1).cast("long"))
         .drop("_pos")
     )
@@ -130,7 +139,8 @@ def coordinate_sources(records: DataFrame) -> DataFrame:
 
 
 def _string_field(name: str) -> Column:
-    """The record's field when it is a JSON string, else NULL."""
+    """The record's field when it is a JSON string, else NULL (needs the
+    records' ``element`` text)."""
     value = F.expr(f"try_variant_get(try_parse_json(element), '$.{name}', 'variant')")
     return F.when(F.schema_of_variant(value) == "STRING", _field(name))
 
@@ -166,7 +176,7 @@ def payload_documents(pages: DataFrame, day: dt.date | str) -> DataFrame:
     Numbers come from a running count of records over each feed's pages (one
     row per page) plus the record's rank inside its page, so no window ever
     holds more than one page of records."""
-    recs = page_records(counted_pages(pages, day))
+    recs = page_records(counted_pages(pages, day), keep_text=True)
     in_page = Window.partitionBy("page_id").orderBy("position")
     recs = recs.withColumn("_rank", F.row_number().over(in_page))
     per_page = recs.groupBy("feed", "page_id", "page_offset").agg(F.count(F.lit(1)).alias("_n"))

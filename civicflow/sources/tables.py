@@ -17,6 +17,15 @@ def read_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(API_PAGES_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/api_pages.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over every core when the scan yields fewer partitions
+    than the cluster has (a few large JSON pages in one small file, say), so
+    per-row parsing runs in parallel. With enough input splits this is a
+    no-op and adds no shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the wide CSV export as (file_name, record_no, record_text)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/export_lines.parquet")

@@ -3,7 +3,7 @@ tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from civicflow.plans import daily, history, insights, quality
+from civicflow.plans import daily, history, insights, quality, state
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -43,6 +43,7 @@ CASES = [
     (daily.refresh_marts_for_day, daily.REFRESH_MARTS_FOR_DAY_SQL),
     (daily.daily_etl, daily.DAILY_ETL_SQL),
     (daily.late_data_refresh, daily.LATE_DATA_REFRESH_SQL),
+    (state.latest_request_state, state.LATEST_REQUEST_STATE_SQL),
 ]
 
 
