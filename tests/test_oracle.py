@@ -3,7 +3,7 @@ tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from civicflow.plans import daily, history, insights, quality, state
+from civicflow.plans import daily, feed, history, insights, quality, state
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -44,6 +44,13 @@ CASES = [
     (daily.daily_etl, daily.DAILY_ETL_SQL),
     (daily.late_data_refresh, daily.LATE_DATA_REFRESH_SQL),
     (state.latest_request_state, state.LATEST_REQUEST_STATE_SQL),
+    (feed.api_page_validation, feed.API_PAGE_VALIDATION_SQL),
+    (feed.api_flatten, feed.API_FLATTEN_SQL),
+    (daily.api_daily_ingest, feed.API_DAILY_INGEST_SQL),
+    (feed.coordinate_fallback, feed.COORDINATE_FALLBACK_SQL),
+    (feed.iso_to_us_datetime, feed.ISO_TO_US_DATETIME_SQL),
+    (feed.api_paging_completeness, feed.API_PAGING_COMPLETENESS_SQL),
+    (feed.status_change_log, feed.STATUS_CHANGE_LOG_SQL),
 ]
 
 
