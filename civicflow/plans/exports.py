@@ -104,6 +104,8 @@ def csv_reshard(spark: SparkSession, source: str, target: str, n: int = 40) -> D
         "record_text",
     ).withColumn("chunk_file", F.format_string("part_%02d.csv", F.col("chunk")))
     chunks = chunks.select("chunk", "chunk_file", "ordinal_in_chunk", "record_text").checkpoint(eager=True)
+    if chunks.isEmpty():
+        return chunks
     heads = chunks.select("chunk", "chunk_file").distinct().crossJoin(F.broadcast(header))
     lines = heads.select("chunk", F.lit(0).cast("long").alias("_o"), F.col("_h").alias("value")).unionByName(
         chunks.select("chunk", F.col("ordinal_in_chunk").alias("_o"), F.col("record_text").alias("value"))
