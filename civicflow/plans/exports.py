@@ -15,15 +15,21 @@ from civicflow.sources import csv_export
 log = logging.getLogger(__name__)
 
 
-def historical_csv_load(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
-    """Bulk-loads the folder's CSV files into the raw landing table, replacing
-    it; malformed records are skipped. Logs the loaded row count."""
+def historical_csv_load(
+    spark: SparkSession, folder: str, wh: Warehouse | None = None, loaded_at: dt.datetime | None = None
+) -> DataFrame:
+    """Bulk-loads the folder's CSV files into the raw landing table
+    (``raw_requests``), replacing it, with each row's file as ``load_file``
+    and one load time; malformed records are skipped. Logs the loaded row
+    count and returns the fifteen raw columns."""
     wh = wh or Warehouse.fresh(spark, "csv-load")
-    rows = csv_export.positional_load(spark, folder)
-    rows.write.mode("overwrite").parquet(wh.path("raw_csv"))
-    loaded = spark.read.schema(rows.schema).parquet(wh.path("raw_csv"))
+    stamp = loaded_at or dt.datetime.now().replace(microsecond=0)
+    recs = csv_export.read_records(spark, folder)
+    rows = csv_export.positional_fields(recs, keep=[F.col("file_name").alias("load_file")])
+    wh.overwrite(rows.withColumn("loaded_at", F.lit(stamp).cast("timestamp_ntz")), "raw_requests")
+    loaded = wh.read("raw_requests")
     log.info("loaded %d rows from %s", loaded.count(), folder)
-    return loaded
+    return loaded.select(*RAW_COLUMNS)
 
 
 def csv_malformed_quarantine(spark: SparkSession, folder: str, wh: Warehouse | None = None) -> DataFrame:
@@ -127,3 +133,13 @@ def union_sources(csv_raw: DataFrame, api_raw: DataFrame) -> DataFrame:
     return csv_raw.select(*RAW_COLUMNS, F.lit("csv").alias("source")).unionByName(
         api_raw.select(*RAW_COLUMNS, F.lit("api").alias("source"))
     )
+
+
+# DuckDB statement of the chunk assignment over the stored export records.
+CHUNK_ASSIGNMENT_SQL = """
+    WITH d AS (SELECT file_name, record_no FROM export_lines WHERE record_no > 0),
+    r AS (SELECT file_name, record_no,
+                 row_number() OVER (PARTITION BY file_name ORDER BY record_no) - 1 AS i,
+                 count(*) OVER (PARTITION BY file_name) AS n
+          FROM d)
+    SELECT file_name, record_no, CAST(floor(i / ceil(n / 40.0)) + 1 AS INTEGER) AS chunk FROM r"""

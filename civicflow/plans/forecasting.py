@@ -16,6 +16,7 @@ from civicflow.operators import forecast as fc
 from civicflow.operators import marts
 from civicflow.operators.analytics import latest_rows
 from civicflow.operators.requests import typed_requests
+from civicflow.plans import history
 from civicflow.plans.history import backfill_requests, rebuild_daily_totals
 from civicflow.plans.warehouse import Warehouse
 from civicflow.sources.tables import read_landed
@@ -201,3 +202,116 @@ def latest_training_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily demand summarized by ISO weekday."""
     return marts.weekday_profile(_totals(spark, tables_dir))
+
+
+# DuckDB statements of what the forecasting jobs return. The model is
+# restated in SQL from its definition (see operators.forecast).
+_Z = fc.z_value(0.95)
+
+
+def model_sql(train: str, periods: int, keys: tuple[str, ...] = (), anchor: str = "last_date") -> str:
+    """Fit and predict in DuckDB: ``train`` has the key columns, ``d`` (date)
+    and ``y`` (double); returns keys, date, forecast, lower, upper."""
+    k = "".join(f"{c}, " for c in keys)
+    on = " AND ".join([f"b.{c} = s.{c}" for c in keys] + ["b.g = s.g"])
+    return f"""
+    WITH pts AS (SELECT {k} d, y, CAST(date_diff('day', DATE '1970-01-01', d) AS DOUBLE) AS t,
+                        isodow(d) AS g FROM ({train}) AS tr WHERE d IS NOT NULL AND y IS NOT NULL),
+    by_g AS (SELECT {k} g, count(*) AS n_g, avg(t) AS tbar_g, avg(y) AS ybar_g, regr_sxx(y, t) AS sxx_g,
+                    regr_sxy(y, t) AS sxy_g, regr_syy(y, t) AS syy_g, max(d) AS last_g
+             FROM pts GROUP BY {k} g),
+    s0 AS (SELECT {k} sum(n_g) AS n, count(*) AS weekdays, sum(sxx_g) AS sxx, sum(sxy_g) AS sxy,
+                  sum(syy_g) AS syy, sum(n_g * tbar_g) / sum(n_g) AS tbar, sum(n_g * ybar_g) / sum(n_g) AS ybar,
+                  max(last_g) AS last_date
+           FROM by_g GROUP BY ALL),
+    s1 AS (SELECT *, CASE WHEN sxx > 0 THEN sxy / sxx ELSE 0.0 END AS slope FROM s0),
+    m AS (SELECT *, CASE WHEN n - weekdays - 1 > 0
+                         THEN sqrt(greatest(syy - slope * sxy, 0.0) / (n - weekdays - 1)) ELSE 0.0 END AS sigma
+          FROM s1),
+    steps AS (SELECT m.*, CAST({anchor} + CAST(r.k AS INTEGER) AS DATE) AS date FROM m, range(1, {periods + 1}) AS r(k)),
+    j AS (SELECT s.*, coalesce(b.n_g, s.n) AS ng, coalesce(b.tbar_g, s.tbar) AS tb, coalesce(b.ybar_g, s.ybar) AS yb,
+                 CAST(date_diff('day', DATE '1970-01-01', s.date) AS DOUBLE) AS tt
+          FROM (SELECT *, isodow(date) AS g FROM steps) AS s LEFT JOIN by_g AS b ON {on}),
+    f AS (SELECT *, yb + slope * (tt - tb) AS forecast,
+                 sigma * sqrt(1.0 + 1.0 / ng + CASE WHEN sxx > 0 THEN (tt - tb) * (tt - tb) / sxx ELSE 0.0 END) AS se
+          FROM j)
+    SELECT {k} date, forecast, forecast - {_Z!r} * se AS lower_bound, forecast + {_Z!r} * se AS upper_bound FROM f"""
+
+
+_TOTALS = history.DAILY_TOTALS_MART_SQL
+_CONFIG = f"SELECT max(target_date) AS max_date, CAST(max(target_date) - 59 AS DATE) AS test_start FROM ({_TOTALS}) AS t"
+_EVAL_TRAIN = f"""
+    SELECT target_date AS d, CAST(total_requests AS DOUBLE) AS y FROM ({_TOTALS}) AS t, ({_CONFIG}) AS c
+    WHERE target_date < c.test_start"""
+_EVAL = model_sql(_EVAL_TRAIN, HOLDOUT_DAYS)
+
+HOLDOUT_WINDOW_SQL = f"""
+    SELECT max_date, test_start, max_date AS test_end, CAST({HOLDOUT_DAYS} AS INTEGER) AS test_horizon_days
+    FROM ({_CONFIG}) AS c"""
+
+TRAINING_SERIES_SQL = f"""
+    SELECT CAST(target_date AS TIMESTAMP) AS target_ts, CAST(total_requests AS DOUBLE) AS total_requests,
+           target_date < c.test_start AS in_training
+    FROM ({_TOTALS}) AS t, ({_CONFIG}) AS c"""
+
+BACKTEST_PREDICTIONS_SQL = f"SELECT date, forecast AS predicted_requests FROM ({_EVAL}) AS p"
+
+BACKTEST_DAILY_SQL = f"""
+    SELECT t.target_date AS date, t.total_requests AS actual_requests, p.predicted_requests
+    FROM ({_TOTALS}) AS t CROSS JOIN ({_CONFIG}) AS c
+    LEFT JOIN ({BACKTEST_PREDICTIONS_SQL}) AS p ON p.date = t.target_date
+    WHERE t.target_date BETWEEN c.test_start AND c.max_date"""
+
+BACKTEST_METRICS_SQL = f"""
+    SELECT CAST(count(*) AS BIGINT) AS n_days, avg(abs(predicted_requests - actual_requests)) AS mae,
+           sqrt(avg((predicted_requests - actual_requests) * (predicted_requests - actual_requests))) AS rmse,
+           avg(CASE WHEN actual_requests <> 0 THEN abs(predicted_requests - actual_requests) / actual_requests END)
+             * 100.0 AS mape_percent
+    FROM ({BACKTEST_DAILY_SQL}) AS d WHERE predicted_requests IS NOT NULL"""
+
+VOLUME_ANOMALIES_SQL = f"""
+    SELECT t.target_date AS date, t.total_requests AS actual_requests, p.lower_bound, p.upper_bound
+    FROM ({_TOTALS}) AS t CROSS JOIN ({_CONFIG}) AS c JOIN ({_EVAL}) AS p ON p.date = t.target_date
+    WHERE t.target_date BETWEEN c.test_start AND c.max_date
+      AND (t.total_requests < p.lower_bound OR t.total_requests > p.upper_bound)"""
+
+FORECAST_PREDICT_SQL = f"""
+    SELECT CAST(date AS TIMESTAMP) AS ts, forecast, lower_bound, upper_bound
+    FROM ({model_sql(f"SELECT target_date AS d, CAST(total_requests AS DOUBLE) AS y FROM ({_TOTALS}) AS t", HORIZON)}) AS p"""
+
+_ORIGINS = f"""
+    SELECT CAST(max(target_date) - 14 * CAST(r.k AS INTEGER) AS DATE) AS origin_date
+    FROM ({_TOTALS}) AS t, range(1, 7) AS r(k) GROUP BY r.k"""
+_ROLLING = model_sql(
+    f"""SELECT o.origin_date, t.target_date AS d, CAST(t.total_requests AS DOUBLE) AS y
+        FROM ({_TOTALS}) AS t JOIN ({_ORIGINS}) AS o ON t.target_date <= o.origin_date""",
+    HORIZON,
+    ("origin_date",),
+    anchor="origin_date",
+)
+ROLLING_ORIGIN_BACKTEST_SQL = f"""
+    SELECT o.origin_date, CAST(count(a.total_requests) AS BIGINT) AS n_days,
+           avg(abs(p.forecast - a.total_requests)) AS mae,
+           sqrt(avg((p.forecast - a.total_requests) * (p.forecast - a.total_requests))) AS rmse,
+           avg(CASE WHEN a.total_requests <> 0 THEN abs(p.forecast - a.total_requests) / a.total_requests END)
+             * 100.0 AS mape_percent
+    FROM ({_ORIGINS}) AS o LEFT JOIN ({_ROLLING}) AS p ON p.origin_date = o.origin_date
+    LEFT JOIN ({_TOTALS}) AS a ON a.target_date = p.date
+    GROUP BY o.origin_date"""
+
+FORECAST_BY_BOROUGH_SQL = f"""
+    SELECT borough, date AS forecast_date, forecast AS predicted_requests, lower_bound, upper_bound
+    FROM ({model_sql(f'''SELECT borough, metric_date AS d, CAST(sum(requests_count) AS DOUBLE) AS y
+                        FROM ({history.DAILY_METRICS_MART_SQL}) AS m WHERE borough IS NOT NULL GROUP BY 1, 2''',
+                     HORIZON, ("borough",))}) AS p"""
+
+WEEKDAY_PROFILE_SQL = f"""
+    SELECT dow_iso, CAST(count(*) AS BIGINT) AS days, avg(total_requests) AS mean_requests,
+           min(total_requests) AS min_requests, max(total_requests) AS max_requests
+    FROM ({_TOTALS}) AS t GROUP BY dow_iso"""
+
+LATEST_DAILY_TOTALS_SQL = f"SELECT * FROM ({_TOTALS}) AS t ORDER BY target_date DESC LIMIT 100"
+
+LATEST_TRAINING_POINTS_SQL = f"""
+    SELECT CAST(target_date AS TIMESTAMP) AS target_ts, CAST(total_requests AS DOUBLE) AS total_requests
+    FROM ({_TOTALS}) AS t ORDER BY target_date DESC LIMIT 10"""

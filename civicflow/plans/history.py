@@ -7,6 +7,8 @@ date-partitioned Parquet."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,18 @@ from civicflow.sources.tables import read_landed
 
 DASHBOARD_VIEW = "borough_metrics"
 
+log = logging.getLogger(__name__)
+
 
-def backfill_requests(landed: DataFrame, wh: Warehouse) -> DataFrame:
-    """Types all landed rows (closing-time rule) into ``requests``, replacing it."""
+def backfill_requests(landed: DataFrame, wh: Warehouse, report: bool = False) -> DataFrame:
+    """Types all landed rows (closing-time rule) into ``requests``, replacing
+    it. With ``report`` it logs the table's date range and row count."""
     wh.overwrite(typed_requests(landed, closed_rule="timestamp"), "requests")
-    return wh.read("requests")
+    requests = wh.read("requests")
+    if report:
+        p = date_profile(requests).first()
+        log.info("requests: %d rows, created %s to %s", p.rows_cnt, p.min_created_date, p.max_created_date)
+    return requests
 
 
 def rebuild_daily_metrics(wh: Warehouse) -> DataFrame:
@@ -83,7 +92,7 @@ def _built(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
 def requests_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Types every landed row into a fresh requests table and returns it."""
     wh = Warehouse.fresh(spark, "requests-backfill")
-    return backfill_requests(read_landed(spark, tables_dir), wh)
+    return backfill_requests(read_landed(spark, tables_dir), wh, report=True)
 
 
 def daily_metrics_mart(spark: SparkSession, tables_dir: str) -> DataFrame:

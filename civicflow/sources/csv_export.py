@@ -109,10 +109,12 @@ def _fields_schema(width: int) -> str:
     return ", ".join(f"f{i} string" for i in range(1, width + 1))
 
 
-def positional_fields(records: DataFrame, positions: dict[str, int] | None = None, width: int = EXPORT_WIDTH) -> DataFrame:
+def positional_fields(
+    records: DataFrame, positions: dict[str, int] | None = None, width: int = EXPORT_WIDTH, keep: list[str] = ()
+) -> DataFrame:
     """Records of exactly ``width`` fields to the fifteen raw columns: text
     fields as written (empty is NULL), coordinates as doubles when the text
-    is a plain decimal number."""
+    is a plain decimal number. ``keep`` names record columns carried along."""
     positions = positions or EXPORT_POSITIONS
     good = records.where(F.col("field_count") == width)
     parsed = good.withColumn("_f", F.from_csv("record_text", _fields_schema(width), {"escape": '"'}))
@@ -122,7 +124,7 @@ def positional_fields(records: DataFrame, positions: dict[str, int] | None = Non
 
     cols = [text(c).alias(c) for c in RAW_TEXT_COLUMNS]
     cols += [parse_decimal_text(text(c)).alias(c) for c in ("latitude", "longitude")]
-    return parsed.select(*cols)
+    return parsed.select(*cols, *keep)
 
 
 def positional_load(spark: SparkSession, folder: str, positions: dict[str, int] | None = None) -> DataFrame:

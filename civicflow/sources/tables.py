@@ -8,8 +8,10 @@ from civicflow.schemas import API_PAGES_SCHEMA, LANDED_SCHEMA
 
 
 def read_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw landing table: fifteen raw columns, load file and load time."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/landed_requests.parquet")
+    """The raw landing table: fifteen raw columns, load file and load time.
+    Parsing the raw texts is the main cost of most jobs, so the rows are
+    spread over all cores when the scan yields fewer splits than cores."""
+    return spread(spark.read.schema(LANDED_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/landed_requests.parquet"))
 
 
 def read_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,5 +49,11 @@ def assert_same(spark_df, con, sql: str, places: int = 6) -> int:
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert len(g) == len(w) and all(same(a, b) for a, b in zip(g, w)), (g, w)
     return len(got)
+
+
+def same(a, b, rel: float = 1e-9) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=2e-6)
+    return a == b

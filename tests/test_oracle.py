@@ -3,7 +3,7 @@ tables and on the copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from civicflow.plans import daily, feed, history, insights, quality, state
+from civicflow.plans import daily, exports, feed, forecasting, history, insights, quality, state
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -51,6 +51,19 @@ CASES = [
     (feed.iso_to_us_datetime, feed.ISO_TO_US_DATETIME_SQL),
     (feed.api_paging_completeness, feed.API_PAGING_COMPLETENESS_SQL),
     (feed.status_change_log, feed.STATUS_CHANGE_LOG_SQL),
+    (exports.chunk_export_lines, exports.CHUNK_ASSIGNMENT_SQL),
+    (forecasting.holdout_window, forecasting.HOLDOUT_WINDOW_SQL),
+    (forecasting.training_series, forecasting.TRAINING_SERIES_SQL),
+    (forecasting.backtest_predictions, forecasting.BACKTEST_PREDICTIONS_SQL),
+    (forecasting.backtest_daily, forecasting.BACKTEST_DAILY_SQL),
+    (forecasting.backtest_metrics, forecasting.BACKTEST_METRICS_SQL),
+    (forecasting.volume_anomalies, forecasting.VOLUME_ANOMALIES_SQL),
+    (forecasting.forecast_predict, forecasting.FORECAST_PREDICT_SQL),
+    (forecasting.rolling_origin_backtest, forecasting.ROLLING_ORIGIN_BACKTEST_SQL),
+    (forecasting.forecast_by_borough, forecasting.FORECAST_BY_BOROUGH_SQL),
+    (forecasting.weekday_profile, forecasting.WEEKDAY_PROFILE_SQL),
+    (forecasting.latest_daily_totals, forecasting.LATEST_DAILY_TOTALS_SQL),
+    (forecasting.latest_training_points, forecasting.LATEST_TRAINING_POINTS_SQL),
 ]
 
 
