@@ -27,12 +27,16 @@ def response_time_quantiles(requests: DataFrame, accuracy: int = 10000) -> DataF
     )
 
 
-def approx_distinct_keys_daily(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and estimated distinct keys (HyperLogLog++) per creation date."""
+def approx_distinct_keys_daily(requests: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact rows and estimated distinct keys per creation date, from
+    mergeable HLL sketches (about 1.04 / sqrt(2^lg_config_k) relative error;
+    0.8% at the default). Small days keep an exact list of hashed keys inside
+    the sketch, so their counts are exact up to hash collisions."""
+    sketch = F.hll_sketch_agg("unique_key", lg_config_k)
     return (
         requests.where(F.col("created_date").isNotNull())
         .groupBy("created_date")
-        .agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("unique_key", rsd).alias("distinct_keys"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.hll_sketch_estimate(sketch).alias("distinct_keys"))
     )
 
 
