@@ -205,3 +205,46 @@ def borough_texts(landed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .select("borough_raw", clean_borough("borough_raw").alias("borough_clean"), "rows")
     )
+
+
+def hourly_volume_profile(requests: DataFrame) -> DataFrame:
+    """Requests per ISO weekday and hour of creation over the whole history,
+    with the mean per day of that weekday: a demand heat map for staffing."""
+    dated = requests.where(F.col("created_at").isNotNull()).select(
+        (F.weekday("created_date") + 1).cast("int").alias("dow_iso"),
+        F.hour("created_at").cast("int").alias("hour"),
+        "created_date",
+    )
+    days = dated.groupBy("dow_iso").agg(F.count_distinct("created_date").alias("_days"))
+    counts = dated.groupBy("dow_iso", "hour").agg(F.count(F.lit(1)).alias("requests"))
+    return counts.join(days, "dow_iso").select(
+        "dow_iso", "hour", "requests", (F.col("requests") / F.col("_days")).alias("mean_per_day")
+    )
+
+
+def open_request_aging(requests: DataFrame, as_of=None) -> DataFrame:
+    """Requests still open at the end of ``as_of`` (default: the latest
+    creation date), by agency and age band in days: created on or before the
+    day and not closed by its end."""
+    dated = requests.where(F.col("created_date").isNotNull())
+    day = F.lit(as_of).cast("date") if as_of is not None else None
+    if day is None:
+        latest = dated.agg(F.max("created_date").alias("_as_of"))
+        dated = dated.crossJoin(F.broadcast(latest))
+    else:
+        dated = dated.withColumn("_as_of", day)
+    still_open = dated.where(
+        (F.col("created_date") <= F.col("_as_of"))
+        & (F.col("closed_date").isNull() | (F.col("closed_date") > F.col("_as_of")))
+    )
+    age = F.datediff("_as_of", "created_date")
+    band = (
+        F.when(age <= 1, F.lit("0-1"))
+        .when(age <= 7, F.lit("2-7"))
+        .when(age <= 30, F.lit("8-30"))
+        .when(age <= 90, F.lit("31-90"))
+        .otherwise(F.lit("91+"))
+    )
+    return still_open.groupBy("agency", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("open_requests"), F.max(age).alias("oldest_days")
+    )

@@ -139,3 +139,9 @@ def weekday_profile(daily_totals_df: DataFrame) -> DataFrame:
         F.min("total_requests").alias("min_requests"),
         F.max("total_requests").alias("max_requests"),
     )
+
+
+def ordered(df: DataFrame, *cols: str) -> DataFrame:
+    """Ascending presentation order with NULL last, for charts and previews.
+    Sorting is left to the end of a plan, where the result is small."""
+    return df.orderBy(*[F.col(c).asc_nulls_last() for c in cols])

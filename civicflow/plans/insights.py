@@ -228,3 +228,31 @@ BOROUGH_CLEANING_SQL = """
     SELECT borough AS borough_raw, NULLIF(regexp_extract(borough, '[^ ]+$'), '') AS borough_clean,
            CAST(count(*) AS BIGINT) AS rows
     FROM landed_requests GROUP BY borough"""
+
+
+def hourly_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests per weekday and hour of creation, with the mean per day."""
+    return analytics.hourly_volume_profile(_requests(spark, tables_dir))
+
+
+def open_request_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests open at the end of the latest creation date, by agency and age band."""
+    return analytics.open_request_aging(_requests(spark, tables_dir))
+
+
+HOURLY_VOLUME_PROFILE_SQL = f"""
+    WITH r AS (SELECT CAST(isodow(created_date) AS INTEGER) AS dow_iso, CAST(hour(created_at) AS INTEGER) AS hour,
+                      created_date FROM ({_REQ}) AS q WHERE created_at IS NOT NULL),
+    d AS (SELECT dow_iso, count(DISTINCT created_date) AS days FROM r GROUP BY 1)
+    SELECT r.dow_iso, r.hour, CAST(count(*) AS BIGINT) AS requests, count(*) / any_value(d.days) AS mean_per_day
+    FROM r JOIN d USING (dow_iso) GROUP BY 1, 2"""
+
+OPEN_REQUEST_AGING_SQL = f"""
+    WITH r AS (SELECT * FROM ({_REQ}) AS q WHERE created_date IS NOT NULL),
+    a AS (SELECT max(created_date) AS as_of FROM r),
+    o AS (SELECT agency, date_diff('day', created_date, a.as_of) AS age FROM r, a
+          WHERE created_date <= a.as_of AND (closed_date IS NULL OR closed_date > a.as_of))
+    SELECT agency, CASE WHEN age <= 1 THEN '0-1' WHEN age <= 7 THEN '2-7' WHEN age <= 30 THEN '8-30'
+                        WHEN age <= 90 THEN '31-90' ELSE '91+' END AS age_band,
+           CAST(count(*) AS BIGINT) AS open_requests, CAST(max(age) AS INTEGER) AS oldest_days
+    FROM o GROUP BY 1, 2"""

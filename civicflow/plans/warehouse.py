@@ -176,3 +176,20 @@ class Warehouse:
             .partitionBy(spec.month_col)
             .parquet(self.path(name))
         )
+
+    def publish(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
+        """Registers the warehouse's tables as temporary views (``prefix`` +
+        name) so they can be queried with SQL; returns the names published.
+        Tables not written yet are skipped."""
+        published = []
+        for name in names or list(self.tables):
+            try:
+                df = self.read(name)
+                df.schema  # resolves the path
+            except Exception as err:
+                if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                    continue
+                raise
+            df.createOrReplaceTempView(prefix + name)
+            published.append(prefix + name)
+        return published

@@ -29,6 +29,8 @@ CASES = [
     (insights.distinct_borough_labels, insights.DISTINCT_BOROUGH_LABELS_SQL),
     (insights.mart_reconciliation, insights.MART_RECONCILIATION_SQL),
     (insights.borough_cleaning, insights.BOROUGH_CLEANING_SQL),
+    (insights.hourly_volume_profile, insights.HOURLY_VOLUME_PROFILE_SQL),
+    (insights.open_request_aging, insights.OPEN_REQUEST_AGING_SQL),
     (quality.raw_quality_profile, quality.RAW_QUALITY_PROFILE_SQL),
     (quality.invalid_row_quarantine, quality.INVALID_ROW_QUARANTINE_SQL),
     (quality.duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
