@@ -94,9 +94,7 @@ def csv_reshard(spark: SparkSession, source: str, target: str, n: int = 40) -> D
     record_text)."""
     recs = csv_export.assemble_records(csv_export.read_lines(spark, source))
     header = recs.where(F.col("record_no") == 0).orderBy("file_name").limit(1).select(F.col("record_text").alias("_h"))
-    data = recs.where(F.col("record_no") > 0)
-    w = Window.partitionBy("file_name").orderBy("record_no")
-    data = data.withColumn("_local", F.row_number().over(w) - 1)
+    data = recs.where(F.col("record_no") > 0).withColumn("_local", F.col("record_no") - 1)
     files = data.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = files.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

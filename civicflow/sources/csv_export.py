@@ -64,26 +64,64 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _split_offsets(per_split: DataFrame, cols: list[str]) -> DataFrame:
+    """For each (file, split), the sums of ``cols`` over the file's earlier
+    splits. One row per split, so the window is small next to the data."""
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return per_split.select(
+        "file_name", "_block", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in cols]
+    )
+
+
 def assemble_records(lines: DataFrame) -> DataFrame:
-    """Rebuilds records from lines: (file_name, record_no, record_text), where
-    record 0 is the header. Lines inside a quoted field are joined with the
-    line break they were split on."""
-    w = Window.partitionBy("file_name").orderBy("_block", "_id")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    """Rebuilds records from lines: (file_name, record_no, record_text,
+    nonempty_no). Record 0 is the header; ``nonempty_no`` numbers the
+    non-empty records from 0. Lines inside a quoted field are joined with the
+    line break they were split on.
+
+    Work is done per input split: quote counts and record starts are running
+    sums inside a split (a window no larger than the split), and the totals
+    of earlier splits of the same file are added from a table with one row
+    per split. Only records spanning several lines are shuffled to be joined."""
+    in_split = Window.partitionBy("file_name", "_block").orderBy("_id")
+    upto_prev = in_split.rowsBetween(Window.unboundedPreceding, -1)
+    upto_here = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     q = lines.withColumn("_q", _quotes("line"))
-    q = q.withColumn("_open", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2 == 1)
-    q = q.withColumn("_start", ~F.col("_open"))
-    q = q.withColumn(
-        "record_no", (F.sum(F.col("_start").cast("long")).over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1)
-    ).withColumn("_pos", F.row_number().over(w))
-    whole = q.where(F.col("_start") & (F.col("_q") % 2 == 0))
-    split = q.where(~(F.col("_start") & (F.col("_q") % 2 == 0)))
-    joined = split.groupBy("file_name", "record_no").agg(
-        F.concat_ws("\n", F.transform(F.array_sort(F.collect_list(F.struct("_pos", "line"))), lambda s: s["line"])).alias(
-            "record_text"
-        )
+    q = q.withColumn("_qb", F.coalesce(F.sum("_q").over(upto_prev), F.lit(0)))
+    quote_offsets = _split_offsets(q.groupBy("file_name", "_block").agg(F.sum("_q").alias("_qs")), ["_qs"])
+    marked = q.join(quote_offsets, ["file_name", "_block"])
+    marked = marked.withColumn("_start", (F.col("_qs_before") + F.col("_qb")) % 2 == 0)
+    marked = marked.withColumn("_empty", F.col("_start") & (F.col("line") == "") & (F.col("_q") == 0))
+    marked = marked.withColumns(
+        {
+            "_s": F.sum(F.col("_start").cast("long")).over(upto_here),
+            "_e": F.sum((F.col("_start") & ~F.col("_empty")).cast("long")).over(upto_here),
+        }
+    )
+    counts = marked.groupBy("file_name", "_block").agg(
+        F.sum(F.col("_start").cast("long")).alias("_ss"),
+        F.sum((F.col("_start") & ~F.col("_empty")).cast("long")).alias("_es"),
+    )
+    numbered = marked.join(_split_offsets(counts, ["_ss", "_es"]), ["file_name", "_block"]).select(
+        "file_name",
+        "_block",
+        "_id",
+        "line",
+        "_q",
+        "_start",
+        (F.col("_ss_before") + F.col("_s") - 1).alias("record_no"),
+        (F.col("_es_before") + F.col("_e") - 1).alias("nonempty_no"),
+    )
+    single = F.col("_start") & (F.col("_q") % 2 == 0)
+    whole = numbered.where(single).select("file_name", "record_no", F.col("line").alias("record_text"), "nonempty_no")
+    pieces = numbered.where(~single).groupBy("file_name", "record_no").agg(
+        F.concat_ws(
+            "\n",
+            F.transform(F.array_sort(F.collect_list(F.struct("_block", "_id", "line"))), lambda p: p["line"]),
+        ).alias("record_text"),
+        F.min("nonempty_no").alias("nonempty_no"),
     )
-    return whole.select("file_name", "record_no", F.col("line").alias("record_text")).unionByName(joined)
+    return whole.unionByName(pieces)
 
 
 def field_count(record_text: str = "record_text") -> F.Column:
@@ -151,8 +189,7 @@ def numbered_records(spark: SparkSession, folder: str) -> DataFrame:
     """Non-empty data records with their 1-based number in the file (header
     and empty records take no number)."""
     recs = read_records(spark, folder).where(F.col("record_text") != "")
-    w = Window.partitionBy("file_name").orderBy("record_no")
-    return recs.withColumn("row_number_in_file", F.row_number().over(w).cast("long"))
+    return recs.withColumn("row_number_in_file", F.col("nonempty_no").cast("long"))
 
 
 def row_numbers(spark: SparkSession, folder: str) -> DataFrame:

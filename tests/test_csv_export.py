@@ -135,3 +135,25 @@ def test_chunk_assignment(spark):
     got = exports.chunk_assignment(lines, 40)
     per = {r.file_name: r.chunks for r in got.groupBy("file_name").agg(F.countDistinct("chunk").alias("chunks")).collect()}
     assert per == {"f.csv": 21, "g.csv": 40}
+
+
+def test_records_across_many_splits(spark, folder):
+    def snapshot():
+        recs = csv_export.read_records(spark, folder)
+        return (
+            sorted(tuple(r) for r in recs.select("file_name", "record_no", "record_text", "field_count").collect()),
+            sorted(tuple(r) for r in csv_export.row_numbers(spark, folder).collect()),
+        )
+
+    whole = snapshot()
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        lines = csv_export.read_lines(spark, folder)
+        assert lines.select("file_name", "_block").distinct().count() > 4
+        assert snapshot() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+        spark.conf.set("spark.sql.files.openCostInBytes", old_cost)
