@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civicflow.operators.ordinals import rank_in_group
 from civicflow.plans.warehouse import Warehouse
 from civicflow.schemas import RAW_COLUMNS
 from civicflow.sources import csv_export
@@ -73,8 +74,7 @@ def chunk_assignment(export_lines: DataFrame, n: int = 40) -> DataFrame:
     """Per file, numbers data records by record_no (0-based ordinal i) and
     assigns chunk i div ceil(R / n) + 1, chunks filled in order."""
     data = export_lines.where(F.col("record_no") > 0).select("file_name", "record_no")
-    w = Window.partitionBy("file_name").orderBy("record_no")
-    ranked = data.withColumn("_i", F.row_number().over(w) - 1)
+    ranked = rank_in_group(data, "file_name", "record_no", "_i")
     sizes = data.groupBy("file_name").agg(F.ceil(F.count(F.lit(1)) / F.lit(n)).alias("_size"))
     return ranked.join(sizes, "file_name").select(
         "file_name", "record_no", (F.floor(F.col("_i") / F.col("_size")) + 1).cast("int").alias("chunk")
