@@ -61,34 +61,34 @@ def open_backlog_daily(requests: DataFrame) -> DataFrame:
     """Opened, closed and still-open requests for every calendar day from the
     first creation date to the last creation or closing date.
 
-    Rows are first reduced to one count per date; the running sums then run
-    over the calendar (one row per day, so its size is bounded by the date
-    span, not by the data). Closures dated before the calendar starts are
-    carried in as an opening offset."""
-    dated = requests.where(F.col("created_date").isNotNull()).select("created_date", "closed_date")
-    opened = dated.groupBy(F.col("created_date").alias("day")).agg(F.count(F.lit(1)).alias("opened"))
-    closed = (
-        dated.where(F.col("closed_date").isNotNull())
-        .groupBy(F.col("closed_date").alias("day"))
-        .agg(F.count(F.lit(1)).alias("closed"))
-    )
-    per_day = opened.join(closed, "day", "full_outer").fillna(0, ["opened", "closed"])
-    bounds = per_day.agg(
-        F.min(F.when(F.col("opened") > 0, F.col("day"))).alias("lo"),
-        F.max("day").alias("hi"),
-    )
-    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"), "lo")
-    before = (
-        per_day.join(bounds, F.col("day") < F.col("lo"))
-        .agg(F.coalesce(F.sum("closed"), F.lit(0)).alias("closed_before"))
-    )
-    days = calendar.join(per_day, "day", "left").fillna(0, ["opened", "closed"]).crossJoin(before)
+    One scan emits a creation event and a closing event per row into one
+    per-day aggregate. The running sums then run over the days (one row per
+    day, so the window is bounded by the date span, not by the data); days
+    before the first creation date (closures dated earlier) stay in the sums
+    and are dropped afterwards."""
+    dated = requests.where(F.col("created_date").isNotNull())
+    events = dated.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("created_date").alias("day"), F.lit(1).alias("o"), F.lit(0).alias("c")),
+                F.struct(F.col("closed_date").alias("day"), F.lit(0).alias("o"), F.lit(1).alias("c")),
+            )
+        ).alias("e")
+    ).select("e.*")
+    per_day = events.where(F.col("day").isNotNull()).groupBy("day").agg(
+        F.sum("o").alias("opened"), F.sum("c").alias("closed")
+    )
+    bounds = per_day.agg(F.min(F.when(F.col("opened") > 0, F.col("day"))).alias("lo"), F.max("day").alias("hi"))
+    calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    days = calendar.unionByName(per_day.select("day")).distinct()
+    filled = days.join(per_day, "day", "left").fillna(0, ["opened", "closed"]).crossJoin(F.broadcast(bounds))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.select(
+    running = filled.withColumn("backlog", F.sum("opened").over(w) - F.sum("closed").over(w))
+    return running.where(F.col("day") >= F.col("lo")).select(
         "day",
         F.col("opened").cast("long").alias("opened"),
         F.col("closed").cast("long").alias("closed"),
-        (F.sum("opened").over(w) - F.sum("closed").over(w) - F.col("closed_before")).cast("long").alias("backlog"),
+        F.col("backlog").cast("long").alias("backlog"),
     )
 
 

@@ -51,6 +51,19 @@ def daily_totals(requests: DataFrame) -> DataFrame:
     )
 
 
+def daily_totals_from_metrics(daily_metrics_df: DataFrame) -> DataFrame:
+    """Daily totals from the detailed mart: every dated request sits in
+    exactly one (date, borough, type) group, NULL groups included, so the
+    group counts sum to the rows of the date. Reads the small mart instead
+    of the requests table."""
+    return (
+        daily_metrics_df.groupBy(F.col("metric_date").alias("target_date"))
+        .agg(F.sum("requests_count").cast("long").alias("total_requests"))
+        .withColumns(calendar_attributes("target_date"))
+        .select(*DAILY_TOTALS_COLUMNS)
+    )
+
+
 def borough_metrics(daily_metrics_df: DataFrame) -> DataFrame:
     """The daily mart plus the map label of each cleaned borough."""
     return daily_metrics_df.withColumn("borough_location", borough_label("borough"))

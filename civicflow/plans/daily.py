@@ -64,7 +64,7 @@ def refresh_day(wh: Warehouse, day: dt.date | str) -> DataFrame:
         wh.create(name)
     rows = wh.read_day("requests", day)
     wh.replace_day(marts.daily_metrics(rows), "daily_metrics", day)
-    wh.replace_day(marts.daily_totals(rows), "daily_totals", day)
+    wh.replace_day(marts.daily_totals_from_metrics(wh.read_day("daily_metrics", day)), "daily_totals", day)
     return wh.read_day("daily_metrics", day)
 
 
@@ -83,8 +83,10 @@ def refresh_days(wh: Warehouse, days: DataFrame) -> DataFrame:
     days = days.select(F.col("day").alias("created_date")).distinct()
     rows = wh.read("requests").join(days, "created_date", "left_semi")
     wh.replace_days(marts.daily_metrics(rows), "daily_metrics")
-    wh.replace_days(marts.daily_totals(rows), "daily_totals")
-    return wh.read("daily_metrics").join(days.withColumnRenamed("created_date", "metric_date"), "metric_date", "left_semi")
+    metric_days = days.withColumnRenamed("created_date", "metric_date")
+    refreshed = wh.read("daily_metrics").join(metric_days, "metric_date", "left_semi")
+    wh.replace_days(marts.daily_totals_from_metrics(refreshed), "daily_totals")
+    return refreshed
 
 
 def ingest_feed_day(pages: DataFrame, wh: Warehouse, day: dt.date | str, load_hour: int = 1) -> DataFrame:
@@ -117,7 +119,7 @@ def _target(spark: SparkSession, tables_dir: str, day: dt.date, label: str, with
     wh.overwrite(typed_requests(_loaded_before(landed, day)), "requests")
     if with_marts:
         rebuild_daily_metrics(wh)
-        rebuild_daily_totals(wh)
+        rebuild_daily_totals(wh, from_metrics=True)
     return wh, landed
 
 

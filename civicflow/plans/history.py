@@ -39,9 +39,14 @@ def rebuild_daily_metrics(wh: Warehouse) -> DataFrame:
     return wh.read("daily_metrics")
 
 
-def rebuild_daily_totals(wh: Warehouse) -> DataFrame:
-    """Rebuilds ``daily_totals`` from the requests table."""
-    wh.overwrite(marts.daily_totals(wh.read("requests")), "daily_totals")
+def rebuild_daily_totals(wh: Warehouse, from_metrics: bool = False) -> DataFrame:
+    """Rebuilds ``daily_totals`` from the requests table, or with
+    ``from_metrics`` from the (much smaller) stored daily_metrics mart."""
+    if from_metrics:
+        totals = marts.daily_totals_from_metrics(wh.read("daily_metrics"))
+    else:
+        totals = marts.daily_totals(wh.read("requests"))
+    wh.overwrite(totals, "daily_totals")
     return wh.read("daily_totals")
 
 
@@ -65,7 +70,7 @@ def rebuild_all(landed: DataFrame, wh: Warehouse) -> DataFrame:
     """Requests, then both marts, then the view. Returns the one-row summary."""
     requests = backfill_requests(landed, wh)
     metrics = rebuild_daily_metrics(wh)
-    totals = rebuild_daily_totals(wh)
+    totals = rebuild_daily_totals(wh, from_metrics=True)
     publish_borough_view(wh)
     req = requests.agg(
         F.count(F.lit(1)).alias("requests_rows"),
