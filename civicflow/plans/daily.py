@@ -252,3 +252,20 @@ DAILY_ETL_SQL = f"""
 LATE_DATA_REFRESH_SQL = f"""
     SELECT m.* FROM ({history.DAILY_METRICS_MART_SQL}) AS m
     WHERE m.metric_date IN (SELECT created_date FROM ({quality_checks.LATE_ARRIVAL_DAYS_SQL}) AS l)"""
+
+# The replay in set form: a batch row survives when its key is NULL, or the
+# key is absent from the start target and the row's day is the first day of
+# the range on which the key appears (all its rows of that day survive).
+_START = history.requests_sql("loaded_at < TIMESTAMP '2024-10-01 00:00:00'")
+_RANGE = history.requests_sql(
+    "CAST(created_at AS DATE) BETWEEN DATE '2024-10-01' AND DATE '2024-10-31'", closed_rule="status"
+)
+DAILY_REPLAY_SQL = f"""
+    WITH b AS ({_RANGE}),
+    first_day AS (SELECT unique_key, min(created_date) AS d FROM b WHERE unique_key IS NOT NULL GROUP BY 1),
+    kept AS (SELECT b.* FROM b LEFT JOIN first_day AS f ON f.unique_key = b.unique_key
+             WHERE b.unique_key IS NULL
+                OR (b.created_date = f.d AND NOT EXISTS (SELECT 1 FROM ({_START}) AS t WHERE t.unique_key = b.unique_key))),
+    stored AS (SELECT * FROM ({_START}) AS s WHERE created_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31'
+               UNION ALL SELECT * FROM kept)
+    SELECT * FROM ({history.daily_metrics_sql("SELECT * FROM stored")}) AS m"""

@@ -19,7 +19,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from civicflow.functions.parsing import parse_decimal_text
 from civicflow.schemas import RAW_COLUMNS, RAW_TEXT_COLUMNS

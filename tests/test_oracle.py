@@ -45,6 +45,7 @@ CASES = [
     (daily.refresh_marts_for_day, daily.REFRESH_MARTS_FOR_DAY_SQL),
     (daily.daily_etl, daily.DAILY_ETL_SQL),
     (daily.late_data_refresh, daily.LATE_DATA_REFRESH_SQL),
+    (daily.daily_replay, daily.DAILY_REPLAY_SQL),
     (state.latest_request_state, state.LATEST_REQUEST_STATE_SQL),
     (feed.api_page_validation, feed.API_PAGE_VALIDATION_SQL),
     (feed.api_flatten, feed.API_FLATTEN_SQL),
