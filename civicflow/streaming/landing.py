@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from civicflow.functions.parsing import clean_borough
+from civicflow.functions.parsing import clean_borough, parse_request_key
 from civicflow.operators.requests import typed_requests
 from civicflow.plans.daily import refresh_days
 from civicflow.plans.warehouse import Warehouse
@@ -83,7 +83,7 @@ def stream_key_dedup(spark: SparkSession, landing: str, wh: Warehouse, files_per
     choice is a running ``min`` per key, so it holds for any batching and
     across restarts."""
     stream = _landed_stream(spark, landing, files_per_batch)
-    keyed = stream.withColumn("unique_key", F.col("unique_key_str").try_cast("decimal(38,0)").try_cast("bigint"))
+    keyed = stream.withColumn("unique_key", parse_request_key("unique_key_str"))
     keyed = keyed.where(F.col("unique_key").isNotNull())
     first = keyed.groupBy("unique_key").agg(F.min(F.struct("loaded_at", *RAW_COLUMNS)).alias("_m"))
     flat = first.select("unique_key", *[F.col("_m")[c].alias(c) for c in ["loaded_at", *RAW_COLUMNS]])
