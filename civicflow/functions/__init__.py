@@ -5,6 +5,7 @@ from civicflow.functions.parsing import (
     borough_label,
     clean_borough,
     closed_by_status,
+    closed_by_timestamp,
     iso_to_us_text,
     midnight,
     parse_decimal_text,
@@ -19,6 +20,7 @@ __all__ = [
     "borough_label",
     "clean_borough",
     "closed_by_status",
+    "closed_by_timestamp",
     "iso_to_us_text",
     "midnight",
     "parse_decimal_text",

@@ -116,6 +116,11 @@ def response_hours(created_at: Column | str, closed_at: Column | str) -> Column:
     return seconds / F.lit(3600.0)
 
 
+def closed_by_timestamp(closed_at: Column | str) -> Column:
+    """Backfill rule: closed when the closing time parsed; never NULL."""
+    return _col(closed_at).isNotNull()
+
+
 def closed_by_status(status: Column | str) -> Column:
     """Status rule: closed when the status is exactly 'Closed'; never NULL."""
     return _col(status).eqNullSafe(F.lit("Closed"))

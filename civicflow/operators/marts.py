@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions.parsing import borough_label, clean_borough, midnight
+from civicflow.operators.requests import drop_null_rows
 from civicflow.schemas import DAILY_METRICS_COLUMNS, DAILY_TOTALS_COLUMNS
 
 
@@ -14,7 +15,7 @@ def daily_metrics(requests: DataFrame) -> DataFrame:
     and mean response hours (NULLs skipped, negatives kept). Undated rows are
     left out; NULL borough or type forms its own group."""
     return (
-        requests.where(F.col("created_date").isNotNull())
+        drop_null_rows(requests, "created_date")
         .groupBy(
             F.col("created_date").alias("metric_date"),
             clean_borough("borough").alias("borough"),
@@ -43,7 +44,7 @@ def daily_totals(requests: DataFrame) -> DataFrame:
     """Rows per creation date, with ISO weekday, weekend flag and month. Days
     without requests are absent, not zero."""
     return (
-        requests.where(F.col("created_date").isNotNull())
+        drop_null_rows(requests, "created_date")
         .groupBy(F.col("created_date").alias("target_date"))
         .agg(F.count(F.lit(1)).alias("total_requests"))
         .withColumns(calendar_attributes("target_date"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.parsing import (
     closed_by_status,
+    closed_by_timestamp,
     parse_request_key,
     parse_us_timestamp,
     response_hours,
@@ -29,7 +30,7 @@ def typed_columns(closed_rule: str = "timestamp") -> list[Column]:
         raise ValueError(f"closed_rule must be one of {CLOSED_RULES}, got {closed_rule!r}")
     created_at = F.col("_created_at")
     closed_at = F.col("_closed_at")
-    is_closed = closed_at.isNotNull() if closed_rule == "timestamp" else closed_by_status("status")
+    is_closed = closed_by_timestamp(closed_at) if closed_rule == "timestamp" else closed_by_status("status")
     return [
         parse_request_key("unique_key_str").alias("unique_key"),
         created_at.alias("created_at"),
@@ -69,8 +70,21 @@ def typed_requests(raw: DataFrame, closed_rule: str = "timestamp", keep: list[st
     return with_parsed_times(raw).select(*typed_columns(closed_rule), *extra)
 
 
+def drop_null_rows(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose ``col`` is not NULL (undated requests, missing predictions)."""
+    return df.where(F.col(col).isNotNull())
+
+
+def with_created_day(raw: DataFrame) -> DataFrame:
+    """Adds ``created_day``, the creation text's date, parsed once at landing."""
+    return raw.withColumn("created_day", parse_us_timestamp("created_date_str").cast("date"))
+
+
 def created_on(raw: DataFrame, day: dt.date | str) -> DataFrame:
-    """Raw rows whose creation text parses to ``day``."""
+    """Raw rows whose creation text parses to ``day``; uses the stored
+    ``created_day`` when the raw rows carry it (a pushed-down filter)."""
+    if "created_day" in raw.columns:
+        return raw.where(F.col("created_day") == F.lit(day).cast("date"))
     return raw.where(parse_us_timestamp("created_date_str").cast("date") == F.lit(day).cast("date"))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from civicflow.functions.parsing import parse_request_key
 from civicflow.operators import marts, quality
-from civicflow.operators.requests import created_on, first_landed_per_key, new_keys, typed_requests
+from civicflow.operators.requests import created_on, first_landed_per_key, new_keys, typed_requests, with_created_day
+from civicflow.plans import feed as feed_jobs
 from civicflow.plans import history
 from civicflow.plans import quality as quality_checks
 from civicflow.plans.history import rebuild_daily_metrics, rebuild_daily_totals
@@ -100,7 +101,7 @@ def ingest_feed_day(pages: DataFrame, wh: Warehouse, day: dt.date | str, load_ho
         {"load_file": F.lit(api_feed.day_file_name(day)), "loaded_at": F.lit(loaded_at).cast("timestamp_ntz")}
     )
     if not rows.isEmpty():
-        wh.append(landed, "raw_requests")
+        wh.append(with_created_day(landed), "raw_requests")
     return rows
 
 
@@ -206,9 +207,9 @@ def daily_ingest_and_etl(spark: SparkSession, tables_dir: str, day: dt.date = DE
     day = _day(day)
     next_day = day + dt.timedelta(days=1)
     wh, landed = _target(spark, tables_dir, next_day, "ingest-etl", True)
-    wh.overwrite(_loaded_before(landed, next_day), "raw_requests")
+    wh.overwrite(with_created_day(_loaded_before(landed, next_day)), "raw_requests")
     ingested = ingest_feed_day(read_api_pages(spark, tables_dir), wh, day).count()
-    summary = run_day(wh.read("raw_requests"), wh, day)
+    summary = run_day(wh.read_day("raw_requests", day), wh, day)
     row = {"run_day": day, "rows_ingested": ingested, **{k: summary[k] for k in ("rows_loaded", "metrics_rows", "totals_rows")}}
     return spark.createDataFrame(
         [row], "run_day date, rows_ingested bigint, rows_loaded bigint, metrics_rows bigint, totals_rows bigint"
@@ -269,3 +270,30 @@ DAILY_REPLAY_SQL = f"""
     stored AS (SELECT * FROM ({_START}) AS s WHERE created_date BETWEEN DATE '2024-10-01' AND DATE '2024-10-31'
                UNION ALL SELECT * FROM kept)
     SELECT * FROM ({history.daily_metrics_sql("SELECT * FROM stored")}) AS m"""
+
+_RAW_COLS = (
+    "unique_key_str, created_date_str, closed_date_str, agency, agency_name, complaint_type, descriptor, "
+    "location_type, incident_zip, incident_address, street_name, status, borough, latitude, longitude"
+)
+_WITH_FEED = f"""(SELECT {_RAW_COLS} FROM landed_requests WHERE loaded_at < TIMESTAMP '2024-10-16 00:00:00'
+                 UNION ALL SELECT {_RAW_COLS} FROM ({{feed_day}}) AS f)"""
+
+
+def _ingest_and_etl_sql() -> str:
+    raw = _WITH_FEED.format(feed_day=feed_jobs.API_DAILY_INGEST_SQL)
+    batch = history.requests_sql("CAST(created_at AS DATE) = DATE '2024-10-15'", closed_rule="status", source=raw)
+    loaded = f"""
+        SELECT b.* FROM ({batch}) AS b
+        WHERE b.unique_key IS NULL OR NOT EXISTS (SELECT 1 FROM ({_TARGET}) AS t WHERE t.unique_key = b.unique_key)"""
+    stored = f"SELECT * FROM ({_TARGET}) AS t UNION ALL {loaded}"
+    return f"""
+    SELECT DATE '2024-10-15' AS run_day,
+           (SELECT CAST(count(*) AS BIGINT) FROM ({feed_jobs.API_DAILY_INGEST_SQL}) AS f) AS rows_ingested,
+           (SELECT CAST(count(*) AS BIGINT) FROM ({loaded}) AS l) AS rows_loaded,
+           (SELECT CAST(count(*) AS BIGINT) FROM ({history.daily_metrics_sql(stored)}) AS m
+            WHERE metric_date = DATE '2024-10-15') AS metrics_rows,
+           (SELECT CAST(count(*) AS BIGINT) FROM ({history.daily_totals_sql(stored)}) AS t
+            WHERE target_date = DATE '2024-10-15') AS totals_rows"""
+
+
+DAILY_INGEST_AND_ETL_SQL = _ingest_and_etl_sql()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civicflow.operators.ordinals import rank_in_group
+from civicflow.operators.requests import with_created_day
 from civicflow.plans.warehouse import Warehouse
 from civicflow.schemas import RAW_COLUMNS
 from civicflow.sources import csv_export
@@ -27,7 +28,7 @@ def historical_csv_load(
     stamp = loaded_at or dt.datetime.now().replace(microsecond=0)
     recs = csv_export.read_records(spark, folder)
     rows = csv_export.positional_fields(recs, keep=[F.col("file_name").alias("load_file")])
-    wh.overwrite(rows.withColumn("loaded_at", F.lit(stamp).cast("timestamp_ntz")), "raw_requests")
+    wh.overwrite(with_created_day(rows.withColumn("loaded_at", F.lit(stamp).cast("timestamp_ntz"))), "raw_requests")
     loaded = wh.read("raw_requests")
     log.info("loaded %d rows from %s", loaded.count(), folder)
     return loaded.select(*RAW_COLUMNS)

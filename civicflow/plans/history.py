@@ -137,8 +137,10 @@ def raw_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 # registered as views under their names. Tests compare the jobs with them.
 
 
-def requests_sql(where: str = "TRUE", closed_rule: str = "timestamp", extra: str = "") -> str:
-    """Typed requests in DuckDB SQL, over landed rows matching ``where``."""
+def requests_sql(
+    where: str = "TRUE", closed_rule: str = "timestamp", extra: str = "", source: str = "landed_requests"
+) -> str:
+    """Typed requests in DuckDB SQL, over landed rows (or ``source``) matching ``where``."""
     us = r"'^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2} [AP]M$'"
     closed = "closed_at IS NOT NULL" if closed_rule == "timestamp" else "coalesce(status = 'Closed', FALSE)"
     return f"""
@@ -156,7 +158,7 @@ def requests_sql(where: str = "TRUE", closed_rule: str = "timestamp", extra: str
              THEN try_strptime(created_date_str, '%m/%d/%Y %I:%M:%S %p') END AS created_at,
         CASE WHEN regexp_matches(closed_date_str, {us})
              THEN try_strptime(closed_date_str, '%m/%d/%Y %I:%M:%S %p') END AS closed_at
-      FROM landed_requests
+      FROM {source}
     ) AS parsed
     WHERE {where}"""
 

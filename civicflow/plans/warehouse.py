@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from civicflow.schemas import (
     DAILY_METRICS_SCHEMA,
     DAILY_TOTALS_SCHEMA,
-    LANDED_SCHEMA,
+    RAW_LANDING_SCHEMA,
     REQUESTS_SCHEMA,
 )
 
@@ -44,7 +44,7 @@ class TableSpec:
 
 
 TABLES: dict[str, TableSpec] = {
-    "raw_requests": TableSpec(LANDED_SCHEMA),
+    "raw_requests": TableSpec(RAW_LANDING_SCHEMA, "created_day"),
     "requests": TableSpec(REQUESTS_SCHEMA, "created_date"),
     "daily_metrics": TableSpec(DAILY_METRICS_SCHEMA, "metric_date"),
     "daily_totals": TableSpec(DAILY_TOTALS_SCHEMA, "target_date"),

@@ -34,6 +34,10 @@ LANDED_SCHEMA = T.StructType(
     + [T.StructField("load_file", T.StringType()), T.StructField("loaded_at", T.TimestampNTZType())]
 )
 
+# The stored raw table also keeps the creation day parsed once at landing,
+# so daily loads prune to it instead of parsing every landed row.
+RAW_LANDING_SCHEMA = T.StructType(LANDED_SCHEMA.fields + [T.StructField("created_day", T.DateType())])
+
 REQUESTS_SCHEMA = T.StructType(
     [
         T.StructField("unique_key", T.LongType()),

@@ -46,6 +46,7 @@ CASES = [
     (daily.daily_etl, daily.DAILY_ETL_SQL),
     (daily.late_data_refresh, daily.LATE_DATA_REFRESH_SQL),
     (daily.daily_replay, daily.DAILY_REPLAY_SQL),
+    (daily.daily_ingest_and_etl, daily.DAILY_INGEST_AND_ETL_SQL),
     (state.latest_request_state, state.LATEST_REQUEST_STATE_SQL),
     (feed.api_page_validation, feed.API_PAGE_VALIDATION_SQL),
     (feed.api_flatten, feed.API_FLATTEN_SQL),
