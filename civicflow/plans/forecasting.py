@@ -315,3 +315,19 @@ LATEST_DAILY_TOTALS_SQL = f"SELECT * FROM ({_TOTALS}) AS t ORDER BY target_date
 LATEST_TRAINING_POINTS_SQL = f"""
     SELECT CAST(target_date AS TIMESTAMP) AS target_ts, CAST(total_requests AS DOUBLE) AS total_requests
     FROM ({_TOTALS}) AS t ORDER BY target_date DESC LIMIT 10"""
+
+_PRODUCTION = model_sql(f"SELECT target_date AS d, CAST(total_requests AS DOUBLE) AS y FROM ({_TOTALS}) AS t", HORIZON)
+
+FORECAST_CHART_FEED_SQL = f"""
+    SELECT t.target_date AS date, t.total_requests AS actual_requests, CAST(NULL AS DOUBLE) AS predicted_requests,
+           CAST(NULL AS DOUBLE) AS lower_bound, CAST(NULL AS DOUBLE) AS upper_bound
+    FROM ({_TOTALS}) AS t, ({_CONFIG}) AS c WHERE t.target_date > c.max_date - {HOLDOUT_DAYS}
+    UNION ALL
+    SELECT date, CAST(NULL AS BIGINT), forecast, lower_bound, upper_bound FROM ({_PRODUCTION}) AS p
+    ORDER BY date"""
+
+FORECAST_REFRESH_SQL = f"""
+    SELECT (SELECT CAST(count(*) AS BIGINT) FROM ({_PRODUCTION}) AS p) AS forecast_rows,
+           (SELECT min(date) FROM ({_PRODUCTION}) AS p) AS first_forecast_date,
+           c.test_start, c.max_date AS test_end, m.n_days, m.mae, m.rmse, m.mape_percent
+    FROM ({_CONFIG}) AS c, ({BACKTEST_METRICS_SQL}) AS m"""

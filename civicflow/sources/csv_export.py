@@ -191,11 +191,21 @@ def numbered_records(spark: SparkSession, folder: str) -> DataFrame:
     return recs.withColumn("row_number_in_file", F.col("nonempty_no").cast("long"))
 
 
+def _unquote(field: F.Column) -> F.Column:
+    return F.when(
+        field.rlike(r'(?s)^".*"$'), F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    ).otherwise(field)
+
+
+def first_field(record_text: str = "record_text") -> F.Column:
+    """A record's first field as written (unquoted; '' when empty)."""
+    return _unquote(F.regexp_extract(record_text, r'^("(?:[^"]|"")*"|[^,]*)', 1))
+
+
 def row_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, row_number_in_file, unique_key_str = first field as written)."""
     recs = numbered_records(spark, folder)
-    first = F.from_csv("record_text", "f1 string", {"escape": '"'})["f1"]
-    return recs.select("file_name", "row_number_in_file", first.alias("unique_key_str"))
+    return recs.select("file_name", "row_number_in_file", first_field().alias("unique_key_str"))
 
 
 # Splits on commas that have an even number of quotes after them, i.e. that
@@ -206,13 +216,7 @@ _FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 def split_fields(record_text: str = "record_text") -> F.Column:
     """All fields of a record as text, unquoted (doubled quotes made single);
     empty fields stay ''."""
-    parts = F.split(F.col(record_text), _FIELD_SPLIT, -1)
-    return F.transform(
-        parts,
-        lambda f: F.when(
-            f.rlike(r'(?s)^".*"$'), F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
-        ).otherwise(f),
-    )
+    return F.transform(F.split(F.col(record_text), _FIELD_SPLIT, -1), _unquote)
 
 
 def payload_documents(spark: SparkSession, folder: str, load_date: dt.date | None = None) -> DataFrame:

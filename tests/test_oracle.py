@@ -68,6 +68,8 @@ CASES = [
     (forecasting.weekday_profile, forecasting.WEEKDAY_PROFILE_SQL),
     (forecasting.latest_daily_totals, forecasting.LATEST_DAILY_TOTALS_SQL),
     (forecasting.latest_training_points, forecasting.LATEST_TRAINING_POINTS_SQL),
+    (forecasting.forecast_chart_feed, forecasting.FORECAST_CHART_FEED_SQL),
+    (forecasting.forecast_refresh, forecasting.FORECAST_REFRESH_SQL),
 ]
 
 
