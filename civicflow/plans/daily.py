@@ -82,7 +82,7 @@ def refresh_days(wh: Warehouse, days: DataFrame) -> DataFrame:
     """Recomputes every date in ``days`` (a ``day`` column) in both marts from
     the requests table, in one pass; returns the new daily_metrics rows."""
     days = days.select(F.col("day").alias("created_date")).distinct()
-    rows = wh.read("requests").join(days, "created_date", "left_semi")
+    rows = wh.read("requests", wh.months_of(days, "created_date")).join(days, "created_date", "left_semi")
     wh.replace_days(marts.daily_metrics(rows), "daily_metrics")
     metric_days = days.withColumnRenamed("created_date", "metric_date")
     refreshed = wh.read("daily_metrics").join(metric_days, "metric_date", "left_semi")

@@ -160,15 +160,18 @@ class Warehouse:
             .parquet(f"{self.path(name)}/{spec.month_col}={month.isoformat()}")
         )
 
+    def months_of(self, days: DataFrame, col: str) -> list[dt.date]:
+        """The distinct months of a date column: a short list (one entry per
+        calendar month touched), used to prune month partitions statically."""
+        return [r[0] for r in days.select(F.trunc(col, "month")).distinct().collect() if r[0] is not None]
+
     def replace_days(self, rows: DataFrame, name: str) -> None:
         """Replaces every date that ``rows`` holds rows for; other dates stay."""
         spec = self.spec(name)
-        rows = rows.select(*spec.schema.fieldNames())
+        rows = rows.select(*spec.schema.fieldNames()).checkpoint(eager=True)
         days = rows.select(spec.date_col).distinct()
-        months = days.select(F.trunc(spec.date_col, "month").alias(spec.month_col)).distinct()
-        existing = self.spark.read.schema(spec.stored_schema).parquet(self.path(name))
-        kept = existing.join(months, spec.month_col, "left_semi").join(days, spec.date_col, "left_anti")
-        merged = kept.select(*spec.schema.fieldNames()).unionByName(rows).checkpoint(eager=True)
+        kept = self.read(name, self.months_of(days, spec.date_col)).join(days, spec.date_col, "left_anti")
+        merged = kept.unionByName(rows).checkpoint(eager=True)
         (
             self._stored(merged, spec)
             .write.mode("overwrite")
