@@ -71,6 +71,7 @@ def rebuild_all(landed: DataFrame, wh: Warehouse) -> DataFrame:
     requests = backfill_requests(landed, wh)
     metrics = rebuild_daily_metrics(wh)
     totals = rebuild_daily_totals(wh, from_metrics=True)
+    wh.publish(["requests", "daily_metrics", "daily_totals"])
     publish_borough_view(wh)
     req = requests.agg(
         F.count(F.lit(1)).alias("requests_rows"),
