@@ -100,3 +100,14 @@ def test_rolling_origins_and_series_keys(spark):
     single = fc.predict(fc.fit(s.where("borough = 'B'")), 14).orderBy("ts").collect()
     joint = out.where("borough = 'B'").orderBy("ts").collect()
     assert np.allclose([r.forecast for r in single], [r.forecast for r in joint])
+
+
+def test_prediction_prefix_and_repeatability(spark):
+    totals = series(spark, 90)
+    model = fc.fit(fc.split_series(totals, fc.holdout_window(totals, 1))).checkpoint(eager=True)
+    fourteen = fc.predict(model, 14).orderBy("ts").collect()
+    again = fc.predict(model, 14).orderBy("ts").collect()
+    seven = fc.predict(model, 7).orderBy("ts").collect()
+    assert fourteen == again
+    assert fourteen[:7] == seven
+    assert all(r.lower_bound <= r.forecast <= r.upper_bound for r in fourteen)
