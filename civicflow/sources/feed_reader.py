@@ -18,7 +18,7 @@ Options:
     source               'http' (default) or 'saved': replay responses saved
                          as ``<saved_dir>/<yyyy-mm-dd>_<offset>.json``
 
-A failed request raises, as the feed has no retry contract; the stored-pages
+A failed request raises, as the feed defines no retries; the stored-pages
 validation handles failures recorded by other fetchers."""
 
 from __future__ import annotations
