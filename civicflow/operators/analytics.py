@@ -132,24 +132,31 @@ def repeat_address_complaints(requests: DataFrame, window_hours: int = 24) -> Da
     rows with another row of the same pair created strictly earlier and at
     most ``window_hours`` earlier.
 
-    The look-back is evaluated per (address, type, time bucket of
-    ``window_hours``), each bucket also seeing a copy of the bucket before it.
-    A window partition is therefore at most two buckets of one pair, so an
-    address holding a large share of all rows still spreads over many tasks,
-    and no pairs of rows are ever formed."""
+    Rows are first collapsed to distinct creation seconds with their counts
+    (combined map-side; rows of one second are never repeats of each other).
+    The look-back then runs per (address, type, time bucket of
+    ``window_hours``), each bucket also seeing a copy of the bucket before
+    it, so a window partition holds at most two buckets' distinct seconds of
+    one pair, however many rows an address has, and no pairs of rows are
+    ever formed."""
     span = window_hours * 3600
     rows = requests.where(
         F.col("created_at").isNotNull() & F.col("incident_address").isNotNull() & F.col("complaint_type").isNotNull()
     ).select("incident_address", "complaint_type", epoch_seconds("created_at").alias("t"))
-    rows = rows.withColumn("bucket", F.floor(F.col("t") / span))
-    own = rows.withColumn("own", F.lit(True))
-    halo = rows.withColumn("bucket", F.col("bucket") + 1).withColumn("own", F.lit(False))
+    seconds = rows.groupBy("incident_address", "complaint_type", "t").agg(F.count(F.lit(1)).alias("n"))
+    seconds = seconds.withColumn("bucket", F.floor(F.col("t") / span))
+    own = seconds.withColumn("own", F.lit(True))
+    halo = seconds.withColumn("bucket", F.col("bucket") + 1).withColumn("own", F.lit(False))
     w = Window.partitionBy("incident_address", "complaint_type", "bucket").orderBy("t").rangeBetween(-span, -1)
     flagged = own.unionByName(halo).withColumn("earlier", F.count(F.lit(1)).over(w)).where("own")
     return (
         flagged.groupBy("incident_address", "complaint_type")
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("earlier") > 0).alias("repeats"))
+        .agg(
+            F.sum("n").alias("requests"),
+            F.sum(F.when(F.col("earlier") > 0, F.col("n")).otherwise(F.lit(0))).alias("repeats"),
+        )
         .where(F.col("repeats") > 0)
+        .select("incident_address", "complaint_type", F.col("requests").cast("long"), F.col("repeats").cast("long"))
     )
 
 

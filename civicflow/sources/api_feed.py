@@ -64,13 +64,18 @@ def ok_pages(pages: DataFrame) -> DataFrame:
 def counted_pages(pages: DataFrame, day: dt.date | str | None = None) -> DataFrame:
     """Per (feed, fetch_day, page_offset), the valid page fetched last; failed,
     cut or non-array responses never count. ``day`` limits to one fetch day
-    (a pushed-down filter on the stored pages)."""
+    (a pushed-down filter on the stored pages).
+
+    The winner is a grouped ``max`` of (fetched_at, page_id), combined
+    map-side, so an offset retried many times costs one row per task; the
+    pages themselves are then kept by a semi-join on their unique id."""
     if day is not None:
         pages = pages.where(F.col("fetch_day") == F.lit(day).cast("date"))
-    w = Window.partitionBy("feed", "fetch_day", "page_offset").orderBy(
-        F.col("fetched_at").desc(), F.col("page_id").desc()
+    valid = ok_pages(pages)
+    latest = valid.groupBy("feed", "fetch_day", "page_offset").agg(
+        F.max(F.struct("fetched_at", "page_id"))["page_id"].alias("page_id")
     )
-    return ok_pages(pages).withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    return valid.join(latest.select("page_id"), "page_id", "left_semi")
 
 
 def page_records(pages: DataFrame, keep_text: bool = False) -> DataFrame:
