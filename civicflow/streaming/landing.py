@@ -9,7 +9,8 @@ Sinks are exactly-once by construction: every micro-batch writes its output
 under ``.../batch_id=N`` with overwrite, so a batch replayed after a failure
 replaces its own earlier attempt instead of adding to it. Running aggregates
 keep their state in the checkpoint and emit only the groups a batch changed;
-the current table is the newest emitted row of each group."""
+the current table is the newest emitted row of each group, read from the
+latest snapshot (written every few batches) plus the batches after it."""
 
 from __future__ import annotations
 
@@ -25,18 +26,55 @@ from civicflow.schemas import API_PAGES_SCHEMA, DAILY_METRICS_COLUMNS, LANDED_SC
 from civicflow.sources import api_feed
 
 
+COMPACT_EVERY = 50
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The batch id covered by the newest snapshot of an update log, if any."""
+    try:
+        marks = spark.read.schema("batch_id long, upto long").parquet(f"{path}/snapshots")
+        ids = [r.upto for r in marks.select("upto").distinct().collect()]
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    return max(ids) if ids else None
+
+
 def read_update_log(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
-    """The current table of an update log: per key, the row of the latest batch."""
-    log = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(path)
+    """The current table of an update log: per key, the row of the latest
+    batch. Reads the newest snapshot plus only the log batches after it."""
+    with_id = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(with_id).parquet(f"{path}/log")
+    upto = _latest_snapshot(spark, path)
+    if upto is not None:
+        snap_schema = T.StructType(with_id.fields + [T.StructField("upto", T.LongType())])
+        snap = spark.read.schema(snap_schema).parquet(f"{path}/snapshots")
+        snap = snap.where(F.col("upto") == upto).drop("upto")
+        log = snap.unionByName(log.where(F.col("batch_id") > upto))
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
     return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in cols])
 
 
+def _log_sink(spark: SparkSession, path: str, keys: list[str], schema, compact_every: int):
+    """foreachBatch handler: writes the batch's changed rows under its id and
+    every ``compact_every`` batches writes the current table as a snapshot
+    (nothing is deleted; reads skip the batches a snapshot covers)."""
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        _write_batch(df, f"{path}/log", batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            current = read_update_log(spark, path, keys, schema).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            current.checkpoint(eager=True).write.mode("overwrite").parquet(f"{path}/snapshots/upto={batch_id}")
+
+    return handle
+
+
 def _landed_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if files_per_batch:
@@ -50,7 +88,11 @@ def _run(query_writer, checkpoint: str) -> None:
 
 
 def stream_daily_metrics(
-    spark: SparkSession, landing: str, wh: Warehouse, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    wh: Warehouse,
+    files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Keeps the daily metrics mart (closing-time rule) as a running
     aggregate over the landing stream; no row is dropped for lateness, and a
@@ -65,9 +107,9 @@ def stream_daily_metrics(
         F.count("response_time_hours").alias("_timed"),
     )
     out = wh.path("stream_daily_metrics")
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: _write_batch(df, out, bid))
-    _run(writer, wh.path("_checkpoints/stream_daily_metrics"))
     keys = ["metric_date", "borough", "complaint_type"]
+    sink = _log_sink(spark, out, keys, agg.schema, compact_every)
+    _run(agg.writeStream.outputMode("update").foreachBatch(sink), wh.path("_checkpoints/stream_daily_metrics"))
     current = read_update_log(spark, out, keys, agg.schema)
     return current.select(
         *keys,
@@ -77,7 +119,13 @@ def stream_daily_metrics(
     )
 
 
-def stream_key_dedup(spark: SparkSession, landing: str, wh: Warehouse, files_per_batch: int | None = None) -> DataFrame:
+def stream_key_dedup(
+    spark: SparkSession,
+    landing: str,
+    wh: Warehouse,
+    files_per_batch: int | None = None,
+    compact_every: int = COMPACT_EVERY,
+) -> DataFrame:
     """One row per request key over the landing stream: the first landed row
     (smallest load time, ties by the smallest raw columns, NULL lowest). The
     choice is a running ``min`` per key, so it holds for any batching and
@@ -88,8 +136,8 @@ def stream_key_dedup(spark: SparkSession, landing: str, wh: Warehouse, files_per
     first = keyed.groupBy("unique_key").agg(F.min(F.struct("loaded_at", *RAW_COLUMNS)).alias("_m"))
     flat = first.select("unique_key", *[F.col("_m")[c].alias(c) for c in ["loaded_at", *RAW_COLUMNS]])
     out = wh.path("stream_key_dedup")
-    writer = flat.writeStream.outputMode("update").foreachBatch(lambda df, bid: _write_batch(df, out, bid))
-    _run(writer, wh.path("_checkpoints/stream_key_dedup"))
+    sink = _log_sink(spark, out, ["unique_key"], flat.schema, compact_every)
+    _run(flat.writeStream.outputMode("update").foreachBatch(sink), wh.path("_checkpoints/stream_key_dedup"))
     current = read_update_log(spark, out, ["unique_key"], flat.schema)
     return current.select(*RAW_COLUMNS, "unique_key", "loaded_at")
 

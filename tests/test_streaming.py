@@ -36,9 +36,9 @@ def test_daily_metrics_stream_restarts(spark, odd):
     folder = tempfile.mkdtemp(prefix="landing-")
     wh = Warehouse.fresh(spark, "stream-test")
     arrive(landed, folder, "loaded_at", dt.datetime(2000, 1, 1), dt.datetime(2024, 9, 1))
-    landing.stream_daily_metrics(spark, folder, wh, files_per_batch=1)
+    landing.stream_daily_metrics(spark, folder, wh, files_per_batch=1, compact_every=1)
     arrive(landed, folder, "loaded_at", dt.datetime(2024, 9, 1), dt.datetime(2100, 1, 1))
-    got = landing.stream_daily_metrics(spark, folder, wh, files_per_batch=1)
+    got = landing.stream_daily_metrics(spark, folder, wh, files_per_batch=1, compact_every=1)
     assert rows(got) == rows(marts.daily_metrics(typed_requests(landed)))
 
 
