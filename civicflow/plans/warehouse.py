@@ -107,14 +107,26 @@ class Warehouse:
         df = df.withColumn(spec.month_col, F.trunc(spec.date_col, "month"))
         return df.hint("rebalance", spec.month_col).sortWithinPartitions(spec.month_col, spec.date_col)
 
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def read(self, name: str, months: list[dt.date] | None = None) -> DataFrame:
-        """Reads a table, columns in table order. ``months`` prunes to the
-        given month partitions."""
+        """Reads a table, columns in table order. ``months`` limits the read
+        to those month folders: only they are listed and opened, instead of
+        listing every file of the table and pruning afterwards."""
         spec = self.spec(name)
-        df = self.spark.read.schema(spec.stored_schema).parquet(self.path(name))
-        if months is not None:
-            df = df.where(F.col(spec.month_col).isin([m.replace(day=1) for m in months]))
-        return df.select(*spec.schema.fieldNames())
+        if months is None or not spec.date_col:
+            df = self.spark.read.schema(spec.stored_schema).parquet(self.path(name))
+            return df.select(*spec.schema.fieldNames())
+        firsts = sorted({m.replace(day=1) for m in months})
+        paths = [f"{self.path(name)}/{spec.month_col}={m.isoformat()}" for m in firsts]
+        paths = [p for p in paths if self._exists(p)]
+        if not paths:
+            return self.spark.createDataFrame([], spec.schema)
+        df = self.spark.read.schema(spec.stored_schema).option("basePath", self.path(name)).parquet(*paths)
+        return df.where(F.col(spec.month_col).isin(firsts)).select(*spec.schema.fieldNames())
 
     def read_day(self, name: str, day: dt.date | str) -> DataFrame:
         """The rows of one date: month partition pruning, then row-group skipping."""
