@@ -48,6 +48,36 @@ def source_targets(sizes: DataFrame, weights: list[float], total_share: float, m
     return level.select("source", "source_size", target.alias("target"))
 
 
+def _draw(seed: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(BINS)).cast("int")
+
+
+def source_limits(docs: DataFrame, weights: list[float], total_share: float, most: float, seed: int) -> DataFrame:
+    """For each source (known_source) its source_size, target, rate, and the
+    limit up to which a document's draw gives it one more copy."""
+    sizes = docs.select("source", word_count().alias("size"), _draw(seed).alias("draw"))
+    # at most BINS rows for a source
+    steps = stored(sizes.groupBy("source", "draw").agg(F.sum("size").alias("size")), "source-sizes")
+    targets = source_targets(steps, weights, total_share, most).withColumnRenamed("source", "known_source")
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    targets = stored(targets.withColumn("rate", rate), "source-targets")
+
+    upto = F.sum("size").over(Window.partitionBy("source").orderBy("draw"))
+    wanted = (F.col("rate") - F.floor("rate")) * F.col("source_size")
+    reached = (F.col("upto") - F.col("size") / 2 <= wanted) & (F.col("rate") > F.floor("rate"))
+    limits = (
+        steps.withColumn("upto", upto)
+        .join(targets, F.col("source").eqNullSafe(F.col("known_source")))
+        .groupBy("known_source", "source_size", "target", "rate")
+        .agg(F.coalesce(F.max(F.when(reached, F.col("draw"))), F.lit(-1)).alias("limit"))
+    )
+    return stored(limits, "source-limits")
+
+
+def _copies(seed: int) -> Column:
+    return F.floor("rate") + (_draw(seed) <= F.col("limit")).cast("bigint")
+
+
 def copies(
     docs: DataFrame, weights: list[float], total_share: float = 1.5, most: float = 2.0, seed: int = 0
 ) -> DataFrame:
@@ -57,29 +87,20 @@ def copies(
     one row per row: doc_id, size (words), source_size, target (words its
     source should give) and copies. A null text has no words; documents
     without a source are one source. Rows alike in doc_id and text are taken
-    alike. Without rows nothing is returned. total_share: words of the mix over words
-    there are. most: largest repetition rate of a source."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(BINS)).cast("int")
-    sizes = stored(docs.select("doc_id", "source", word_count().alias("size"), draw.alias("draw")), "sizes")
-    targets = source_targets(sizes, weights, total_share, most)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    targets = stored(targets.withColumn("rate", rate).withColumnRenamed("source", "known_source"), "source-targets")
-    same_source = F.col("source").eqNullSafe(F.col("known_source"))
+    alike. Without rows nothing is returned. total_share: words of the mix
+    over words there are. most: largest repetition rate of a source."""
+    limits = source_limits(docs, weights, total_share, most, seed)
+    joined = docs.select("doc_id", "text", "source").join(limits, F.col("source").eqNullSafe(F.col("known_source")))
+    return joined.select("doc_id", word_count().alias("size"), "source_size", "target", _copies(seed).alias("copies"))
 
-    # Words of each source by hash step: at most BINS rows for a source.
-    steps = sizes.groupBy("source", "draw").agg(F.sum("size").alias("words"))
-    upto = F.sum("words").over(Window.partitionBy("source").orderBy("draw"))
-    wanted = (F.col("rate") - F.floor("rate")) * F.col("source_size")
-    limits = (
-        steps.withColumn("upto", upto)
-        .join(targets, same_source)
-        .groupBy("known_source", "source_size", "target", "rate")
-        .agg(F.max(F.when(F.col("upto") - F.col("words") / 2 <= wanted, F.col("draw"))).alias("limit"))
-    )
-    extra = (F.col("draw") <= F.coalesce("limit", F.lit(-1))) & (F.col("rate") > F.floor("rate"))
-    return sizes.join(limits, same_source).select(
-        "doc_id", "size", "source_size", "target", (F.floor("rate") + extra.cast("bigint")).alias("copies")
-    )
+
+def mixed(docs: DataFrame, weights: list[float], total_share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
+    """The documents with their own columns, each as often as `copies` says."""
+    limits = source_limits(docs, weights, total_share, most, seed)
+    limits = limits.select(*(F.col(c).alias(f"mix_{c}") for c in ("known_source", "rate", "limit")))
+    drawn = docs.withColumn("mix_draw", _draw(seed)).join(limits, F.col("source").eqNullSafe(F.col("mix_known_source")))
+    times = (F.floor("mix_rate") + (F.col("mix_draw") <= F.col("mix_limit")).cast("bigint")).cast("int")
+    return drawn.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,13 +108,3 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     words again; `taken` is the words the mix takes from each document."""
     mix = copies(read_documents(spark, tables_dir), weights=[5, 2, 1])
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
-
-
-def mixed(docs: DataFrame, weights: list[float], total_share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
-    """The documents as often as the mix takes them, with their own columns.
-    Rows that repeat a doc_id with different texts are each taken as often as
-    the one taken most."""
-    taken = copies(docs, weights, total_share, most, seed).groupBy("doc_id").agg(F.max("copies").cast("int").alias("copies"))
-    taken = taken.where("copies > 0").select(F.col("doc_id").alias("taken_id"), F.sequence(F.lit(1), "copies").alias("taken"))
-    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return joined.select(*(docs[c] for c in docs.columns), F.explode("taken").alias("taken_copy")).drop("taken_copy")

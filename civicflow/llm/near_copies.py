@@ -246,3 +246,12 @@ def _hashed(texts: DataFrame, words: int) -> DataFrame:
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-copy groups of all documents."""
     return near_copy_groups(read_documents(spark, tables_dir))
+
+
+def without_near_copies(docs: DataFrame, percent: int = 85, words: int = 5) -> DataFrame:
+    """One document of each near-copy group, all columns kept. Of rows that
+    repeat a doc_id one stays; rows without doc_id all stay."""
+    groups_ = near_copy_groups(docs, percent, words).where("kept and doc_id is not null")
+    kept = groups_.select(F.col("doc_id").alias("kept_id")).distinct()
+    stays = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    return stays.unionByName(docs.where("doc_id is null"))
