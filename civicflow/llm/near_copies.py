@@ -31,7 +31,7 @@ from civicflow.llm.words import shingle_sets
 
 REGISTERS = 256
 BANDS, BAND_SIZE = 25, 5  # a pair at 0.85 shares no band once in two million times
-LOG_BASE = math.log(1.02)
+LOG_BASE = math.log(1.1)
 BLOCK = 1024  # members of one band compared with each other in one group
 
 _RNG = np.random.default_rng(7)
@@ -41,15 +41,15 @@ MASKS = _RNG.integers(1, 2**32, REGISTERS, dtype=np.uint64).astype(np.uint32)
 
 def registers(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     """One row of registers for each set; zeros for an empty set."""
-    values = np.zeros((len(begin) - 1, REGISTERS), np.uint16)
+    values = np.zeros((len(begin) - 1, REGISTERS), np.uint8)
     filled = np.diff(begin) > 0
     if filled.any():
         short = (hashes >> np.uint64(32)).astype(np.uint32)
         for k in range(REGISTERS):
             least = np.minimum.reduceat((short ^ MASKS[k]) * FACTORS[k], begin[:-1][filled])
             exponential = -np.log1p(-(least + 0.5) / 2**32)
-            # the largest hash gives about -160; shifted to fit an unsigned number
-            values[filled, k] = np.maximum(np.floor(200 - np.log(exponential) / LOG_BASE), 1)
+            # 0 is for empty sets; the scale is cut off where one hash in 60 lies
+            values[filled, k] = np.clip(np.floor(16 - np.log(exponential) / LOG_BASE), 1, 255)
     return values
 
 
@@ -105,7 +105,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, cut: float) -> Da
             if not batch.num_rows:
                 continue
             rows = [
-                np.frombuffer(b"".join(batch[f"registers_{side}"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+                np.frombuffer(b"".join(batch[f"registers_{side}"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
                 for side in "ab"
             ]
             sizes = [batch[f"n_shingles_{side}"].to_numpy() for side in "ab"]
@@ -151,7 +151,7 @@ def open_pairs(members: DataFrame, percent: int, cut: float) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "group"):
             node, part, own, size = (table[c].to_numpy() for c in ("node", "component", "own", "n_shingles"))
-            rows = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+            rows = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
             earlier = int(table["number"][0].as_py()) * BAND_SIZE
             within = (own == own[0]).all()
             found = []
@@ -195,8 +195,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, words: int = 5) -> Data
     )
 
     number = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    width = 2 * BAND_SIZE
-    band = F.xxhash64("number", F.expr(f"substring(registers, number * {width} + 1, {width})"))
+    band = F.xxhash64("number", F.expr(f"substring(registers, number * {BAND_SIZE} + 1, {BAND_SIZE})"))
     banded = classes.select("node", "n_shingles", "registers", number.alias("number")).withColumn("band", band)
     ends = banded.groupBy("band").agg(
         F.min(F.struct("node", "n_shingles")).alias("lead"), F.max("node").alias("last"), F.count("*").alias("in_band")

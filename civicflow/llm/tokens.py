@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 
 import numpy as np
@@ -33,19 +34,22 @@ class WordEncoder:
     many words' ids a worker holds before it starts afresh.
     """
 
-    def __init__(self, path: str, keeps_spaces: bool, cache_words: int = 1_500_000):
+    def __init__(self, path: str, keeps_spaces: bool, cache_words: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.lowers = "Lowercase" in str(self.tokenizer.normalizer)
         self.words = SPACED_WORDS if keeps_spaces else BARE_WORDS
         self.cache_words = cache_words
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, packed; none for a null or empty text."""
+        if self.lowers:  # fewer different words; only a capital sigma has two small forms
+            texts = [text if text is None or "\u03a3" in text else text.lower() for text in texts]
         split = [self.words.findall(text) if text else [] for text in texts]
         if len(self.known) > self.cache_words:
             self.known = {}
@@ -53,15 +57,14 @@ class WordEncoder:
         # a letter or digit and the stops after it are always separate tokens,
         # so "word," needs no encoding of its own when "word" is known
         cut = {}
-        for word in set().union(*split) - known.keys():
-            core = word.rstrip(STOPS)
-            if core[-1:].isalnum() and core != word:
-                cut[word] = core, word[len(core) :]
-            else:
-                cut[word] = (word,)
-        new = list({part for parts in cut.values() for part in parts} - known.keys())
+        for word in set().union(*split):
+            if word not in known:
+                core = word.rstrip(STOPS)
+                ends_word = core != word and core[-1:].isalnum()
+                cut[word] = (core, word[len(core) :]) if ends_word else (word,)
+        new = list({part for parts in cut.values() for part in parts if part not in known})
         for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, self.dtype).tobytes()
+            known[word] = array(self.dtype.char, encoding.ids).tobytes()
         known.update((word, known[parts[0]] + known[parts[1]]) for word, parts in cut.items() if len(parts) == 2)
         ids = known.__getitem__
         return [b"".join(map(ids, words)) for words in split]
