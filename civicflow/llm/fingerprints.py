@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.storage import id_bounds, range_number, read_documents, shuffle_partitions
-from civicflow.llm.words import mix, span_hashes, text_bytes
+from civicflow.llm.words import mix, small_batches, span_hashes, text_bytes
 
 INNER, INNERS = 8, 17  # bytes of an inner string, and how many an anchor holds
 RUN = INNER + INNERS - 1
@@ -114,7 +114,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, guards = [], [], []
-        for batch in batches:
+        for batch in small_batches(batches):
             ids += batch["doc_id"].to_pylist()
             texts += [x or "" for x in batch["text"].to_pylist()]
             guards += batch["guard"].to_pylist()

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.storage import read_documents
-from civicflow.llm.words import text_bytes
+from civicflow.llm.words import small_batches, text_bytes
 
 BUCKETS = 1 << 14
 UNKNOWN = "und"
@@ -51,17 +51,15 @@ def learn(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for whole in batches:
-            for cut in range(0, whole.num_rows, 500):
-                batch = whole.slice(cut, 500)
-                raw, offsets = text_bytes(batch["text"])
-                if len(raw) < 3:
-                    continue
-                buckets, owner = trigrams(raw, offsets)
-                names, codes = np.unique(np.array(batch["lang"].to_pylist(), object).astype(str), return_inverse=True)
-                counts = np.bincount(codes[owner] * BUCKETS + buckets, minlength=len(names) * BUCKETS)
-                for name, row in zip(names.tolist(), counts.reshape(-1, BUCKETS)):
-                    totals[name] = totals.get(name, 0) + row
+        for batch in small_batches(batches):
+            raw, offsets = text_bytes(batch["text"])
+            if len(raw) < 3:
+                continue
+            buckets, owner = trigrams(raw, offsets)
+            names, codes = np.unique(np.array(batch["lang"].to_pylist(), object).astype(str), return_inverse=True)
+            counts = np.bincount(codes[owner] * BUCKETS + buckets, minlength=len(names) * BUCKETS)
+            for name, row in zip(names.tolist(), counts.reshape(-1, BUCKETS)):
+                totals[name] = totals.get(name, 0) + row
         for name, row in totals.items():
             at = np.flatnonzero(row)
             yield pa.RecordBatch.from_arrays(

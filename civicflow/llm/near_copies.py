@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.graph import components
 from civicflow.llm.storage import read_documents, shuffle_partitions, stored
-from civicflow.llm.words import shingle_sets
+from civicflow.llm.words import shingle_sets, small_batches
 
 REGISTERS = 256
 BANDS, BAND_SIZE = 25, 5  # a pair at 0.85 shares no band once in two million times
@@ -76,16 +76,14 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
     """(doc_id, n_shingles, set_key, registers) of every row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                hashes, begin = shingle_sets(batch["text"], words)
-                keys = [hashlib.blake2b(hashes[a:b], digest_size=16).digest() for a, b in zip(begin, begin[1:])]
-                rows = [x.tobytes() for x in registers(hashes, begin)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(np.diff(begin)), pa.array(keys, pa.binary()), pa.array(rows, pa.binary())],
-                    names=["doc_id", "n_shingles", "set_key", "registers"],
-                )
+        for batch in small_batches(batches):
+            hashes, begin = shingle_sets(batch["text"], words)
+            keys = [hashlib.blake2b(hashes[a:b], digest_size=16).digest() for a, b in zip(begin, begin[1:])]
+            rows = [x.tobytes() for x in registers(hashes, begin)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(np.diff(begin)), pa.array(keys, pa.binary()), pa.array(rows, pa.binary())],
+                names=["doc_id", "n_shingles", "set_key", "registers"],
+            )
 
     schema = "doc_id bigint, n_shingles bigint, set_key binary, registers binary"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, schema)
@@ -234,7 +232,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, words: int = 5) -> Data
 
 def _hashed(texts: DataFrame, words: int) -> DataFrame:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             hashes, begin = shingle_sets(batch["text"], words)
             rows = [hashes[a:b].tobytes() for a, b in zip(begin, begin[1:])]
             yield pa.RecordBatch.from_arrays([batch["node"], pa.array(rows, pa.binary())], names=["node", "hashes"])

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.storage import read_documents, stored
 from civicflow.llm.tokens import encoder
+from civicflow.llm.words import small_batches
 
 PIECES = (
     "doc_id bigint, start bigint, length int, doc_tokens bigint, part int, nth_in_part bigint, ids binary"
@@ -90,7 +91,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int, keeps
         part = TaskContext.get().partitionId()
         tokens = encoder(tokenizer, keeps_spaces)
         seen: dict[int, int] = defaultdict(int)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, packed in zip(batch["doc_id"].to_pylist(), tokens.encode(batch["text"].to_pylist())):
                 ids = np.append(np.frombuffer(packed, tokens.dtype).astype("<u4"), np.uint32(end_id))
@@ -98,7 +99,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int, keeps
                     piece = ids[start : start + size]
                     rows.append((doc_id, start, len(piece), len(ids), part, seen[len(piece)], piece.tobytes()))
                     seen[len(piece)] += 1
-            columns = zip(*rows) if rows else [[]] * 7
+            columns = zip(*rows)
             types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
             names = [x.split()[0] for x in PIECES.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)

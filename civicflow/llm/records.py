@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from civicflow.llm.storage import id_bounds, new_folder, range_number, read_documents, shuffle_partitions
 from civicflow.llm.tokens import encoder
+from civicflow.llm.words import small_batches
 
 NULL_ID = np.iinfo(np.int64).min
 BLOCK = 512  # bytes whose checksum is computed side by side
@@ -103,9 +104,7 @@ def write_records(
         tokens = encoder(tokenizer, keeps_spaces)
         end = np.array([end_id], tokens.dtype).tobytes()
         name, out, offset = f"{uuid.uuid4().hex}.tfrecord", None, 0
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in small_batches(batches):
             if out is None:
                 store.create_dir(root, recursive=True)
                 out = store.open_output_stream(f"{root}/{name}")

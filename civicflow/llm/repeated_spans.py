@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.storage import read_documents, stored
-from civicflow.llm.words import span_hashes, text_bytes, word_spans
+from civicflow.llm.words import small_batches, span_hashes, text_bytes, word_spans
 
 STOPS = np.zeros(256, bool)
 STOPS[list(b".!?")] = True
@@ -44,21 +44,19 @@ def spans(docs: DataFrame, run: int, least_words: int, longest: int) -> DataFram
     for runs of at least `least_words` words."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for cut in range(0, whole.num_rows, 500):
-                batch = whole.slice(cut, 500)
-                raw, offsets = text_bytes(batch["text"])
-                starts, ends, words, first = sentences(raw, offsets, longest)
-                owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
-                total = np.concatenate([[0], np.cumsum(words)])
-                at = np.arange(max(len(starts) - run + 1, 0))
-                at = at[(owner[at] == owner[at + run - 1]) & (total[at + run] - total[at] >= least_words)]
-                ids = batch["doc_id"].to_numpy()[owner[at]]
-                hashes = span_hashes(raw, starts[at], ends[at + run - 1]).view(np.int64)
-                places = (at - first[owner[at]]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(places), pa.array(hashes)], names=["doc_id", "at", "span"]
-                )
+        for batch in small_batches(batches):
+            raw, offsets = text_bytes(batch["text"])
+            starts, ends, words, first = sentences(raw, offsets, longest)
+            owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
+            total = np.concatenate([[0], np.cumsum(words)])
+            at = np.arange(max(len(starts) - run + 1, 0))
+            at = at[(owner[at] == owner[at + run - 1]) & (total[at + run] - total[at] >= least_words)]
+            ids = batch["doc_id"].to_numpy()[owner[at]]
+            hashes = span_hashes(raw, starts[at], ends[at + run - 1]).view(np.int64)
+            places = (at - first[owner[at]]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(places), pa.array(hashes)], names=["doc_id", "at", "span"]
+            )
 
     return docs.where("doc_id is not null").mapInArrow(hashed, "doc_id bigint, at int, span bigint")
 
@@ -83,7 +81,7 @@ def without_repeats(docs: DataFrame, run: int = 4, least_words: int = 12, longes
     joined = docs.join(covered, "doc_id", "left")
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             raw, offsets = text_bytes(batch["text"])
             starts, _, _, first = sentences(raw, offsets, longest)
             gone = np.zeros(len(starts) + 1, np.int64)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.llm.storage import read_documents, stored
-from civicflow.llm.words import span_hashes, text_bytes, window_hashes, word_spans
+from civicflow.llm.words import small_batches, span_hashes, text_bytes, window_hashes, word_spans
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -107,12 +107,10 @@ def measure_texts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 def measured(docs: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
-                found = measure_texts(batch["text"])
-                columns = [batch["doc_id"], *(pa.array(found[m], pa.int64()) for m in MEASURES)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *MEASURES])
+        for batch in small_batches(batches):
+            found = measure_texts(batch["text"])
+            columns = [batch["doc_id"], *(pa.array(found[m], pa.int64()) for m in MEASURES)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *MEASURES])
 
     schema = ", ".join(f"{c} bigint" for c in ["doc_id", *MEASURES])
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(measure, schema)
