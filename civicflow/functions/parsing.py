@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 
 # Landing text format: month/day/year hour:minute:second AM|PM, 12-hour clock,
 # month, day and hour with one or two digits.
-_US_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AP]M)$"
+_US_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):([0-5]\d) ([AP]M)\z"
 
 # Feed format: ISO date or date-time with optional seconds, fraction and a
 # trailing 'Z' or numeric offset (the offset is ignored, not applied).
 _ISO_TIMESTAMP = (
     r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.\d+)?)?)?"
-    r"(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"(?:[T ](\d{2}):(\d{2})(?::([0-5]\d)(?:\.\d+)?)?)?"
+    r"(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
 )
 
 # A plain decimal number: optional sign, digits with an optional fraction.
-_PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+_PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 # A JSON number or numeric string: as above, with an optional exponent.
 _NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
@@ -89,7 +89,7 @@ def iso_to_us_text(text: Column | str) -> Column:
         value = F.substring(t, pos, 2 if pos > 1 else 4).try_cast("int")
         return value if present is None else F.when(present, value).otherwise(F.lit(0))
 
-    has_time = F.length(t) >= 16
+    has_time = F.substring(t, 11, 1).isin("T", " ")
     has_seconds = F.substring(t, 17, 1) == ":"
     ts = F.try_make_timestamp_ntz(
         num(1), num(6), num(9), num(12, has_time), num(15, has_time), num(18, has_time & has_seconds)

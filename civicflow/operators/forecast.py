@@ -231,7 +231,9 @@ def rolling_origin_backtest(daily_totals_df: DataFrame, origins: int = 6, horizo
 def volume_anomalies(daily_totals_df: DataFrame, days: int = 60, level: float = 0.95) -> DataFrame:
     """Holdout days whose actual falls outside the backtest interval."""
     config = holdout_window(daily_totals_df, days)
-    preds = predict(backtest_model(daily_totals_df, config), days, level).select(
+    # steps count from the holdout's start, so a gap before it moves none of them
+    start = F.date_sub(config.select("test_start").scalar(), 1)
+    preds = predict(backtest_model(daily_totals_df, config), days, level, anchor=start).select(
         F.col("ts").cast("date").alias("date"), "lower_bound", "upper_bound"
     )
     j = backtest_daily(daily_totals_df, config, preds)

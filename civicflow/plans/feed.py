@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civicflow.plans.warehouse import Warehouse
 from civicflow.sources import api_feed
-from civicflow.sources.tables import read_api_pages, spread
+from civicflow.sources.tables import read_api_pages
 
 DEFAULT_DAY = dt.date(2024, 10, 15)
 
@@ -35,17 +35,17 @@ def api_paging_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def api_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every object of every valid page as fifteen raw columns and its page."""
-    return api_feed.flatten(api_feed.page_records(api_feed.ok_pages(spread(read_api_pages(spark, tables_dir)))))
+    return api_feed.flatten(api_feed.page_records(api_feed.ok_pages(read_api_pages(spark, tables_dir))))
 
 
 def coordinate_fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each feed record's coordinates come from, and their values."""
-    return api_feed.coordinate_sources(api_feed.page_records(api_feed.ok_pages(spread(read_api_pages(spark, tables_dir)))))
+    return api_feed.coordinate_sources(api_feed.page_records(api_feed.ok_pages(read_api_pages(spark, tables_dir))))
 
 
 def iso_to_us_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed creation and closing times rewritten to the landing text format."""
-    pages = api_feed.ok_pages(spread(read_api_pages(spark, tables_dir)))
+    pages = api_feed.ok_pages(read_api_pages(spark, tables_dir))
     return api_feed.iso_datetimes(api_feed.page_records(pages, keep_text=True))
 
 
@@ -59,7 +59,7 @@ def api_payload_landing(spark: SparkSession, tables_dir: str, day: dt.date = DEF
 
 def status_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observed status changes of feed records across repeated fetches."""
-    return api_feed.status_changes(spread(read_api_pages(spark, tables_dir)))
+    return api_feed.status_changes(read_api_pages(spark, tables_dir))
 
 
 # DuckDB statements of what the feed jobs return, over the stored pages.

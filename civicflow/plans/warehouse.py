@@ -6,7 +6,8 @@ prunes to one month folder and then skips row groups by their date range; a
 month folder per partition keeps the folder count low over a long history
 (about 180 for fifteen years) while one month of a mart stays small. A day is
 replaced by rewriting its month: the kept rows and the new day are first
-checkpointed to the shared folder, then written over the month folder."""
+checkpointed to the shared folder, then written beside the month folder, which
+they replace once the write commits."""
 
 from __future__ import annotations
 
@@ -72,6 +73,11 @@ def _as_date(day: dt.date | str) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 class Warehouse:
     """A folder of Parquet tables."""
 
@@ -108,9 +114,7 @@ class Warehouse:
         return df.hint("rebalance", spec.month_col).sortWithinPartitions(spec.month_col, spec.date_col)
 
     def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        return path_exists(self.spark, path)
 
     def read(self, name: str, months: list[dt.date] | None = None) -> DataFrame:
         """Reads a table, columns in table order. ``months`` limits the read
@@ -150,7 +154,7 @@ class Warehouse:
     def overwrite(self, df: DataFrame, name: str) -> None:
         """Replaces the table's whole contents."""
         spec = self.spec(name, df)
-        self._writer(df, spec, "overwrite").parquet(self.path(name))
+        self._writer(df, spec, "overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))
 
     def append(self, df: DataFrame, name: str) -> None:
         """Appends rows; an empty batch writes no data file."""
@@ -159,18 +163,27 @@ class Warehouse:
 
     def replace_day(self, rows: DataFrame, name: str, day: dt.date | str) -> None:
         """Replaces the rows of one date with ``rows`` (all of that date).
-        With no rows the date ends up absent; other dates stay as they were."""
+        With no rows the date ends up absent; other dates stay as they were.
+
+        The new month is written beside the old one and takes its place when
+        the write commits, so a write that fails leaves the month as it was."""
         spec = self.spec(name)
         day = _as_date(day)
         month = day.replace(day=1)
         kept = self.read(name, [month]).where(F.col(spec.date_col) != F.lit(day))
         new_month = kept.unionByName(rows.select(*spec.schema.fieldNames())).checkpoint(eager=True)
-        (
-            new_month.sortWithinPartitions(spec.date_col)
-            .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{self.path(name)}/{spec.month_col}={month.isoformat()}")
-        )
+        if new_month.limit(1).count():
+            (
+                new_month.withColumn(spec.month_col, F.lit(month))
+                .coalesce(1)
+                .sortWithinPartitions(spec.date_col)
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(spec.month_col)
+                .parquet(self.path(name))
+            )
+        else:  # a dynamic overwrite replaces only months that it has rows for
+            new_month.write.mode("overwrite").parquet(f"{self.path(name)}/{spec.month_col}={month.isoformat()}")
 
     def months_of(self, days: DataFrame, col: str) -> list[dt.date]:
         """The distinct months of a date column: a short list (one entry per

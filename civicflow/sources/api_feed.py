@@ -43,11 +43,13 @@ def page_verdicts(pages: DataFrame) -> DataFrame:
     'not_json' for text that does not parse (a cut-off array included)."""
     body = F.col("body")
     length = F.json_array_length(body)
-    is_json = F.expr("try_parse_json(body)").isNotNull() | F.json_object_keys(body).isNotNull()
+    # as a member's value, a body followed by anything else does not parse
+    whole = F.size(F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))) == 1
+    is_json = whole & (F.expr("try_parse_json(body)").isNotNull() | F.json_object_keys(body).isNotNull())
     verdict = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
         .when(body.isNull(), F.lit("no_body"))
-        .when(length.isNotNull(), F.lit("ok"))
+        .when(length.isNotNull() & whole, F.lit("ok"))
         .when(is_json, F.lit("not_array"))
         .otherwise(F.lit("not_json"))
     )

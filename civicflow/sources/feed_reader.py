@@ -57,6 +57,10 @@ def http_fetch(endpoint: str, params: dict[str, str], timeout: float) -> tuple[i
 
 
 def saved_fetch(folder: str, day: dt.date, offset: int) -> tuple[int, str]:
+    """A saved response; a page that was not saved is past the end of its day.
+    A folder that this machine cannot see is an error, not an empty feed."""
+    if not os.path.isdir(folder):
+        raise FileNotFoundError(f"no folder of saved responses at {folder}")
     path = os.path.join(folder, f"{day.isoformat()}_{offset}.json")
     if not os.path.exists(path):
         return 200, "[]"

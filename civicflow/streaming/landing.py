@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from civicflow.functions.parsing import clean_borough, parse_request_key
 from civicflow.operators.requests import typed_requests
 from civicflow.plans.daily import refresh_days
-from civicflow.plans.warehouse import Warehouse
+from civicflow.plans.warehouse import Warehouse, path_exists
 from civicflow.schemas import API_PAGES_SCHEMA, DAILY_METRICS_COLUMNS, LANDED_SCHEMA, RAW_COLUMNS, REQUESTS_COLUMNS
 from civicflow.sources import api_feed
 
@@ -33,8 +33,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    """The batch id covered by the newest snapshot of an update log, if any."""
+def _latest_snapshot(spark: SparkSession, path: str, before: int | None) -> int | None:
+    """The batch id covered by the newest complete snapshot of an update log,
+    if any. A snapshot whose write never committed is passed over, and so are
+    those of batch ``before`` and later, which a replayed batch writes anew."""
     try:
         marks = spark.read.schema("batch_id long, upto long").parquet(f"{path}/snapshots")
         ids = [r.upto for r in marks.select("upto").distinct().collect()]
@@ -42,15 +44,17 @@ def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return max(ids) if ids else None
+    complete = [i for i in ids if (before is None or i < before) and path_exists(spark, f"{path}/snapshots/upto={i}/_SUCCESS")]
+    return max(complete, default=None)
 
 
-def read_update_log(spark: SparkSession, path: str, keys: list[str], schema) -> DataFrame:
+def read_update_log(spark: SparkSession, path: str, keys: list[str], schema, before: int | None = None) -> DataFrame:
     """The current table of an update log: per key, the row of the latest
-    batch. Reads the newest snapshot plus only the log batches after it."""
+    batch. Reads the newest snapshot (of a batch earlier than ``before``, if
+    given) plus only the log batches after it."""
     with_id = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     log = spark.read.schema(with_id).parquet(f"{path}/log")
-    upto = _latest_snapshot(spark, path)
+    upto = _latest_snapshot(spark, path, before)
     if upto is not None:
         snap_schema = T.StructType(with_id.fields + [T.StructField("upto", T.LongType())])
         snap = spark.read.schema(snap_schema).parquet(f"{path}/snapshots")
@@ -69,7 +73,7 @@ def _log_sink(spark: SparkSession, path: str, keys: list[str], schema, compact_e
     def handle(df: DataFrame, batch_id: int) -> None:
         _write_batch(df, f"{path}/log", batch_id)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            current = read_update_log(spark, path, keys, schema).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            current = read_update_log(spark, path, keys, schema, before=batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
             current.checkpoint(eager=True).write.mode("overwrite").parquet(f"{path}/snapshots/upto={batch_id}")
 
     return handle

@@ -103,3 +103,22 @@ def test_key_and_text_parsers(spark):
     assert [r.b for r in rows] == [None, "BROOKLYN\u00a0", None, None]
     assert [r.iso for r in rows] == ["11/22/2025 12:00:07 AM", "11/22/2025 12:00:00 AM", "", ""]
     assert [r.z for r in rows] == ["10001", None, None, None]
+
+
+def test_times_that_only_nearly_match_are_null(spark):
+    from civicflow.functions.parsing import iso_to_us_text, parse_us_timestamp
+
+    rows = [("01/02/2024 10:30:60 AM",), ("01/02/2024 10:30:00 PM\n",), ("01/02/2024 10:30:59 PM",)]
+    found = spark.createDataFrame(rows, "t string").select(parse_us_timestamp("t").cast("string")).collect()
+    assert [r[0] for r in found] == [None, None, "2024-01-02 22:30:59"]
+    iso = [("2024-01-01+05:00",), ("2024-01-01T10:30:60",), ("2024-01-01T10:30:05+02:00",)]
+    found = spark.createDataFrame(iso, "t string").select(iso_to_us_text("t")).collect()
+    assert [r[0] for r in found] == ["01/01/2024 12:00:00 AM", "", "01/01/2024 10:30:05 AM"]
+
+
+def test_body_followed_by_other_text_is_not_json(spark):
+    from civicflow.sources.api_feed import page_verdicts
+
+    bodies = ["[1] trailing", "[1,2]]", '[{"a": 1}]', '{"a": 1}', "[1"]
+    pages = spark.createDataFrame([(200, b) for b in bodies], "http_status int, body string")
+    assert [r.verdict for r in page_verdicts(pages).collect()] == ["not_json", "not_json", "ok", "not_array", "not_json"]
