@@ -128,8 +128,9 @@ def scored(urls: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def limit_of(examples: DataFrame) -> DataFrame:
-    """One row: the score from which on URLs are allowed, where the shares of
-    rightly allowed and rightly blocked URLs add up to the most. Without
+    """One row: the score from which on URLs are allowed, half way between
+    the scores where the shares of rightly allowed and rightly blocked URLs add
+    up to the most. Without
     examples of both kinds everything is allowed. examples: (score, allowed)."""
     steps = examples.groupBy(F.round("score", 2).alias("step")).agg(
         F.count_if("allowed").alias("yes"), F.count_if(~F.col("allowed")).alias("no")
@@ -139,8 +140,9 @@ def limit_of(examples: DataFrame) -> DataFrame:
     everything = Window.partitionBy()
     blocked = F.try_divide(F.coalesce(F.sum("no").over(below), F.lit(0)), F.sum("no").over(everything))
     allowed = 1 - F.try_divide(F.coalesce(F.sum("yes").over(below), F.lit(0)), F.sum("yes").over(everything))
-    usable = steps.withColumn("right", blocked + allowed).where("right is not null")
-    return usable.agg(F.coalesce(F.max_by("step", F.struct("right", -F.col("step"))) - 0.005, F.lit(-1e9)).alias("limit"))
+    gap = F.coalesce((F.col("step") + F.lag("step").over(Window.orderBy("step"))) / 2, F.col("step") - 0.005)
+    usable = steps.select("step", gap.alias("gap"), (blocked + allowed).alias("right")).where("right is not null")
+    return usable.agg(F.coalesce(F.max_by("gap", F.struct("right", -F.col("step"))), F.lit(-1e9)).alias("limit"))
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule] = RULES) -> DataFrame:

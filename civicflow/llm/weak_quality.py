@@ -124,17 +124,21 @@ def fit_votes(votes: np.ndarray, counts: np.ndarray, rounds: int = 200, least_ri
     often on the others. An abstention counts too, so a rule that votes on
     nearly everything says little. A rule for bad names a definite defect, so
     `least_right` of its votes are right at least; without that, the model would
-    call only the most common kind of defect bad. A rule for good never votes
-    more often on bad documents than on good ones."""
+    call only the most common kind of defect bad. Rules for good are hints: they
+    never vote more often on bad documents than on good ones, and can't
+    outweigh the assumption that 70 % or more of the documents are good, so a
+    text without a defect is kept."""
     cast = ~np.isnan(votes)
     defect = (votes == 0).any(0)
     on_good, on_bad, share = np.where(defect, 0.01, 0.8), np.where(defect, 0.3, 0.6), 0.8
     for _ in range(rounds):
         by_vote, by_silence = np.log(on_good / on_bad), np.log((1 - on_good) / (1 - on_bad))
-        odds = np.log(share / (1 - share)) + np.where(cast, by_vote, by_silence).sum(1)
+        evidence = np.where(cast, by_vote, by_silence)
+        evidence[:, ~defect] = np.clip(evidence[:, ~defect], -0.4, 0.4)
+        odds = np.log(share / (1 - share)) + evidence.sum(1)
         posterior = 1 / (1 + np.exp(-odds))
         good, bad = posterior * counts, (1 - posterior) * counts
-        share = float(np.clip(good.sum() / max(counts.sum(), 1), 0.01, 0.99))
+        share = float(np.clip(good.sum() / max(counts.sum(), 1), 0.7, 0.99))
         on_good = np.clip((good @ cast + 1) / (good.sum() + 2), 1e-6, 0.999)
         on_bad = np.clip((bad @ cast + 1) / (bad.sum() + 2), 0.001, 0.999)
         allowed = on_bad * (1 - share) / share * (1 - least_right) / least_right
