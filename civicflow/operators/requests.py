@@ -15,7 +15,7 @@ from civicflow.functions.parsing import (
     parse_us_timestamp,
     response_hours,
 )
-from civicflow.schemas import LANDED_COLUMNS, RAW_COLUMNS, REQUESTS_COLUMNS
+from civicflow.schemas import LANDED_COLUMNS, RAW_COLUMNS
 
 CLOSED_RULES = ("timestamp", "status")
 
@@ -99,12 +99,13 @@ def new_keys(batch: DataFrame, target: DataFrame, key: str = "unique_key") -> Da
     """Batch rows whose key is NULL or found nowhere in ``target``
     (``NOT EXISTS``). NULL keys and repeats inside the batch all survive.
 
-    NULL-key rows skip the join, so a batch with many of them does not pile
-    into one shuffle partition; the target's keys are de-duplicated map-side
-    before they are shuffled."""
-    target_keys = target.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
-    keyed = batch.where(F.col(key).isNotNull()).join(target_keys, key, "left_anti")
-    return keyed.unionByName(batch.where(F.col(key).isNull()))
+    The target is first cut down to the batch's keys. When the batch comes from
+    stored files, Spark knows that it is small and sends its keys to the
+    target's tasks, so the target is scanned but never shuffled. NULL-key rows
+    skip the join and do not pile into one shuffle partition."""
+    keyed = batch.where(F.col(key).isNotNull())
+    known = target.select(key).join(keyed.select(key).distinct(), key, "left_semi").distinct()
+    return keyed.join(known, key, "left_anti").unionByName(batch.where(F.col(key).isNull()))
 
 
 def _pick_per_key(df: DataFrame, key: str, order_cols: list[str], pick) -> DataFrame:
@@ -144,8 +145,3 @@ def invalid_rows(landed: DataFrame) -> DataFrame:
 def valid_rows(landed: DataFrame) -> DataFrame:
     """Landed rows whose key and creation time both type."""
     return landed.where(parse_request_key("unique_key_str").isNotNull() & parse_us_timestamp("created_date_str").isNotNull())
-
-
-def requests_only(df: DataFrame) -> DataFrame:
-    """Projects the sixteen request columns in table order."""
-    return df.select(*REQUESTS_COLUMNS)

@@ -1,7 +1,7 @@
 """The daily runs: load one creation day's landed rows into the requests
 table, then recompute that day in both marts.
 
-The load reads only the key column of the requests table (all dates), and
+The load scans only the key column of the requests table (all dates), and
 the refresh reads one month partition of requests and rewrites one month of
 each mart, so a day costs about one day of data plus a key scan."""
 
@@ -19,7 +19,7 @@ from civicflow.plans import feed as feed_jobs
 from civicflow.plans import history
 from civicflow.plans import quality as quality_checks
 from civicflow.plans.history import rebuild_daily_metrics, rebuild_daily_totals
-from civicflow.plans.warehouse import TABLES, TableSpec, Warehouse
+from civicflow.plans.warehouse import Warehouse
 from civicflow.schemas import REQUESTS_COLUMNS
 from civicflow.sources import api_feed
 from civicflow.sources.tables import read_api_pages, read_landed
@@ -43,15 +43,24 @@ def day_batch(raw: DataFrame, day: dt.date | str, strict_keys: bool = False) ->
 
 def append_new(batch: DataFrame, wh: Warehouse) -> DataFrame:
     """Appends the batch rows whose key is NULL or not yet in ``requests``
-    (any date) and returns them. The rows are checkpointed before the append,
-    so counting them later does not re-run the anti-join against the grown
-    table."""
+    (any date) and returns them. The rows are stored before the append, so
+    counting them later does not re-run the anti-join against the grown table."""
     wh.create("requests")
-    rows = new_keys(batch, wh.read("requests")).select(*REQUESTS_COLUMNS).checkpoint(eager=True)
+    batch = wh.staged(batch, "batch")
+    rows = wh.staged(new_keys(batch, wh.read("requests")).select(*REQUESTS_COLUMNS), "new-requests")
     wh.append(rows, "requests")
     return rows
 
 
+def on_first_day(batch: DataFrame) -> DataFrame:
+    """The batch rows created on the earliest date on which the batch holds
+    their key, and all rows without a key."""
+    keyed = batch.where(F.col("unique_key").isNotNull())
+    first = keyed.groupBy("unique_key").agg(F.min("created_date").alias("created_date"))
+    kept = keyed.join(first, ["unique_key", "created_date"], "left_semi")
+    return kept.unionByName(batch.where(F.col("unique_key").isNull()))
+
+
 def load_day(raw: DataFrame, wh: Warehouse, day: dt.date | str, strict_keys: bool = False) -> DataFrame:
     """The incremental load of one day; returns the appended rows."""
     return append_new(day_batch(raw, day, strict_keys), wh)
@@ -156,25 +165,19 @@ def daily_replay(
     first_day: dt.date = dt.date(2024, 10, 1),
     last_day: dt.date = dt.date(2024, 10, 31),
 ) -> DataFrame:
-    """Catches a target up from rows landed before ``first_day``: runs the
-    daily load for each day of the range in ascending order, each against
-    the target as grown by the days before it, then replaces every replayed
-    day in both marts.
-
-    A day's requests are final once its own load has run (later loads only
-    append rows of later creation dates), so refreshing the replayed days
-    together after the loads gives the marts a day-by-day refresh would, in
-    one pass instead of one per day. The range's batch rows are typed once
-    into a staging table partitioned like ``requests``."""
+    """Catches a target up from rows landed before ``first_day``: loads the
+    days of the range as if one after the other, each against the target as
+    grown by the days before it, then replaces every replayed day in both marts.
+
+    Of a key that several days hold, only the earliest day's rows would find it
+    missing. So keeping each key's first day and dropping keys that the target
+    knows gives what the daily loads would append, in one pass over the target.
+    A day's requests are final once its own load has run, so the marts are
+    refreshed together as well."""
     wh, landed = _target(spark, tables_dir, first_day, "replay", True)
-    wh.register("replay_batch", TableSpec(TABLES["requests"].schema, "created_date"))
     typed = typed_requests(landed, closed_rule="status")
-    wh.overwrite(typed.where(F.col("created_date").between(F.lit(first_day), F.lit(last_day))), "replay_batch")
-    day = first_day
-    while day <= last_day:
-        batch = wh.read_day("replay_batch", day)
-        wh.append(new_keys(batch, wh.read("requests")).select(*REQUESTS_COLUMNS), "requests")
-        day += dt.timedelta(days=1)
+    in_range = typed.where(F.col("created_date").between(F.lit(first_day), F.lit(last_day)))
+    append_new(on_first_day(wh.staged(in_range, "replay")), wh)
     days = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("day"))
     refresh_days(wh, days)
     return wh.read("daily_metrics").where(F.col("metric_date").between(F.lit(first_day), F.lit(last_day)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,15 +19,20 @@ log = logging.getLogger(__name__)
 
 
 def historical_csv_load(
-    spark: SparkSession, folder: str, wh: Warehouse | None = None, loaded_at: dt.datetime | None = None
+    spark: SparkSession,
+    folder: str,
+    wh: Warehouse | None = None,
+    loaded_at: dt.datetime | None = None,
+    compressed: bool = False,
 ) -> DataFrame:
     """Bulk-loads the folder's CSV files into the raw landing table
     (``raw_requests``), replacing it, with each row's file as ``load_file``
-    and one load time; malformed records are skipped. Logs the loaded row
-    count and returns the fifteen raw columns."""
+    and one load time; malformed records are skipped. ``compressed`` reads
+    ``.csv.gz`` files as well. Logs the loaded row count and returns the fifteen
+    raw columns."""
     wh = wh or Warehouse.fresh(spark, "csv-load")
     stamp = loaded_at or dt.datetime.now().replace(microsecond=0)
-    recs = csv_export.read_records(spark, folder)
+    recs = csv_export.read_records(spark, folder, compressed)
     rows = csv_export.positional_fields(recs, keep=[F.col("file_name").alias("load_file")])
     wh.overwrite(with_created_day(rows.withColumn("loaded_at", F.lit(stamp).cast("timestamp_ntz"))), "raw_requests")
     loaded = wh.read("raw_requests")
@@ -89,9 +95,9 @@ def chunk_export_lines(spark: SparkSession, tables_dir: str, n: int = 40) -> Dat
 
 def csv_reshard(spark: SparkSession, source: str, target: str, n: int = 40) -> DataFrame:
     """Splits the CSV file(s) at ``source`` into at most ``n`` contiguous
-    chunks of ceil(R / n) records (empty ones count), written under
-    ``target/chunk=K``, each starting with the header; nothing is written for
-    a header-only input. Returns (chunk, chunk_file, ordinal_in_chunk,
+    chunks of ceil(R / n) records (empty ones count), written to the folder
+    ``target`` as ``part_01.csv`` and so on, each starting with the header. A file
+    that is already there raises; nothing is written for a header-only input. Returns (chunk, chunk_file, ordinal_in_chunk,
     record_text)."""
     recs = csv_export.assemble_records(csv_export.read_lines(spark, source))
     header = recs.where(F.col("record_no") == 0).orderBy("file_name").limit(1).select(F.col("record_text").alias("_h"))
@@ -111,21 +117,42 @@ def csv_reshard(spark: SparkSession, source: str, target: str, n: int = 40) -> D
     chunks = chunks.select("chunk", "chunk_file", "ordinal_in_chunk", "record_text").checkpoint(eager=True)
     if chunks.isEmpty():
         return chunks
-    heads = chunks.select("chunk", "chunk_file").distinct().crossJoin(F.broadcast(header))
-    lines = heads.select("chunk", F.lit(0).cast("long").alias("_o"), F.col("_h").alias("value")).unionByName(
-        chunks.select("chunk", F.col("ordinal_in_chunk").alias("_o"), F.col("record_text").alias("value"))
-    )
-    (
-        lines.repartition("chunk")
-        .sortWithinPartitions("chunk", "_o")
-        .select("chunk", "value")
-        .write.mode("overwrite")
-        .partitionBy("chunk")
-        .text(target)
+    heads = chunks.select("chunk_file").distinct().crossJoin(F.broadcast(header))
+    lines = heads.select("chunk_file", F.lit(0).cast("long").alias("_o"), F.col("_h").alias("value")).unionByName(
+        chunks.select("chunk_file", F.col("ordinal_in_chunk").alias("_o"), F.col("record_text").alias("value"))
     )
+    _write_named_files(lines.repartition("chunk_file").sortWithinPartitions("chunk_file", "_o").drop("_o"), target)
     return chunks
 
 
+def _write_named_files(lines: DataFrame, target: str) -> None:
+    """Writes (chunk_file, value) lines, each file's in one task and in order,
+    to the files they name: to folders inside ``target`` first, then moved."""
+    spark = lines.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    written = f"{target.rstrip('/')}/_written-{uuid.uuid4().hex[:12]}"
+    lines.write.partitionBy("chunk_file").text(written)
+    fs = path(written).getFileSystem(conf)
+    for part in fs.globStatus(path(written, "chunk_file=*/part-*")):
+        name = part.getPath().getParent().getName().partition("=")[2]
+        if not fs.rename(part.getPath(), path(target, name)):
+            raise FileExistsError(f"{target}/{name}")
+    fs.delete(path(written), True)
+
+
+def chunked_export_landing(
+    spark: SparkSession, source: str, folder: str, n: int = 40, load_date: dt.date | None = None, wh: Warehouse | None = None
+) -> DataFrame:
+    """Splits an oversized CSV export into chunk files in ``folder`` and lands
+    those files record by record as JSON documents. An export without data
+    records lands nothing."""
+    if csv_reshard(spark, source, folder, n).isEmpty():
+        columns = ["CAST(NULL AS DATE) AS load_date", "'' AS file_name", "id AS row_number_in_file"]
+        return spark.range(0).selectExpr(*columns, "parse_json('null') AS raw_payload")
+    return csv_payload_landing(spark, folder, load_date, wh)
+
+
 def union_sources(csv_raw: DataFrame, api_raw: DataFrame) -> DataFrame:
     """Raw rows of the CSV export and of the feed in one table, duplicates
     kept, with their source ('csv' or 'api')."""

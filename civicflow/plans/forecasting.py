@@ -17,7 +17,7 @@ from civicflow.operators import marts
 from civicflow.operators.analytics import latest_rows
 from civicflow.operators.requests import typed_requests
 from civicflow.plans import history
-from civicflow.plans.history import backfill_requests, rebuild_daily_totals
+from civicflow.plans.history import store_totals
 from civicflow.plans.warehouse import Warehouse
 from civicflow.sources.tables import read_landed
 
@@ -74,8 +74,7 @@ def run_backtest(wh: Warehouse, days: int = HOLDOUT_DAYS) -> dict[str, DataFrame
 
 def _with_totals(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
     wh = Warehouse.fresh(spark, label)
-    backfill_requests(read_landed(spark, tables_dir), wh)
-    rebuild_daily_totals(wh)
+    store_totals(read_landed(spark, tables_dir), wh)
     return wh
 
 
@@ -112,7 +111,8 @@ def forecast_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes and returns the 60-day holdout window."""
     wh = _with_totals(spark, tables_dir, "holdout")
-    return run_backtest(wh)["eval_config"]
+    fc.holdout_window(wh.read("daily_totals"), HOLDOUT_DAYS).write.parquet(wh.path("eval_config"))
+    return spark.read.parquet(wh.path("eval_config"))
 
 
 def backtest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,9 +135,7 @@ def backtest_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_refresh(spark: SparkSession, tables_dir: str, generated_at: dt.datetime | None = None) -> DataFrame:
     """The forecasting entry point: totals, stored forecast, then backtest."""
-    wh = Warehouse.fresh(spark, "forecast-refresh")
-    backfill_requests(read_landed(spark, tables_dir), wh)
-    rebuild_daily_totals(wh)
+    wh = _with_totals(spark, tables_dir, "forecast-refresh")
     forecast = store_forecast(wh, HORIZON, generated_at)
     tables = run_backtest(wh)
     f = forecast.agg(F.count(F.lit(1)).alias("forecast_rows"), F.min("forecast_date").alias("first_forecast_date"))

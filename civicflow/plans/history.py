@@ -89,10 +89,18 @@ def rebuild_all(landed: DataFrame, wh: Warehouse) -> DataFrame:
 # Jobs over a folder of landing tables -------------------------------------------------
 
 
-def _built(spark: SparkSession, tables_dir: str, label: str) -> Warehouse:
-    wh = Warehouse.fresh(spark, label)
-    backfill_requests(read_landed(spark, tables_dir), wh)
-    return wh
+def store_metrics(landed: DataFrame, wh: Warehouse) -> DataFrame:
+    """Builds ``daily_metrics`` straight from landed rows, for runs that need
+    no requests table: only the columns that the mart counts are read."""
+    wh.overwrite(marts.daily_metrics(typed_requests(landed)), "daily_metrics")
+    return wh.read("daily_metrics")
+
+
+def store_totals(landed: DataFrame, wh: Warehouse) -> DataFrame:
+    """Builds ``daily_totals`` straight from landed rows, of which only the
+    creation time is read."""
+    wh.overwrite(marts.daily_totals(typed_requests(landed)), "daily_totals")
+    return wh.read("daily_totals")
 
 
 def requests_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,19 +110,19 @@ def requests_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_metrics_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuilds the daily metrics mart from the backfilled requests."""
-    return rebuild_daily_metrics(_built(spark, tables_dir, "daily-metrics"))
+    """Rebuilds the daily metrics mart from all landed rows."""
+    return store_metrics(read_landed(spark, tables_dir), Warehouse.fresh(spark, "daily-metrics"))
 
 
 def daily_totals_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuilds the daily totals mart from the backfilled requests."""
-    return rebuild_daily_totals(_built(spark, tables_dir, "daily-totals"))
+    """Rebuilds the daily totals mart from all landed rows."""
+    return store_totals(read_landed(spark, tables_dir), Warehouse.fresh(spark, "daily-totals"))
 
 
 def borough_metrics_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard view with map labels, over a rebuilt daily mart."""
-    wh = _built(spark, tables_dir, "borough-view")
-    rebuild_daily_metrics(wh)
+    wh = Warehouse.fresh(spark, "borough-view")
+    store_metrics(read_landed(spark, tables_dir), wh)
     return publish_borough_view(wh)
 
 

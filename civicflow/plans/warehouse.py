@@ -113,6 +113,13 @@ class Warehouse:
         df = df.withColumn(spec.month_col, F.trunc(spec.date_col, "month"))
         return df.hint("rebalance", spec.month_col).sortWithinPartitions(spec.month_col, spec.date_col)
 
+    def staged(self, df: DataFrame, label: str) -> DataFrame:
+        """The rows written to a new folder of the warehouse and read again:
+        computed once, and of a size that Spark knows when it plans joins."""
+        path = self.path(f"staging/{label}-{uuid.uuid4().hex[:12]}")
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def _exists(self, path: str) -> bool:
         return path_exists(self.spark, path)
 

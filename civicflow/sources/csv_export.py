@@ -25,6 +25,8 @@ from civicflow.schemas import RAW_COLUMNS, RAW_TEXT_COLUMNS
 
 CSV_GLOB = "*.[cC][sS][vV]"
 EXPORT_WIDTH = 53
+# Reading many lines keeps line breaks inside quotes as they are written.
+CSV_OPTIONS = {"escape": '"', "multiLine": "true", "lineSep": "\n"}
 
 # 1-based CSV positions of the fifteen raw columns in the export layout.
 EXPORT_POSITIONS = {
@@ -50,11 +52,15 @@ def _quotes(c: str) -> F.Column:
     return F.length(c) - F.length(F.regexp_replace(c, '"', ""))
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, compressed: bool = False) -> DataFrame:
     """Lines of the ``.csv`` files (any letter case, not sub-folders) of
-    ``folder`` with their file name and order. A missing folder raises; a
-    folder without CSV files gives no rows."""
-    raw = spark.read.option("pathGlobFilter", CSV_GLOB).option("recursiveFileLookup", "false").text(folder)
+    ``folder`` with their file name and order; with ``compressed`` also those
+    of ``.csv.gz`` files, each read by one task. Lines end at a line feed, so
+    carriage returns inside quotes stay. A missing folder raises; a folder
+    without CSV files gives no rows."""
+    names = CSV_GLOB + "{,.gz}" if compressed else CSV_GLOB
+    reader = spark.read.option("pathGlobFilter", names).option("recursiveFileLookup", "false")
+    raw = reader.option("lineSep", "\n").text(folder)
     return raw.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -72,6 +78,12 @@ def _split_offsets(per_split: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+def _without_line_end(text: str | F.Column) -> F.Column:
+    """A record without the carriage return of a Windows line end."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Rebuilds records from lines: (file_name, record_no, record_text,
     nonempty_no). Record 0 is the header; ``nonempty_no`` numbers the
@@ -90,7 +102,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     quote_offsets = _split_offsets(q.groupBy("file_name", "_block").agg(F.sum("_q").alias("_qs")), ["_qs"])
     marked = q.join(quote_offsets, ["file_name", "_block"])
     marked = marked.withColumn("_start", (F.col("_qs_before") + F.col("_qb")) % 2 == 0)
-    marked = marked.withColumn("_empty", F.col("_start") & (F.col("line") == "") & (F.col("_q") == 0))
+    marked = marked.withColumn("_empty", F.col("_start") & F.col("line").isin("", "\r"))
     marked = marked.withColumns(
         {
             "_s": F.sum(F.col("_start").cast("long")).over(upto_here),
@@ -112,11 +124,13 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         (F.col("_es_before") + F.col("_e") - 1).alias("nonempty_no"),
     )
     single = F.col("_start") & (F.col("_q") % 2 == 0)
-    whole = numbered.where(single).select("file_name", "record_no", F.col("line").alias("record_text"), "nonempty_no")
+    whole = numbered.where(single).select("file_name", "record_no", _without_line_end("line").alias("record_text"), "nonempty_no")
     pieces = numbered.where(~single).groupBy("file_name", "record_no").agg(
-        F.concat_ws(
-            "\n",
-            F.transform(F.array_sort(F.collect_list(F.struct("_block", "_id", "line"))), lambda p: p["line"]),
+        _without_line_end(
+            F.concat_ws(
+                "\n",
+                F.transform(F.array_sort(F.collect_list(F.struct("_block", "_id", "line"))), lambda p: p["line"]),
+            )
         ).alias("record_text"),
         F.min("nonempty_no").alias("nonempty_no"),
     )
@@ -129,19 +143,13 @@ def field_count(record_text: str = "record_text") -> F.Column:
     return (F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + 1).cast("int")
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_records(spark: SparkSession, folder: str, compressed: bool = False) -> DataFrame:
     """Data records of a folder of CSV files: (file_name, record_no,
     record_text, field_count), header excluded."""
-    recs = assemble_records(read_lines(spark, folder))
+    recs = assemble_records(read_lines(spark, folder, compressed))
     return recs.where(F.col("record_no") > 0).withColumn("field_count", field_count())
 
 
-def header_names(spark: SparkSession, folder: str) -> DataFrame:
-    """(file_name, names): the header fields of every file."""
-    recs = assemble_records(read_lines(spark, folder)).where(F.col("record_no") == 0)
-    return recs.select("file_name", F.split("record_text", ",").alias("names"))
-
-
 def _fields_schema(width: int) -> str:
     return ", ".join(f"f{i} string" for i in range(1, width + 1))
 
@@ -154,7 +162,7 @@ def positional_fields(
     is a plain decimal number. ``keep`` names record columns carried along."""
     positions = positions or EXPORT_POSITIONS
     good = records.where(F.col("field_count") == width)
-    parsed = good.withColumn("_f", F.from_csv("record_text", _fields_schema(width), {"escape": '"'}))
+    parsed = good.withColumn("_f", F.from_csv("record_text", _fields_schema(width), CSV_OPTIONS))
 
     def text(name: str) -> F.Column:
         return F.nullif(F.col("_f")[f"f{positions[name]}"], F.lit(""))
@@ -179,9 +187,11 @@ def malformed_records(spark: SparkSession, folder: str, width: int = EXPORT_WIDT
 
 
 def directory_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Per CSV file of the folder: its non-empty data records."""
-    recs = read_records(spark, folder)
-    return recs.where(F.col("record_text") != "").groupBy("file_name").agg(F.count(F.lit(1)).alias("records"))
+    """Per CSV file of the folder: its non-empty data records, 0 for a file
+    that holds only a header."""
+    recs = assemble_records(read_lines(spark, folder))
+    data = (F.col("record_no") > 0) & (F.col("record_text") != "")
+    return recs.groupBy("file_name").agg(F.count_if(data).alias("records"))
 
 
 def numbered_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,13 +203,13 @@ def numbered_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def _unquote(field: F.Column) -> F.Column:
     return F.when(
-        field.rlike(r'(?s)^".*"$'), F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+        field.rlike(r'(?s)\A".*"\z'), F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
     ).otherwise(field)
 
 
 def first_field(record_text: str = "record_text") -> F.Column:
     """A record's first field as written (unquoted; '' when empty)."""
-    return _unquote(F.regexp_extract(record_text, r'^("(?:[^"]|"")*"|[^,]*)', 1))
+    return _unquote(F.regexp_extract(record_text, r'^("(?:[^"]++|"")*+"|[^,]*)', 1))
 
 
 def row_numbers(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,29 +218,34 @@ def row_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return recs.select("file_name", "row_number_in_file", first_field().alias("unique_key_str"))
 
 
-# Splits on commas that have an even number of quotes after them, i.e. that
-# lie outside quoted sections.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it: plain and quoted sections. A quote that is
+# never closed runs to the end. Nothing is tried twice, so length is no limit.
+_FIELD = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 
 def split_fields(record_text: str = "record_text") -> F.Column:
     """All fields of a record as text, unquoted (doubled quotes made single);
     empty fields stay ''."""
-    return F.transform(F.split(F.col(record_text), _FIELD_SPLIT, -1), _unquote)
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record_text), F.lit(_FIELD), F.lit(1))
+    return F.transform(fields, _unquote)
 
 
 def payload_documents(spark: SparkSession, folder: str, load_date: dt.date | None = None) -> DataFrame:
     """Each non-empty data record as one JSON document mapping every header
-    name to its field text, with load date, file name and row number. Empty
-    fields stay ''; in a short record the missing names map to null; in a
+    name to its field text, with load date, file name and row number. Of a
+    repeated header name the last field counts. Empty fields stay ''; in a short record the missing names map to null; in a
     long record the extra values form a list under the key 'null'."""
     recs = numbered_records(spark, folder)
     heads = assemble_records(read_lines(spark, folder)).where(F.col("record_no") == 0)
     heads = heads.select("file_name", split_fields().alias("names"))
+    named_later = lambda i: F.array_contains(F.slice("names", i + 1, F.size("names")), F.get("names", i - 1))
+    heads = heads.withColumn("_places", F.filter(F.sequence(F.lit(1), F.size("names")), lambda i: ~named_later(i)))
     j = recs.join(heads, "file_name").withColumn("_vals", split_fields())
     width = F.size("names")
     named = F.to_json(
-        F.map_from_arrays("names", F.transform(F.sequence(F.lit(1), width), lambda i: F.get(F.col("_vals"), i - 1)))
+        F.map_from_arrays(
+            F.transform("_places", lambda i: F.get("names", i - 1)), F.transform("_places", lambda i: F.get("_vals", i - 1))
+        )
     )
     extra = F.slice("_vals", width + 1, F.greatest(F.size("_vals") - width, F.lit(1)))
     with_extra = F.concat(F.expr("substring(" + "_named" + ", 1, length(_named) - 1)"), F.lit(',"null":'), F.to_json(extra), F.lit("}"))

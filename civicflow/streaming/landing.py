@@ -52,6 +52,8 @@ def read_update_log(spark: SparkSession, path: str, keys: list[str], schema, bef
     """The current table of an update log: per key, the row of the latest
     batch. Reads the newest snapshot (of a batch earlier than ``before``, if
     given) plus only the log batches after it."""
+    if not path_exists(spark, f"{path}/log"):
+        return spark.createDataFrame([], schema)  # nothing has landed yet
     with_id = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
     log = spark.read.schema(with_id).parquet(f"{path}/log")
     upto = _latest_snapshot(spark, path, before)
@@ -173,6 +175,7 @@ def stream_etl(spark: SparkSession, landing: str, wh: Warehouse, files_per_batch
     A replayed batch finds its keys already stored and appends nothing."""
     writer = _landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(_etl_batch(wh))
     _run(writer, wh.path("_checkpoints/stream_etl"))
+    wh.create("daily_metrics")
     return wh.read("daily_metrics").select(*DAILY_METRICS_COLUMNS)
 
 
@@ -193,6 +196,8 @@ def stream_api_landing(spark: SparkSession, landing: str, wh: Warehouse, files_p
         _write_batch(api_feed.flatten(api_feed.page_records(good)), rows_out, batch_id)
 
     _run(pages.writeStream.foreachBatch(handle), wh.path("_checkpoints/stream_api_landing"))
+    if not path_exists(spark, rows_out):
+        return api_feed.flatten(api_feed.page_records(spark.createDataFrame([], API_PAGES_SCHEMA)))
     return spark.read.parquet(rows_out).drop("batch_id")
 
 

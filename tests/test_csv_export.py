@@ -2,6 +2,7 @@
 module as a brute-force reader."""
 
 import csv
+import gzip
 import io
 import json
 import os
@@ -121,10 +122,44 @@ def test_reshard(spark, records, chunks):
         assert max(r["count"] for r in got) == size
         first = out.where("chunk = 1").orderBy("ordinal_in_chunk").first()
         assert first.record_text == record("0", p7="a\nb") and first.chunk_file == "part_01.csv"
-        lines = spark.read.text(f"{dst}/chunk=1").collect()
-        assert lines[0].value == head
+        assert csv_export.directory_scan(spark, dst).count() == chunks
+        again = csv_export.read_records(spark, dst).orderBy("file_name", "record_no").collect()
+        before = csv_export.read_records(spark, src).orderBy("record_no").collect()
+        assert [r.record_text for r in again] == [r.record_text for r in before]
+        landed = exports.chunked_export_landing(spark, src + "/export.csv", dst + "-landed", 40)
+        assert landed.count() == records
     else:
-        assert not os.path.exists(dst) or not any(n.startswith("chunk=") for n in os.listdir(dst))
+        assert not os.path.exists(dst)
+
+
+def test_awkward_files_keep_their_text(spark):
+    # made-up files: Windows line ends, a line break of each kind inside quotes,
+    # a repeated header name, a header alone, and a quote that is never closed
+    folder = tempfile.mkdtemp(prefix="csv-odd-")
+    texts = {
+        "windows.csv": 'k,v,v\r\n1,"a\r\nb",x\r\n\r\n2,"c\rd\ne",y\r\n',
+        "header.csv": "k,v\n",
+        "stray.csv": 'k,v\n1,"' + "some words, more\n" * 5000,
+    }
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    with gzip.open(os.path.join(folder, "packed.csv.gz"), "wt", encoding="utf-8", newline="") as f:
+        f.write("k,v\n7,z\n")
+    assert {r.file_name: r.records for r in csv_export.directory_scan(spark, folder).collect()} == {
+        "windows.csv": 2, "header.csv": 0, "stray.csv": 1,
+    }
+    recs = csv_export.read_records(spark, folder).where("file_name = 'windows.csv' AND record_text != ''")
+    assert [r.record_text for r in recs.orderBy("record_no").collect()] == ['1,"a\r\nb",x', '2,"c\rd\ne",y']
+    places = {c: 2 for c in csv_export.EXPORT_POSITIONS}
+    fields = csv_export.positional_fields(recs, places, width=3, keep=["record_no"]).orderBy("record_no")
+    assert [r.agency for r in fields.collect()] == ["a\r\nb", "c\rd\ne"]
+    docs = csv_export.payload_documents(spark, folder).select("file_name", F.to_json("raw_payload").alias("j")).collect()
+    by = {r.file_name: json.loads(r.j) for r in docs if r.file_name != "windows.csv"}
+    assert by["stray.csv"]["k"] == "1" and len(by["stray.csv"]["v"]) > 80_000
+    assert {json.loads(r.j)["v"] for r in docs if r.file_name == "windows.csv"} == {"x", "y"}
+    packed = csv_export.read_records(spark, folder, compressed=True).where("file_name = 'packed.csv.gz'")
+    assert [r.record_text for r in packed.collect()] == ["7,z"]
 
 
 def test_chunk_assignment(spark):

@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicflow.operators import marts
-from civicflow.operators.requests import typed_requests
+from civicflow.operators.requests import new_keys, typed_requests
 from civicflow.plans import daily, history, state
 from civicflow.plans.warehouse import Warehouse
 from civicflow.sources.tables import read_landed
@@ -89,6 +90,21 @@ def test_state_upsert_is_order_free(spark, odd):
     assert rows(state.current_requests(one)) == rows(state.current_requests(two))
 
 
+def test_state_refuses_another_bucket_count(spark, odd):
+    wh = Warehouse.fresh(spark, "state-buckets")
+    state.upsert_state(wh, read_landed(spark, odd), buckets=4)
+    with pytest.raises(ValueError):
+        state.upsert_state(wh, read_landed(spark, odd), buckets=8)
+
+
+def test_small_batch_does_not_shuffle_the_history(spark, sf001):
+    wh, landed = built(spark, sf001, DAY)
+    batch = wh.staged(daily.day_batch(landed, DAY), "batch")
+    plan = new_keys(batch, wh.read("requests"))._jdf.queryExecution().executedPlan().toString()
+    scan = plan.index("BroadcastHashJoin [unique_key", plan.index("LeftAnti") + 1)
+    assert "LeftSemi" in plan[scan : scan + 200]
+
+
 def test_marts_reconcile(spark, sf001):
     wh = Warehouse.fresh(spark, "test-reconcile")
     summary = history.rebuild_all(read_landed(spark, sf001), wh).first()
