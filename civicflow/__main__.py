@@ -6,10 +6,13 @@ the executors) or, locally, ``python -m civicflow``:
     ... ingest-daily --landing L --warehouse W --day 2024-10-15
     ... forecast --warehouse W
     ... load-csv --folder F --warehouse W
+    ... history --folder F --warehouse W
+    ... catch-up --landing L --warehouse W
 
 ``--landing`` is the folder of landing tables (landed_requests.parquet,
 api_pages.parquet); ``--warehouse`` is the folder the tables live in across
-runs. Each command prints a one-line JSON summary."""
+runs. ``history`` loads a folder of CSV exports (also .csv.gz) and builds every
+table from it; ``catch-up`` then adds all days of the feed. Each command prints a one-line JSON summary."""
 
 from __future__ import annotations
 
@@ -19,7 +22,7 @@ import json
 
 from pyspark.sql import SparkSession
 
-from civicflow.plans import daily, exports, forecasting, history
+from civicflow.plans import daily, exports, forecasting, full_runs, history
 from civicflow.plans.warehouse import Warehouse
 from civicflow.sources.tables import read_api_pages, read_landed
 
@@ -30,7 +33,7 @@ def _row(df) -> dict:
 
 def main(argv: list[str] | None = None) -> dict:
     parser = argparse.ArgumentParser(prog="civicflow")
-    parser.add_argument("command", choices=["backfill", "daily", "ingest-daily", "forecast", "load-csv"])
+    parser.add_argument("command", choices=["backfill", "daily", "ingest-daily", "forecast", "load-csv", "history", "catch-up"])
     parser.add_argument("--landing")
     parser.add_argument("--warehouse", required=True)
     parser.add_argument("--folder")
@@ -50,6 +53,10 @@ def main(argv: list[str] | None = None) -> dict:
         forecast = forecasting.store_forecast(wh)
         scores = forecasting.run_backtest(wh)["eval_metrics"]
         out = {"forecast_rows": forecast.count(), **_row(scores)}
+    elif args.command == "history":
+        out = {"metrics_rows": full_runs.export_history_run(spark, args.folder, wh).count()}
+    elif args.command == "catch-up":
+        out = {"metrics_rows": full_runs.warehouse_catch_up(read_api_pages(spark, args.landing), wh).count()}
     else:
         out = {"rows_loaded": exports.historical_csv_load(spark, args.folder, wh).count()}
     out = {k: (v.isoformat() if hasattr(v, "isoformat") else v) for k, v in out.items()}

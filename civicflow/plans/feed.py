@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.plans.warehouse import Warehouse
+from civicflow.operators import service
 from civicflow.sources import api_feed
-from civicflow.sources.tables import read_api_pages
+from civicflow.sources.tables import read_api_pages, read_landed
 
 DEFAULT_DAY = dt.date(2024, 10, 15)
 
@@ -173,3 +174,21 @@ STATUS_CHANGE_LOG_SQL = f"""
             WINDOW w AS (PARTITION BY unique_key ORDER BY fetched_at, status NULLS FIRST))
     SELECT unique_key, fetched_at AS changed_at, old_status, status AS new_status
     FROM seq WHERE rn > 1 AND old_status IS DISTINCT FROM status"""
+
+
+def landing_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests the feed returned that never landed or landed only as open."""
+    records = api_feed.page_records(api_feed.counted_pages(read_api_pages(spark, tables_dir)))
+    fetched = records.select("fetch_day", F.col("rec")["unique_key"].alias("unique_key"), F.col("rec")["status"].alias("status"))
+    return service.landing_gaps(fetched, read_landed(spark, tables_dir))
+
+
+LANDING_GAPS_SQL = f"""
+    WITH f AS (SELECT fetch_day, TRY_CAST(TRY_CAST({_text('unique_key')} AS DECIMAL(38,0)) AS BIGINT) AS k,
+                      coalesce({_text('status')} = 'Closed', FALSE) AS c
+               FROM ({_objects(_COUNTED)}) AS o JOIN (SELECT DISTINCT page_id, fetch_day FROM api_pages) AS p USING (page_id)),
+    g AS (SELECT fetch_day, k, bool_or(c) AS c FROM f WHERE k IS NOT NULL GROUP BY 1, 2),
+    l AS (SELECT TRY_CAST(TRY_CAST(unique_key_str AS DECIMAL(38,0)) AS BIGINT) AS k,
+                 bool_or(coalesce(status = 'Closed', FALSE)) AS c FROM landed_requests GROUP BY 1)
+    SELECT g.fetch_day, g.k AS unique_key, CASE WHEN l.k IS NULL THEN 'missing' ELSE 'stale' END AS gap
+    FROM g LEFT JOIN l ON l.k = g.k WHERE l.k IS NULL OR (g.c AND NOT l.c)"""

@@ -6,10 +6,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.operators import analytics, marts
+from civicflow.operators import analytics, marts, service
 from civicflow.plans import history as history_sql
 from civicflow.operators.requests import typed_requests
-from civicflow.sources.tables import read_landed
+from civicflow.plans import state
+from civicflow.sources.tables import read_landed, read_response_targets
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,6 +241,67 @@ def open_request_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.open_request_aging(_requests(spark, tables_dir))
 
 
+def weekly_volume_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests and closure shares per agency and week."""
+    return service.weekly_volume_by_agency(_requests(spark, tables_dir))
+
+
+def response_time_sla(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of requests closed within their type's target hours, per month."""
+    return service.response_time_sla(_requests(spark, tables_dir), read_response_targets(spark, tables_dir))
+
+
+def borough_complaint_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each borough's share of every complaint type, per month."""
+    return service.borough_complaint_mix(_requests(spark, tables_dir))
+
+
+def closure_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of requests still open after 1 to 90 days, per complaint type."""
+    latest = state.latest_versions(read_landed(spark, tables_dir))
+    return service.closure_curves(latest.where("created_at IS NOT NULL"))
+
+
+WEEKLY_VOLUME_BY_AGENCY_SQL = f"""
+    SELECT agency, CAST(date_trunc('week', created_date) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS requests,
+           CAST(count_if(is_closed) AS BIGINT) AS closed, count_if(is_closed) / count(*) AS closed_share
+    FROM ({_REQ}) AS r WHERE created_date IS NOT NULL GROUP BY 1, 2"""
+
+RESPONSE_TIME_SLA_SQL = f"""
+    WITH t AS (SELECT complaint_type, min(target_hours) AS hours FROM response_targets GROUP BY 1),
+    r AS (SELECT CAST(date_trunc('month', created_date) AS DATE) AS month_start, q.complaint_type,
+                 coalesce(response_time_hours <= t.hours, FALSE) AS good
+          FROM ({_REQ}) AS q JOIN t ON t.complaint_type = q.complaint_type WHERE created_date IS NOT NULL)
+    SELECT month_start, 'complaint_type' AS level, complaint_type, CAST(count(*) AS BIGINT) AS requests,
+           CAST(count_if(good) AS BIGINT) AS within_target, count_if(good) / count(*) AS within_share
+    FROM r GROUP BY 1, 3
+    UNION ALL
+    SELECT month_start, 'all', NULL, CAST(count(*) AS BIGINT), CAST(count_if(good) AS BIGINT), count_if(good) / count(*)
+    FROM r GROUP BY 1"""
+
+BOROUGH_COMPLAINT_MIX_SQL = f"""
+    WITH r AS (SELECT CAST(date_trunc('month', created_date) AS DATE) AS month_start, complaint_type,
+                      NULLIF(regexp_extract(borough, '[^ ]+$'), '') AS borough
+               FROM ({_REQ}) AS q WHERE created_date IS NOT NULL)
+    SELECT month_start, complaint_type, borough, CAST(count(*) AS BIGINT) AS requests,
+           count(*) / sum(count(*)) OVER (PARTITION BY month_start, complaint_type) AS share
+    FROM r GROUP BY 1, 2, 3"""
+
+CLOSURE_CURVES_SQL = f"""
+    WITH r AS (SELECT complaint_type, closed_at IS NOT NULL AS closed,
+                      epoch_us(coalesce(closed_at, CAST(loaded_at AS TIMESTAMP))) - epoch_us(created_at) AS t
+               FROM ({state.LATEST_REQUEST_STATE_SQL}) AS q WHERE created_at IS NOT NULL),
+    k AS (SELECT * FROM r WHERE t >= 0),
+    s AS (SELECT DISTINCT complaint_type, t, count_if(closed) OVER (PARTITION BY complaint_type, t) AS c,
+                 count(*) OVER (PARTITION BY complaint_type ORDER BY t DESC RANGE UNBOUNDED PRECEDING) AS n
+          FROM k),
+    g AS (SELECT complaint_type, count(*) AS requests FROM k GROUP BY 1)
+    SELECT g.complaint_type, CAST(d.days AS INTEGER) AS days, CAST(g.requests AS BIGINT) AS requests,
+           coalesce(product(1 - s.c / s.n), 1.0) AS open_share
+    FROM g CROSS JOIN (SELECT unnest([1, 3, 7, 14, 30, 90]) AS days) AS d
+    LEFT JOIN s ON s.complaint_type IS NOT DISTINCT FROM g.complaint_type AND s.t <= d.days * 86400000000
+    GROUP BY g.complaint_type, d.days, g.requests"""
+
 HOURLY_VOLUME_PROFILE_SQL = f"""
     WITH r AS (SELECT CAST(isodow(created_date) AS INTEGER) AS dow_iso, CAST(hour(created_at) AS INTEGER) AS hour,
                       created_date FROM ({_REQ}) AS q WHERE created_at IS NOT NULL),

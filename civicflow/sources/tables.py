@@ -17,6 +17,11 @@ def read_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(API_PAGES_SCHEMA).parquet(f"{tables_dir.rstrip('/')}/api_pages.parquet")
 
 
+def read_response_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours within which a complaint type's requests should be closed."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/response_targets.parquet")
+
+
 def read_export_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the wide CSV export as (file_name, record_no, record_text)."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/export_lines.parquet")

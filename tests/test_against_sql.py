@@ -31,6 +31,11 @@ CASES = [
     (insights.borough_cleaning, insights.BOROUGH_CLEANING_SQL),
     (insights.hourly_volume_profile, insights.HOURLY_VOLUME_PROFILE_SQL),
     (insights.open_request_aging, insights.OPEN_REQUEST_AGING_SQL),
+    (insights.weekly_volume_by_agency, insights.WEEKLY_VOLUME_BY_AGENCY_SQL),
+    (insights.response_time_sla, insights.RESPONSE_TIME_SLA_SQL),
+    (insights.borough_complaint_mix, insights.BOROUGH_COMPLAINT_MIX_SQL),
+    (insights.closure_curves, insights.CLOSURE_CURVES_SQL),
+    (feed.landing_gaps, feed.LANDING_GAPS_SQL),
     (quality.raw_quality_profile, quality.RAW_QUALITY_PROFILE_SQL),
     (quality.invalid_row_quarantine, quality.INVALID_ROW_QUARANTINE_SQL),
     (quality.duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
