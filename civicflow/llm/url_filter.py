@@ -81,17 +81,13 @@ def spelling_codes() -> Column:
     before it as one number."""
     text = F.translate(lower_ascii(F.concat("host", "path")), "123456789", "0" * 9)
     known = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(KNOWN), c))
-    classes = F.transform(known, lambda k: F.when(k == 0, CLASSES - 1).otherwise(k))
-    padded = F.concat(F.array(*[F.lit(0)] * ORDER), F.when(text == "", F.array().cast("array<int>")).otherwise(classes))
-
-    def code(at: Column) -> Column:
-        value = F.get(padded, at)
-        for k in range(1, ORDER + 1):
-            value = value * CLASSES + F.get(padded, at + k)
-        return value
-
-    places = F.when(F.size(padded) > ORDER, F.sequence(F.lit(0), F.size(padded) - ORDER - 1))
-    return F.transform(F.coalesce(places, F.array().cast("array<int>")), code)
+    codes = F.transform(known, lambda k: F.when(k == 0, CLASSES - 1).otherwise(k))
+    # each step puts as many classes more in front as every number already holds
+    for held in (1, 2):
+        before = F.concat(F.array(*[F.lit(0)] * held), codes)
+        joined = F.zip_with(before, codes, lambda b, c: b * CLASSES**held + c)
+        codes = F.slice(joined, F.lit(1), F.length(text))
+    return F.when(text == "", F.array().cast("array<int>")).otherwise(codes)
 
 
 def spelling_model(codes: DataFrame, judged: DataFrame) -> DataFrame:
