@@ -22,6 +22,13 @@ SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 SPACED_WORDS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]")
 BARE_WORDS = re.compile(f"[^{SPACES}]+")
 STOPS = ".,;:!?"
+# Letters that every tokenizer takes for letters and no normal form changes.
+LATIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# Byte-level vocabularies write a byte as the character of that code if it is
+# visible, and the others as the characters from code 256 on.
+VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
 
 _loaded: dict[tuple[str, bool], WordEncoder] = {}
 
@@ -45,6 +52,19 @@ class WordEncoder:
         self.words = SPACED_WORDS if keeps_spaces else BARE_WORDS
         self.cache_words = cache_words
         self.known: dict[str, bytes] = {}
+        self.merge = self.tokenizer.model.tokenize
+        samples = ["word", "größer", "ŧœþ"] + [" word", " été"] * keeps_spaces
+        self.whole_words = [self._merged(word) for word in samples] == self._encoded(samples)
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        encodings = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array(self.dtype.char, encoding.ids).tobytes() for encoding in encodings]
+
+    def _merged(self, word: str) -> bytes:
+        """Ids of a word of letters, which byte-level tokenizers never split
+        before merging: their merges alone take half the time of encoding."""
+        letters = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array(self.dtype.char, [token.id for token in self.merge(letters)]).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, packed; none for a null or empty text."""
@@ -62,9 +82,13 @@ class WordEncoder:
                 core = word.rstrip(STOPS)
                 ends_word = core != word and core[-1:].isalnum()
                 cut[word] = (core, word[len(core) :]) if ends_word else (word,)
-        new = list({part for parts in cut.values() for part in parts if part not in known})
-        for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = array(self.dtype.char, encoding.ids).tobytes()
+        others = []
+        for part in {part for parts in cut.values() for part in parts if part not in known}:
+            if self.whole_words and LATIN.fullmatch(part) and (part.islower() or not self.lowers):
+                known[part] = self._merged(part)
+            else:
+                others.append(part)
+        known.update(zip(others, self._encoded(others)))
         known.update((word, known[parts[0]] + known[parts[1]]) for word, parts in cut.items() if len(parts) == 2)
         ids = known.__getitem__
         return [b"".join(map(ids, words)) for words in split]
