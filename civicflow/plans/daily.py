@@ -18,7 +18,7 @@ from civicflow.operators.requests import created_on, first_landed_per_key, new_k
 from civicflow.plans import feed as feed_jobs
 from civicflow.plans import history
 from civicflow.plans import quality as quality_checks
-from civicflow.plans.history import rebuild_daily_metrics, rebuild_daily_totals
+from civicflow.plans.history import rebuild_daily_metrics, rebuild_daily_totals, reconciled
 from civicflow.plans.warehouse import Warehouse
 from civicflow.schemas import REQUESTS_COLUMNS
 from civicflow.sources import api_feed
@@ -75,6 +75,7 @@ def refresh_day(wh: Warehouse, day: dt.date | str) -> DataFrame:
     rows = wh.read_day("requests", day)
     wh.replace_day(marts.daily_metrics(rows), "daily_metrics", day)
     wh.replace_day(marts.daily_totals_from_metrics(wh.read_day("daily_metrics", day)), "daily_totals", day)
+    reconciled(wh.read_day("daily_metrics", day), wh.read_day("daily_totals", day))
     return wh.read_day("daily_metrics", day)
 
 
@@ -96,6 +97,8 @@ def refresh_days(wh: Warehouse, days: DataFrame) -> DataFrame:
     metric_days = days.withColumnRenamed("created_date", "metric_date")
     refreshed = wh.read("daily_metrics").join(metric_days, "metric_date", "left_semi")
     wh.replace_days(marts.daily_totals_from_metrics(refreshed), "daily_totals")
+    target_days = days.withColumnRenamed("created_date", "target_date")
+    reconciled(refreshed, wh.read("daily_totals").join(target_days, "target_date", "left_semi"))
     return refreshed
 
 

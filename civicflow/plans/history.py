@@ -50,6 +50,17 @@ def rebuild_daily_totals(wh: Warehouse, from_metrics: bool = False) -> DataFrame
     return wh.read("daily_totals")
 
 
+def reconciled(metrics: DataFrame, totals: DataFrame) -> DataFrame:
+    """Requests per date in both stored marts; raises if any date differs."""
+    result = marts.mart_reconciliation(metrics, totals)
+    wrong = result.where("NOT matches").first()
+    if wrong:
+        raise ValueError(
+            f"daily marts disagree, e.g. on {wrong.date}: {wrong.metrics_requests} and {wrong.totals_requests} requests"
+        )
+    return result
+
+
 def publish_borough_view(wh: Warehouse, view_name: str = DASHBOARD_VIEW) -> DataFrame:
     """Publishes the dashboard view over the stored daily mart."""
     view = marts.borough_metrics(wh.read("daily_metrics"))

@@ -10,6 +10,7 @@ from civicflow.operators import analytics, marts, service
 from civicflow.plans import history as history_sql
 from civicflow.operators.requests import typed_requests
 from civicflow.plans import state
+from civicflow.plans.warehouse import Warehouse
 from civicflow.sources.tables import read_landed, read_response_targets
 
 
@@ -98,13 +99,10 @@ def distinct_borough_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Day-by-day check that the two marts agree; raises on a mismatch."""
-    requests = _requests(spark, tables_dir)
-    result = marts.mart_reconciliation(marts.daily_metrics(requests), marts.daily_totals(requests))
-    bad = result.where("NOT matches").limit(5).collect()
-    if bad:
-        raise ValueError(f"daily marts disagree on {len(bad)}+ dates, e.g. {bad[0]['date']}")
-    return result
+    """Stores both marts, each from the landed rows, and checks day by day that
+    the stored tables agree; raises on a mismatch."""
+    wh, landed = Warehouse.fresh(spark, "reconciliation"), read_landed(spark, tables_dir)
+    return history_sql.reconciled(history_sql.store_metrics(landed, wh), history_sql.store_totals(landed, wh))
 
 
 def borough_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,6 +80,23 @@ def counted_pages(pages: DataFrame, day: dt.date | str | None = None) -> DataFra
     return valid.join(latest.select("page_id"), "page_id", "left_semi")
 
 
+# A location written as text that begins with a brace or an escaped character.
+_LOCATION_TEXT = r'"location"\s*:\s*"\s*[{\\]'
+
+
+def _without_location_text(records: Column) -> Column:
+    """The page's records, ``location`` kept only where it is a JSON object."""
+    elements = F.from_json("body", "array<string>")
+    typed = F.transform(elements, lambda e: F.from_json(e, "location map<string,string>")["location"])
+    return F.zip_with(
+        records,
+        typed,
+        lambda record, location: F.when(location.isNotNull(), record).otherwise(
+            F.map_filter(record, lambda name, _: name != "location")
+        ),
+    )
+
+
 def page_records(pages: DataFrame, keep_text: bool = False) -> DataFrame:
     """One row per object element of each page: the page columns, ``position``
     (1-based in its array) and ``rec`` (its fields as a text map; a nested
@@ -88,7 +105,9 @@ def page_records(pages: DataFrame, keep_text: bool = False) -> DataFrame:
     object's JSON text.
 
     A page whose elements are all objects is parsed once, straight to maps;
-    only pages mixing in other values are parsed element by element."""
+    only pages mixing in other values are parsed element by element. A
+    ``location`` that is text holding JSON, and so would look like an object in
+    ``rec``, is left out of it."""
     cols = [c for c in pages.columns if c != "body"]
     if keep_text:
         exploded = pages.select(*cols, F.posexplode(F.from_json("body", "array<string>")).alias("_pos", "element"))
@@ -98,6 +117,7 @@ def page_records(pages: DataFrame, keep_text: bool = False) -> DataFrame:
             F.from_json("body", "array<map<string,string>>"),
             F.transform(F.from_json("body", "array<string>"), lambda e: F.from_json(e, "map<string,string>")),
         )
+        maps = F.when(F.col("body").rlike(_LOCATION_TEXT), _without_location_text(maps)).otherwise(maps)
         exploded = pages.select(*cols, F.posexplode(maps).alias("_pos", "rec"))
     return (
         exploded.where(F.col("rec").isNotNull())

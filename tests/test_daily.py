@@ -108,7 +108,9 @@ def test_small_batch_does_not_shuffle_the_history(spark, sf001):
 def test_marts_reconcile(spark, sf001):
     wh = Warehouse.fresh(spark, "test-reconcile")
     summary = history.rebuild_all(read_landed(spark, sf001), wh).first()
-    check = marts.mart_reconciliation(wh.read("daily_metrics"), wh.read("daily_totals"))
+    check = history.reconciled(wh.read("daily_metrics"), wh.read("daily_totals"))
     assert check.where("NOT matches").count() == 0
+    with pytest.raises(ValueError):  # one day lost from a stored mart
+        history.reconciled(wh.read("daily_metrics").where(F.col("metric_date") != check.first().date), wh.read("daily_totals"))
     assert summary.totals_rows == wh.read("daily_totals").count()
     assert wh.read("daily_totals").agg(F.sum("total_requests")).first()[0] == summary.requests_rows - summary.undated_rows

@@ -122,3 +122,15 @@ def test_body_followed_by_other_text_is_not_json(spark):
     bodies = ["[1] trailing", "[1,2]]", '[{"a": 1}]', '{"a": 1}', "[1"]
     pages = spark.createDataFrame([(200, b) for b in bodies], "http_status int, body string")
     assert [r.verdict for r in page_verdicts(pages).collect()] == ["not_json", "not_json", "ok", "not_array", "not_json"]
+
+
+def test_location_text_holding_json_is_no_object(spark):
+    # records made up for this test
+    from civicflow.sources.api_feed import coordinate_sources, page_records
+
+    body = r'''[{"location": "{\"latitude\": \"40.7\", \"longitude\": \"-73.9\"}"}, 7,
+        {"location": {"latitude": "40.7", "longitude": "-73.9"}, "agency": "A"}, {"location": "corner"}]'''
+    pages = spark.createDataFrame([(1, body)], "page_id long, body string")
+    rows = coordinate_sources(page_records(pages)).orderBy("position").collect()
+    assert [(r.position, r.source, r.latitude) for r in rows] == [(1, "none", None), (3, "location", 40.7), (4, "none", None)]
+    assert [r.rec["agency"] for r in page_records(pages).where("position = 3").collect()] == ["A"]
