@@ -223,16 +223,21 @@ def paging_completeness(pages: DataFrame) -> DataFrame:
     """Per (feed, fetch_day): counted pages and their records, whether paging
     reached the end of the day (offsets 0, L, 2L, ... all present up to the
     last, and the last page short), and the failed requests."""
-    v = page_verdicts(pages)
-    groups = v.groupBy("feed", "fetch_day").agg(F.count_if(F.col("verdict") != "ok").alias("failed_requests"))
-    counted = counted_pages(pages)
-    stats = counted.groupBy("feed", "fetch_day").agg(
-        F.count(F.lit(1)).alias("pages"),
-        F.sum("records").alias("records"),
-        F.max("page_offset").alias("_last"),
-        F.max_by("page_limit", "page_offset").alias("_limit"),
-        F.max_by("records", "page_offset").alias("_last_records"),
-        F.count_if(F.col("page_offset") % F.col("page_limit") != 0).alias("_misaligned"),
+    ok = F.col("verdict") == "ok"
+    # pages shrink to these few columns before the shuffle; bodies are parsed once
+    offsets = page_verdicts(pages).groupBy("feed", "fetch_day", "page_offset").agg(
+        F.count_if(~ok).alias("_failed"),
+        F.max(F.when(ok, F.struct("fetched_at", "page_id", "page_limit", "records"))).alias("_page"),
+    )
+    offsets = offsets.select("*", F.when(F.col("_page").isNotNull(), F.col("page_offset")).alias("_offset"))
+    j = offsets.groupBy("feed", "fetch_day").agg(
+        F.sum("_failed").alias("failed_requests"),
+        F.count("_page").alias("pages"),
+        F.sum("_page.records").alias("records"),
+        F.max("_offset").alias("_last"),
+        F.max_by("_page.page_limit", "_offset").alias("_limit"),
+        F.max_by("_page.records", "_offset").alias("_last_records"),
+        F.count_if(F.col("_offset") % F.col("_page.page_limit") != 0).alias("_misaligned"),
     )
     complete = (
         (F.col("_limit") > 0)
@@ -240,7 +245,6 @@ def paging_completeness(pages: DataFrame) -> DataFrame:
         & (F.col("pages") == F.col("_last") / F.col("_limit") + 1)
         & (F.col("_last_records") < F.col("_limit"))
     )
-    j = groups.join(stats, ["feed", "fetch_day"], "left")
     return j.select(
         "feed",
         "fetch_day",
