@@ -30,7 +30,8 @@ from civicflow.llm.storage import read_documents, shuffle_partitions, stored
 from civicflow.llm.words import shingle_sets, small_batches
 
 REGISTERS = 256
-BANDS, BAND_SIZE = 25, 5  # a pair at 0.85 shares no band once in two million times
+BAND_SIZE = 5  # registers in a band, or fewer where too many bands would be needed
+MISSED = 1 / 2_000_000  # chance that a pair just similar enough shares no band
 LOG_BASE = math.log(1.1)
 BLOCK = 1024  # members of one band compared with each other in one group
 
@@ -53,6 +54,16 @@ def registers(hashes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return values
 
 
+def band_plan(percent: int) -> tuple[int, int]:
+    """Number of bands and registers in each, so that pairs with a similarity
+    of `percent` / 100 are missed no more often than MISSED."""
+    for size in range(BAND_SIZE, 0, -1):
+        bands = math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** size)))
+        if bands * size <= REGISTERS:
+            return bands, size
+    raise ValueError(f"{REGISTERS} registers can't find pairs that are {percent} % alike")
+
+
 def likely_similar(a: np.ndarray, b: np.ndarray, size_a, size_b, cut: float) -> np.ndarray:
     """Whether the maximum-likelihood Jaccard similarity of each pair of
     register rows is at least `cut`, which is when the likelihood still rises
@@ -135,7 +146,7 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def open_pairs(members: DataFrame, percent: int, cut: float) -> DataFrame:
+def open_pairs(members: DataFrame, percent: int, cut: float, band_size: int) -> DataFrame:
     """Pairs of members of a band that lie in different components and whose
     registers look similar enough. members: (band, node, component,
     n_shingles, registers, in_band), the last how many members the band has.
@@ -150,7 +161,7 @@ def open_pairs(members: DataFrame, percent: int, cut: float) -> DataFrame:
         for table in groups(batches, "group"):
             node, part, own, size = (table[c].to_numpy() for c in ("node", "component", "own", "n_shingles"))
             rows = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
-            earlier = int(table["number"][0].as_py()) * BAND_SIZE
+            earlier = int(table["number"][0].as_py()) * band_size
             within = (own == own[0]).all()
             found = []
             for i in range(len(node) - 1):
@@ -162,7 +173,7 @@ def open_pairs(members: DataFrame, percent: int, cut: float) -> DataFrame:
                 if len(j):
                     j = j[likely_similar(rows[i], rows[j], size[i], size[j], cut)]
                 if len(j) and earlier:
-                    shared = (rows[j, :earlier] == rows[i, :earlier]).reshape(len(j), -1, BAND_SIZE).all(-1).any(-1)
+                    shared = (rows[j, :earlier] == rows[i, :earlier]).reshape(len(j), -1, band_size).all(-1).any(-1)
                     j = j[~shared]
                 found += [(min(node[i], x), max(node[i], x)) for x in node[j]]
             a, b = zip(*found) if found else ([], [])
@@ -192,8 +203,9 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, words: int = 5) -> Data
         "set-classes",
     )
 
-    number = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1)))
-    band = F.xxhash64("number", F.expr(f"substring(registers, number * {BAND_SIZE} + 1, {BAND_SIZE})"))
+    bands, band_size = band_plan(percent)
+    number = F.explode(F.sequence(F.lit(0), F.lit(bands - 1)))
+    band = F.xxhash64("number", F.expr(f"substring(registers, number * {band_size} + 1, {band_size})"))
     banded = classes.select("node", "n_shingles", "registers", number.alias("number")).withColumn("band", band)
     ends = banded.groupBy("band").agg(
         F.min(F.struct("node", "n_shingles")).alias("lead"), F.max("node").alias("last"), F.count("*").alias("in_band")
@@ -217,7 +229,7 @@ def near_copy_groups(docs: DataFrame, percent: int = 85, words: int = 5) -> Data
     mixed = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     unsettled = labelled.join(mixed.where("low < high").select("band"), "band")
     unsettled = unsettled.join(classes.select("node", "registers"), "node")
-    more = stored(confirmed(open_pairs(unsettled, percent, cut).distinct(), sets, percent, cut), "links")
+    more = stored(confirmed(open_pairs(unsettled, percent, cut, band_size).distinct(), sets, percent, cut), "links")
     if more.limit(1).count():
         found = components(links.union(more))
 

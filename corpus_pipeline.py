@@ -25,8 +25,9 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return without_near_copies(docs)
+    """Keeps one document of each group of near copies, which share four
+    fifths of their word runs or more."""
+    return without_near_copies(docs, percent=80)
 
 
 def anonymous(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from civicflow.llm import (
     fingerprints,
     languages,
@@ -132,6 +133,20 @@ def test_near_copies_match_all_pairs(docs, none):
     assert near_copies.near_copy_groups(none).count() == 0
 
 
+def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(304)]
+    # 300 shingles each; 270 and 265 are shared with the first: 0.818 and 0.791
+    texts = [" ".join(words[:304]), " ".join(words[:274] + [f"x{i}" for i in range(30)])]
+    texts.append(" ".join([f"y{i}" for i in range(35)] + words[35:]))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert near_copies.without_near_copies(table).count() == 3
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, table, "").collect()} == {0, 2}
+    assert near_copies.band_plan(85) == (25, 5)
+    for percent in (60, 80, 85, 95):
+        bands, size = near_copies.band_plan(percent)
+        assert (1 - (percent / 100) ** size) ** bands <= near_copies.MISSED
+
+
 def test_chain_is_one_component(spark):
     order = RNG.permutation(60).tolist()
     links = spark.createDataFrame(list(zip(order, order[1:])), "a bigint, b bigint")
