@@ -1,9 +1,12 @@
 """Document quality from rules that vote, without labelled documents.
 
 Each rule looks at one measure of a text and votes good, bad or not at all.
-How often a rule is right is not set by hand: expectation-maximisation finds
-the accuracies that best explain which votes occur together, and gives each
-pattern of votes the probability that a document with it is good.
+Expectation-maximisation finds the accuracies that best explain which votes
+occur together, and gives each pattern of votes the probability that a document
+with it is good. The accuracies have narrow bounds: a vote for bad is taken as
+nearly always right, so one is mostly enough to reject a text, and votes for
+good hardly count against it. Votes alone can't tell a defect that comes
+without others from a harmless trait such as the symbols in program code.
 """
 
 from __future__ import annotations
