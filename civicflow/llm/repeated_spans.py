@@ -2,7 +2,9 @@
 
 Every run of several consecutive sentences is hashed and the hashes are
 grouped over all documents. Of the runs that occur more than once, the first
-stays, and each sentence that any later one covers is removed.
+stays, and each sentence that any later one covers is removed. Long sentences
+are cut at places that their own words choose, so a passage is cut alike
+wherever it stands.
 """
 
 from __future__ import annotations
@@ -19,40 +21,66 @@ from civicflow.llm.words import small_batches, span_hashes, text_bytes, word_spa
 
 STOPS = np.zeros(256, bool)
 STOPS[list(b".!?")] = True
+LONG_RUN = 28  # words that make a run of fewer sentences
+
+
+def chosen_cuts(words: np.ndarray, sentence: np.ndarray, longest: int) -> np.ndarray:
+    """Whether a sentence is cut after each word: in every `longest` words of
+    one sentence, after the one with the smallest hash (the last of equal ones)."""
+    reach = np.ones(len(words), np.int64)
+    for step in (-1, 1):
+        least = np.ones(len(words), bool)
+        for k in range(1, min(longest, len(words))):
+            here, there = (slice(k, None), slice(None, -k)) if step < 0 else (slice(None, -k), slice(k, None))
+            smaller = words[here] <= words[there] if step < 0 else words[here] < words[there]
+            least[here] &= smaller & (sentence[here] == sentence[there])
+            least[:k] &= step > 0
+            least[-k:] &= step < 0
+            reach += least
+    return reach >= longest
 
 
 def sentences(raw: np.ndarray, offsets: np.ndarray, longest: int) -> tuple[np.ndarray, ...]:
-    """Start and end byte and number of words of each sentence, and the first
-    sentence's number of each text. A sentence ends at a word that ends in a
-    stop, at a line break, and after `longest` words."""
+    """Start and end byte and number of words of each sentence, the first
+    sentence's number of each text, and whether each is the last part of its
+    sentence. A sentence ends at a word that ends in a stop and at a line
+    break; one of `longest` words or more is cut into parts of at most that
+    many, which count as sentences here."""
     starts, ends, first = word_spans(raw, offsets)
     if not len(starts):
-        return starts, ends, starts, first
+        return starts, ends, starts, first, starts > 0
     lines = np.concatenate([[0], np.cumsum(raw == 10)])
     opens = np.ones(len(starts), bool)
     opens[1:] = STOPS[raw[ends[:-1] - 1]] | (lines[starts[1:]] > lines[ends[:-1]])
     opens[first[:-1][first[:-1] < len(starts)]] = True
-    number = np.arange(len(starts))
-    opens |= (number - np.maximum.accumulate(np.where(opens, number, 0))) % longest == 0
+    whole = np.append(opens[1:], True)
+    opens[1:] |= chosen_cuts(span_hashes(raw, starts, ends), np.cumsum(opens), longest)[:-1]
     heads = np.flatnonzero(opens)
     tails = np.append(heads[1:], len(starts))
-    return starts[heads], ends[tails - 1], tails - heads, np.searchsorted(heads, first)
+    return starts[heads], ends[tails - 1], tails - heads, np.searchsorted(heads, first), whole[tails - 1]
+
+
+def run_ends(words: np.ndarray, closes: np.ndarray, run: int, least_words: int) -> np.ndarray:
+    """For each sentence, the number of the one after the run that begins with
+    it, which may lie beyond the text. A run goes on until it has `run` whole
+    sentences and `least_words` words, or LONG_RUN words."""
+    total, closed = (np.concatenate([[0], np.cumsum(x, dtype=np.int64)]) for x in (words, closes))
+    both = np.maximum(np.searchsorted(closed, closed[:-1] + run), np.searchsorted(total, total[:-1] + least_words))
+    return np.minimum(both, np.searchsorted(total, total[:-1] + LONG_RUN))
 
 
 def spans(docs: DataFrame, run: int, least_words: int, longest: int) -> DataFrame:
-    """(doc_id, at, span): the hash of the `run` sentences from number `at` on,
-    for runs of at least `least_words` words."""
+    """(doc_id, at, span): the hash of the run from sentence number `at` on."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             raw, offsets = text_bytes(batch["text"])
-            starts, ends, words, first = sentences(raw, offsets, longest)
+            starts, ends, words, first, closes = sentences(raw, offsets, longest)
             owner = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            total = np.concatenate([[0], np.cumsum(words)])
-            at = np.arange(max(len(starts) - run + 1, 0))
-            at = at[(owner[at] == owner[at + run - 1]) & (total[at + run] - total[at] >= least_words)]
+            after = run_ends(words, closes, run, least_words)
+            at = np.flatnonzero(after <= first[owner + 1])
             ids = batch["doc_id"].to_numpy()[owner[at]]
-            hashes = span_hashes(raw, starts[at], ends[at + run - 1]).view(np.int64)
+            hashes = span_hashes(raw, starts[at], ends[after[at] - 1]).view(np.int64)
             places = (at - first[owner[at]]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(places), pa.array(hashes)], names=["doc_id", "at", "span"]
@@ -66,31 +94,36 @@ def without_repeats(docs: DataFrame, run: int = 4, least_words: int = 12, longes
 
     docs: needs doc_id and text; other columns are ignored. The first of equal
     runs is the one with the smallest doc_id, then the earliest in its text.
-    Runs of `run` sentences and at least `least_words` words count; a sentence
-    of more than `longest` words counts as several, so any repeated passage of
-    run * longest + longest words or more is found however it is punctuated.
+    A run has `run` sentences, or more until it holds `least_words` words, or
+    fewer once it holds LONG_RUN words. A sentence of `longest` words or more
+    counts as several, so any repeated passage of 2 * longest + LONG_RUN - 1
+    words or more is found however it is punctuated; a few words at its ends may stay.
     Returns doc_id, n_sentences, removed (numbers of the removed sentences from
     0, null if none) and text. A null text stays null, a row without doc_id
     keeps its text, and rows that repeat a doc_id count as one document."""
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
     runs = stored(spans(docs, run, least_words, longest), "sentence-runs")
     place = F.struct("doc_id", "at")
-    firsts = runs.groupBy("span").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    later = runs.join(firsts.where("first < last").select("span", "first"), "span").where(place > F.col("first"))
+    # few runs repeat, so only their places are compared
+    repeated = runs.groupBy("span").count().where("count > 1").select("span")
+    repeated = stored(runs.join(repeated, "span"), "repeated-runs")
+    later = repeated.join(repeated.groupBy("span").agg(F.min(place).alias("first")), "span").where(place > F.col("first"))
     covered = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
     joined = docs.join(covered, "doc_id", "left")
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             raw, offsets = text_bytes(batch["text"])
-            starts, _, _, first = sentences(raw, offsets, longest)
+            starts, _, words, first, closes = sentences(raw, offsets, longest)
+            after = run_ends(words, closes, run, least_words)
             gone = np.zeros(len(starts) + 1, np.int64)
             for k, at in enumerate(batch["at"]):
                 if at.is_valid:
                     begin = first[k] + at.values.to_numpy()
-                    begin = begin[begin + run <= first[k + 1]]
+                    begin = begin[begin < first[k + 1]]
+                    begin = begin[after[begin] <= first[k + 1]]
                     np.add.at(gone, begin, 1)
-                    np.add.at(gone, begin + run, -1)
+                    np.add.at(gone, after[begin], -1)
             gone = np.cumsum(gone)[:-1] > 0
             texts, removed = batch["text"].to_pylist(), [None] * batch.num_rows
             for k in np.unique(np.searchsorted(first, np.flatnonzero(gone), side="right") - 1):

@@ -25,6 +25,7 @@ from civicflow.llm import (
 )
 from civicflow.llm.graph import components
 from civicflow.llm.storage import new_folder
+from civicflow.llm.words import text_bytes
 
 SCHEMA = "doc_id bigint, text string, source string, lang string, part int, size string, n_words string"
 RNG = np.random.default_rng(3)
@@ -165,6 +166,29 @@ def test_repeated_passage_stays_once(spark, docs, none):
     assert repeated_spans.without_repeats(none).count() == 0
 
 
+def test_repeats_are_found_however_punctuated(spark):
+    rng = np.random.default_rng(11)
+
+    def some(count, between=" "):
+        return between.join(f"{w}{n}" for w, n in zip(rng.choice(WORDS, count), rng.integers(0, 50, count)))
+
+    for trial in range(300):
+        passage = [w + rng.choice(["", ".", "\n"], p=[1 - trial % 7 / 7, trial % 7 / 14, trial % 7 / 14]) for w in some(51).split()]
+        texts = [" ".join([some(rng.integers(1, 30)), *passage, some(rng.integers(1, 30))]) for _ in range(2)]
+        raw, offsets = text_bytes(pa.array(texts))
+        starts, ends, words, first, closes = repeated_spans.sentences(raw, offsets, 12)
+        after = repeated_spans.run_ends(words, closes, 4, 12)
+        runs = [{raw[starts[i] : ends[after[i] - 1]].tobytes() for i in range(a, b) if after[i] <= b} for a, b in zip(first, first[1:])]
+        assert runs[0] & runs[1] and words.max() <= 12
+
+    lines, unstopped = some(60, "\n"), some(80)
+    texts = [lines, lines, f"{some(7)} {unstopped} {some(9)}", f"{some(16)} {unstopped} {some(4)}"]
+    rows = repeated_spans.without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    found = {r.doc_id: r.text for r in rows}
+    assert (found[0], found[1], found[2]) == (lines, "", texts[2])
+    assert len(found[3].split()) <= 20 + 3 * 12 and found[3].split()[:16] == texts[3].split()[:16]
+
+
 def test_languages_on_texts_not_learned_from(spark, none):
     kinds = {"aa": ["toki", "pona", "suli"], "bb": ["grem", "zwulk", "strub"]}
     rows = [(lang, " ".join(RNG.choice(words, 40))) for lang, words in kinds.items() for _ in range(20)]
