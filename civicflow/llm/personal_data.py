@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by their form.
 They are the seeds of a bootstrap: the words in front of them become patterns,
-a pattern is trusted as far as what follows it is already known to be personal
-data, and other identifiers (words with digits in them) that follow trusted
+a pattern is trusted as far as what follows it, ordinary words included, is
+already known to be personal data, and other identifiers (words with digits in them) that follow trusted
 patterns are taken as personal data too, which in turn may support further
 patterns. Everything runs as DataFrame functions.
 """
@@ -27,6 +27,8 @@ FORMS = {
 }
 KINDS = list(FORMS)
 BASE = KINDS[:4]
+CONTEXT = r"\p{L}+[^\p{L}\p{N}+]*"  # a word and what stands between it and the next; phone numbers begin with +
+CERTAINTY = 1.28  # standard deviations below the measured rate; a rate is lower than that in one case of ten
 NEEDS = {"email": "@", "phone": "+"}  # a text without this character has no match
 
 
@@ -85,32 +87,57 @@ def occurrences(docs: DataFrame) -> DataFrame:
     inside = ~base & ((F.coalesce(before, F.lit(0)) > F.col("start")) | (F.coalesce(after, F.col("end")) < F.col("end")))
     found = found.withColumn("kind", F.when(~F.coalesce(inside, F.lit(False)), F.col("kind")))
     # the last word before it, with what stands between
-    pattern = F.lower(F.regexp_extract("before", r"(\p{L}+[^\p{L}\p{N}]*)$", 1))
+    pattern = F.lower(F.regexp_extract("before", f"({CONTEXT})$", 1))
     return found.select("row", "doc_id", "text_key", "kind", "start", "end", "match", pattern.alias("pattern"))
 
 
-def trusted_identifiers(found: DataFrame, rounds: int, support: float, trust: float) -> DataFrame:
+def lower_bound(rate: Column, seen: Column) -> Column:
+    """The least rate that is plausible if `rate` was measured on `seen` things
+    (Wilson score)."""
+    z = CERTAINTY**2
+    return (rate + z / (2 * seen) - CERTAINTY * F.sqrt(rate * (1 - rate) / seen + z / (4 * seen**2))) / (1 + z / seen)
+
+
+def context_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """(pattern, times): how often each pattern stands in the texts, whatever follows."""
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(CONTEXT), F.lit(0))).alias("context"))
+    words = words.select(F.lower(F.right("context", F.lit(40))).alias("pattern"))
+    return words.join(patterns, "pattern", "left_semi").groupBy("pattern").agg(F.count("*").alias("times"))
+
+
+def trusted_identifiers(docs: DataFrame, found: DataFrame, rounds: int, trust: float) -> DataFrame:
     """Identifiers (match) that follow trusted patterns.
 
-    A pattern's trust is the mean of what is known of the different things
-    that follow it, and counts once they add up to `support`; an identifier is
-    known as far as its most trusted pattern is trusted, from `trust` on."""
+    A pattern's trust is the lower bound of the share of its occurrences in the
+    texts that known personal data follows. The bound rests on the number of
+    different identifiers after it, so copies of a text add no certainty. An
+    identifier is known as far as its most trusted pattern is trusted, from
+    `trust` on."""
     pairs = found.where("kind is not null and pattern != ''").groupBy("pattern", "match")
-    pairs = stored(pairs.agg((F.min("kind") < len(BASE)).alias("seed")), "pattern-pairs")
+    pairs = pairs.agg((F.min("kind") < len(BASE)).alias("seed"), F.count("*").alias("times"))
+    pairs = stored(pairs, "pattern-pairs")
+    followed = pairs.groupBy("pattern").agg(F.count("*").alias("different"), F.sum("times").alias("identifiers"))
+    # the others stay below `trust` even if only personal data follows them
+    followed = stored(followed.where(lower_bound(F.lit(1.0), F.col("different")) >= trust), "patterns")
+    everywhere = context_counts(docs, followed.select("pattern"))
+    followed = followed.join(everywhere, "pattern", "left").select(
+        "pattern", "different", F.greatest("identifiers", "times").alias("occurrences")
+    )
+    followed = stored(followed, "pattern-counts")
     known = pairs.where("false").select("match", F.lit(0.0).alias("known"))
     for _ in range(rounds):
         certain = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("known", F.lit(0.0)))
-        patterns = pairs.join(known, "match", "left").groupBy("pattern").agg(
-            F.sum(certain).alias("support"), F.avg(certain).alias("trusted")
-        )
-        patterns = patterns.where((F.col("support") >= support) & (F.col("trusted") >= trust))
+        patterns = pairs.join(known, "match", "left").groupBy("pattern").agg(F.sum(certain * F.col("times")).alias("known_times"))
+        rate = F.col("known_times") / F.col("occurrences")
+        patterns = patterns.join(followed, "pattern").select("pattern", lower_bound(rate, F.col("different")).alias("trusted"))
+        patterns = patterns.where(F.col("trusted") >= trust)
         known = stored(
             pairs.where("not seed").join(patterns, "pattern").groupBy("match").agg(F.max("trusted").alias("known")), "known"
         )
     return known
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 3, support: float = 20.0, trust: float = 0.8) -> DataFrame:
+def find_personal_data(docs: DataFrame, rounds: int = 3, trust: float = 0.8) -> DataFrame:
     """All spans of personal data in each text.
 
     docs: needs doc_id and text; other columns are ignored. Returns one row per
@@ -120,7 +147,7 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, support: float = 20.0,
     kinds may overlap; done is where the spans that start before this one end.
     A null text counts as empty; repeated rows are searched each for itself."""
     found = stored(occurrences(docs), "occurrences")
-    known = trusted_identifiers(found, rounds, support, trust).withColumnRenamed("match", "known_match")
+    known = trusted_identifiers(docs, found, rounds, trust).withColumnRenamed("match", "known_match")
     spans = found.join(known, (F.col("match") == F.col("known_match")) & (F.col("kind") == KINDS.index("id")), "left")
     taken = (F.col("kind") < len(BASE)) | F.col("known").isNotNull()
     spans = spans.withColumn("kind", F.when(taken, F.col("kind"))).repartition("row")

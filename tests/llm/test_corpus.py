@@ -277,3 +277,13 @@ def test_personal_data_by_form_and_context(spark, docs, none):
     assert clean[42] == "é [phone] at 10.0.0.256 or [ip]" and clean[41] == lines[41]
     assert personal_data.without_personal_data(docs).count() == docs.count()
     assert personal_data.find_personal_data(none).count() == 0
+
+
+def test_context_is_judged_by_all_that_follows_it(spark):
+    # addresses and numbers invented for this test
+    lines = [f"{prose(4)} of user{i}@mail.example" for i in range(40)] + [f"{w} of {w} of {w}" for w in WORDS]
+    lines += [f"{prose(4)} kennung: user{i}@mail.example" for i in range(16)]
+    common, rare = "part of 4111111111111112", "kennung: KX99182734"
+    table = spark.createDataFrame(list(enumerate([common, rare, *lines])), "doc_id int, text string")
+    clean = {r.doc_id: r.text for r in personal_data.without_personal_data(table).where("doc_id < 2").collect()}
+    assert clean == {0: common, 1: "kennung: [id]"}
