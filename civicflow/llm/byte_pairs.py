@@ -75,7 +75,7 @@ class BytePairs:
     path: lines of a base64 token and its rank, which is also its id.
     pattern: a regular expression whose matches are the pre-tokens; what lies
     between matches is dropped. cache_words: how many pre-tokens' ids a worker
-    remembers before it starts afresh."""
+    remembers; those not met again make room for others."""
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN, cache_words: int = 600_000):
         with open(path, "rb") as file:
@@ -95,6 +95,7 @@ class BytePairs:
         self.byte_pairs = np.array([self.pairs.get(key, -1) for key in keys.ravel().tolist()])
         self.cache_words = cache_words
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def merged(self, words: list[bytes]) -> list[bytes]:
         """The ids of each pre-token as little-endian unsigned 32-bit integers."""
@@ -113,26 +114,32 @@ class BytePairs:
 
         ids, rank_at = ids.tolist(), [*ranks.tolist(), -1]
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        scale, rank_of, put = self.scale, self.pairs.get, queue.put
+        scale, rank_of, put, waiting, none = self.scale, self.pairs.get, queue.put, queue.buckets, self.separator
         while queue.top:
             rank, positions = queue.take()
-            for done, left in enumerate(positions, 1):
+            start = rank * scale
+            for left in positions:
                 if rank_at[left] != rank:
                     continue  # stale: this pair has changed or is gone
                 right = after[left]
                 beyond = after[right]
                 ids[left], ids[right], rank_at[right] = rank, -1, -1
                 after[left], before[beyond] = beyond, left
-                new = rank_at[left] = rank_of(rank * scale + ids[beyond], -1)
-                if new >= 0:
-                    put(new, [left])
                 previous = before[left]
-                older = rank_at[previous] = rank_of(ids[previous] * scale + rank, -1)
-                if older >= 0:
-                    put(older, [previous])
-                if 0 <= new < rank or 0 <= older < rank:  # these go first
-                    if done < len(positions):
-                        put(rank, positions[done:])
+                new = rank_at[left] = rank_of(start + ids[beyond], none)
+                older = rank_at[previous] = rank_of(ids[previous] * scale + rank, none)
+                if new != none:
+                    if new in waiting:
+                        waiting[new].append(left)
+                    else:
+                        put(new, [left])
+                if older != none:
+                    if older in waiting:
+                        waiting[older].append(previous)
+                    else:
+                        put(older, [previous])
+                if new < rank or older < rank:  # these go first
+                    put(rank, positions[positions.index(left) + 1 :])
                     break
         left = np.array(ids)
         left = left[left >= 0]
@@ -143,15 +150,17 @@ class BytePairs:
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text; none for a null or empty text."""
         split = [self.split(text) if text else [] for text in texts]
-        if len(self.known) > self.cache_words:
-            self.known = {}
-        new = [word for word in set().union(*split) if word not in self.known]
-        known = dict(zip(new, self.merged([word.encode() for word in new]))) if new else {}
-        long = {word: ids for word, ids in known.items() if len(word) > LONGEST_KEPT}
-        self.known.update(known)
-        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in long:
-            del self.known[word]
+        if len(self.known) > self.cache_words // 2:
+            self.known, self.earlier = {}, self.known
+        known, earlier = self.known, self.earlier
+        missing = set().union(*split).difference(known)
+        known.update((word, earlier[word]) for word in missing.intersection(earlier))
+        new = list(missing.difference(earlier))
+        known.update(zip(new, self.merged([word.encode() for word in new])))
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > LONGEST_KEPT:
+                del known[word]
         return ids
 
     def decode(self, ids: bytes) -> bytes:

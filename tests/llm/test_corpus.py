@@ -142,12 +142,43 @@ def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert near_copies.without_near_copies(table).count() == 3
     assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, table, "").collect()} == {0, 2}
-    assert near_copies.band_plan(85) == (25, 5)
+    assert near_copies.band_plan(85) == (31, 6)
     for percent in (60, 80, 85, 95):
         bands, size = near_copies.band_plan(percent)
         assert (1 - (percent / 100) ** size) ** bands <= near_copies.MISSED
 
 
+def test_loosely_similar_group_gives_few_links(spark, monkeypatch):
+    # one text with ever more words changed: the least changed ones are copies, the rest only look alike
+    rng = np.random.default_rng(8)
+    texts = []
+    for i in range(150):
+        words = [f"w{k}" for k in range(200)]
+        for k in rng.choice(200, 1 + i // 10, replace=False):
+            words[k] = f"x{i}y{k}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[k : k + 5]) for k in range(196)} for t in texts]
+    want = list(range(150))
+    for i in range(150):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                want = [min(want[i], want[j]) if w in (want[i], want[j]) else w for w in want]
+    links = []
+    monkeypatch.setattr(near_copies, "BLOCK", 16)
+    plain = near_copies.joining_links
+    monkeypatch.setattr(near_copies, "joining_links", lambda *a: links.append(plain(*a)) or links[-1])
+    found = near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), percent=80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == dict(enumerate(want))
+    assert 1 < len(set(want)) < 150 and links[0].distinct().count() < 3 * 150
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    texts = [prose(40), prose(40), prose(40)]
+    rows = [(1, texts[0], "a"), (1, texts[1], "b"), (1, texts[1], "b"), (2, texts[1], "c"), (3, texts[2], "d"), (3, None, "e")]
+    table = spark.createDataFrame(rows, "doc_id int, text string, kept_id string")
+    assert sorted(near_copies.without_near_copies(table).select("kept_id").collect()) == [("a",), ("b",), ("d",), ("e",)]
+
+
 def test_chain_is_one_component(spark):
     order = RNG.permutation(60).tolist()
     links = spark.createDataFrame(list(zip(order, order[1:])), "a bigint, b bigint")
