@@ -90,13 +90,14 @@ def run_day(raw: DataFrame, wh: Warehouse, day: dt.date | str, strict_keys: bool
 
 def refresh_days(wh: Warehouse, days: DataFrame) -> DataFrame:
     """Recomputes every date in ``days`` (a ``day`` column) in both marts from
-    the requests table, in one pass; returns the new daily_metrics rows."""
+    the requests table, in one pass; returns the new daily_metrics rows. A date
+    without requests ends up absent."""
     days = days.select(F.col("day").alias("created_date")).distinct()
     rows = wh.read("requests", wh.months_of(days, "created_date")).join(days, "created_date", "left_semi")
-    wh.replace_days(marts.daily_metrics(rows), "daily_metrics")
+    wh.replace_days(marts.daily_metrics(rows), "daily_metrics", days)
     metric_days = days.withColumnRenamed("created_date", "metric_date")
     refreshed = wh.read("daily_metrics").join(metric_days, "metric_date", "left_semi")
-    wh.replace_days(marts.daily_totals_from_metrics(refreshed), "daily_totals")
+    wh.replace_days(marts.daily_totals_from_metrics(refreshed), "daily_totals", days)
     target_days = days.withColumnRenamed("created_date", "target_date")
     reconciled(refreshed, wh.read("daily_totals").join(target_days, "target_date", "left_semi"))
     return refreshed

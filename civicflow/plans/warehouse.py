@@ -189,21 +189,41 @@ class Warehouse:
                 .partitionBy(spec.month_col)
                 .parquet(self.path(name))
             )
-        else:  # a dynamic overwrite replaces only months that it has rows for
-            new_month.write.mode("overwrite").parquet(f"{self.path(name)}/{spec.month_col}={month.isoformat()}")
+        else:
+            self._empty_month(name, month)
+
+    def _empty_month(self, name: str, month: dt.date) -> None:
+        """A dynamic overwrite replaces only months that it has rows for."""
+        spec = self.spec(name)
+        folder = f"{self.path(name)}/{spec.month_col}={month.isoformat()}"
+        self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(folder)
 
     def months_of(self, days: DataFrame, col: str) -> list[dt.date]:
         """The distinct months of a date column: a short list (one entry per
         calendar month touched), used to prune month partitions statically."""
         return [r[0] for r in days.select(F.trunc(col, "month")).distinct().collect() if r[0] is not None]
 
-    def replace_days(self, rows: DataFrame, name: str) -> None:
-        """Replaces every date that ``rows`` holds rows for; other dates stay."""
+    def replace_days(self, rows: DataFrame, name: str, days: DataFrame | None = None) -> None:
+        """Replaces every date that ``rows`` holds rows for, and those in
+        ``days`` (one date column), which end up absent without rows; other
+        dates stay."""
         spec = self.spec(name)
         rows = rows.select(*spec.schema.fieldNames()).checkpoint(eager=True)
-        days = rows.select(spec.date_col).distinct()
-        kept = self.read(name, self.months_of(days, spec.date_col)).join(days, spec.date_col, "left_anti")
-        merged = kept.unionByName(rows).checkpoint(eager=True)
+        replaced = rows.select(spec.date_col)
+        replaced = (replaced.union(days) if days is not None else replaced).distinct()
+        months = self.months_of(replaced, spec.date_col)
+        kept = self.read(name, months).join(replaced, spec.date_col, "left_anti")
+        self._replace_months(kept.unionByName(rows), name, months)
+
+    def remove_keys(self, keys: DataFrame, name: str, months: list[dt.date]) -> None:
+        """Removes the rows of some months whose key is in ``keys`` (one column)."""
+        self._replace_months(self.read(name, months).join(keys, keys.columns[0], "left_anti"), name, months)
+
+    def _replace_months(self, rows: DataFrame, name: str, months: list[dt.date]) -> None:
+        """Writes the new contents of whole months. They take the old ones'
+        place when the write commits."""
+        spec = self.spec(name)
+        merged = rows.select(*spec.schema.fieldNames()).checkpoint(eager=True)
         (
             self._stored(merged, spec)
             .write.mode("overwrite")
@@ -211,6 +231,8 @@ class Warehouse:
             .partitionBy(spec.month_col)
             .parquet(self.path(name))
         )
+        for month in set(months) - set(self.months_of(merged, spec.date_col)):
+            self._empty_month(name, month)
 
     def publish(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
         """Registers the warehouse's tables as temporary views (``prefix`` +

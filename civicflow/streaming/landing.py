@@ -5,82 +5,32 @@ with ``trigger(availableNow=True)``, so one call processes everything landed
 so far in micro-batches and stops, and the next call resumes from the
 checkpoint.
 
-Sinks are exactly-once by construction: every micro-batch writes its output
-under ``.../batch_id=N`` with overwrite, so a batch replayed after a failure
-replaces its own earlier attempt instead of adding to it. Running aggregates
-keep their state in the checkpoint and emit only the groups a batch changed;
-the current table is the newest emitted row of each group, read from the
-latest snapshot (written every few batches) plus the batches after it."""
+A micro-batch that is repeated after a failure replaces what it wrote before:
+its output lies under its batch id or is a whole table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from civicflow.functions.parsing import clean_borough, parse_request_key
-from civicflow.operators.requests import typed_requests
+from civicflow.functions.parsing import parse_request_key, parse_us_timestamp
+from civicflow.operators import marts
+from civicflow.operators.requests import first_landed_per_key, typed_requests
 from civicflow.plans.daily import refresh_days
 from civicflow.plans.warehouse import Warehouse, path_exists
-from civicflow.schemas import API_PAGES_SCHEMA, DAILY_METRICS_COLUMNS, LANDED_SCHEMA, RAW_COLUMNS, REQUESTS_COLUMNS
+from civicflow.schemas import API_PAGES_SCHEMA, DAILY_METRICS_COLUMNS, DAILY_METRICS_SCHEMA, LANDED_SCHEMA, RAW_COLUMNS
 from civicflow.sources import api_feed
 
-
-COMPACT_EVERY = 50
+FIRST_ROW_SCHEMA = "unique_key bigint, " + ", ".join(
+    f"{f.name} {f.dataType.simpleString()}" for f in LANDED_SCHEMA if f.name != "load_file"
+)
+LANDING_ORDER = ["loaded_at", *RAW_COLUMNS]
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _latest_snapshot(spark: SparkSession, path: str, before: int | None) -> int | None:
-    """The batch id covered by the newest complete snapshot of an update log,
-    if any. A snapshot whose write never committed is passed over, and so are
-    those of batch ``before`` and later, which a replayed batch writes anew."""
-    try:
-        marks = spark.read.schema("batch_id long, upto long").parquet(f"{path}/snapshots")
-        ids = [r.upto for r in marks.select("upto").distinct().collect()]
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    complete = [i for i in ids if (before is None or i < before) and path_exists(spark, f"{path}/snapshots/upto={i}/_SUCCESS")]
-    return max(complete, default=None)
-
-
-def read_update_log(spark: SparkSession, path: str, keys: list[str], schema, before: int | None = None) -> DataFrame:
-    """The current table of an update log: per key, the row of the latest
-    batch. Reads the newest snapshot (of a batch earlier than ``before``, if
-    given) plus only the log batches after it."""
-    if not path_exists(spark, f"{path}/log"):
-        return spark.createDataFrame([], schema)  # nothing has landed yet
-    with_id = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(with_id).parquet(f"{path}/log")
-    upto = _latest_snapshot(spark, path, before)
-    if upto is not None:
-        snap_schema = T.StructType(with_id.fields + [T.StructField("upto", T.LongType())])
-        snap = spark.read.schema(snap_schema).parquet(f"{path}/snapshots")
-        snap = snap.where(F.col("upto") == upto).drop("upto")
-        log = snap.unionByName(log.where(F.col("batch_id") > upto))
-    cols = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
-    return latest.select(*keys, *[F.col("_r")[c].alias(c) for c in cols])
-
-
-def _log_sink(spark: SparkSession, path: str, keys: list[str], schema, compact_every: int):
-    """foreachBatch handler: writes the batch's changed rows under its id and
-    every ``compact_every`` batches writes the current table as a snapshot
-    (nothing is deleted; reads skip the batches a snapshot covers)."""
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        _write_batch(df, f"{path}/log", batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            current = read_update_log(spark, path, keys, schema, before=batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            current.checkpoint(eager=True).write.mode("overwrite").parquet(f"{path}/snapshots/upto={batch_id}")
-
-    return handle
-
-
 def _landed_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if files_per_batch:
@@ -93,76 +43,75 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def stream_daily_metrics(
-    spark: SparkSession,
-    landing: str,
-    wh: Warehouse,
-    files_per_batch: int | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
+def stream_daily_metrics(spark: SparkSession, landing: str, wh: Warehouse, files_per_batch: int | None = None) -> DataFrame:
     """Keeps the daily metrics mart (closing-time rule) as a running
-    aggregate over the landing stream; no row is dropped for lateness, and a
-    day is re-emitted whenever its late rows arrive."""
-    typed = typed_requests(_landed_stream(spark, landing, files_per_batch)).where(F.col("created_date").isNotNull())
-    agg = typed.groupBy(
-        F.col("created_date").alias("metric_date"), clean_borough("borough").alias("borough"), "complaint_type"
-    ).agg(
-        F.count(F.lit(1)).alias("requests_count"),
-        F.count_if(F.col("is_closed")).alias("closed_count"),
-        F.sum("response_time_hours").alias("_hours"),
-        F.count("response_time_hours").alias("_timed"),
-    )
-    out = wh.path("stream_daily_metrics")
-    keys = ["metric_date", "borough", "complaint_type"]
-    sink = _log_sink(spark, out, keys, agg.schema, compact_every)
-    _run(agg.writeStream.outputMode("update").foreachBatch(sink), wh.path("_checkpoints/stream_daily_metrics"))
-    current = read_update_log(spark, out, keys, agg.schema)
-    return current.select(
-        *keys,
-        "requests_count",
-        "closed_count",
-        (F.col("_hours") / F.nullif(F.col("_timed"), F.lit(0))).alias("avg_response_hours"),
-    )
-
-
-def stream_key_dedup(
-    spark: SparkSession,
-    landing: str,
-    wh: Warehouse,
-    files_per_batch: int | None = None,
-    compact_every: int = COMPACT_EVERY,
-) -> DataFrame:
+    aggregate over the landing stream; no row is dropped for lateness. Its
+    groups are the stream's state, and each micro-batch writes the whole mart."""
+    running = marts.daily_metrics(typed_requests(_landed_stream(spark, landing, files_per_batch)))
+    table = wh.path("stream_daily_metrics")
+
+    def replace(mart: DataFrame, batch_id: int) -> None:
+        mart.write.mode("overwrite").parquet(table)
+
+    _run(running.writeStream.outputMode("complete").foreachBatch(replace), wh.path("_checkpoints/stream_daily_metrics"))
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], DAILY_METRICS_SCHEMA)
+    return spark.read.schema(DAILY_METRICS_SCHEMA).parquet(table)
+
+
+def _first_rows(wh: Warehouse, name: str, but: int | None = None) -> DataFrame:
+    """The rows stored as first of their keys, also those overtaken since;
+    without those of batch ``but``."""
+    if not path_exists(wh.spark, wh.path(name)):
+        return wh.spark.createDataFrame([], FIRST_ROW_SCHEMA)
+    rows = wh.spark.read.schema(f"{FIRST_ROW_SCHEMA}, batch_id bigint").parquet(wh.path(name))
+    return (rows if but is None else rows.where(F.col("batch_id") != but)).drop("batch_id")
+
+
+def keep_first_rows(wh: Warehouse, name: str, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Stores the batch rows that landed before all known rows of their key
+    (smallest load time, ties by the smallest raw columns). Returns them, and
+    the stored rows that they overtake. Only the batch's keys are sent to the
+    table's tasks; the table itself is scanned where it lies."""
+    keyed = batch.withColumn("unique_key", parse_request_key("unique_key_str")).select("unique_key", *LANDING_ORDER)
+    first = wh.staged(first_landed_per_key(keyed), f"{name}-{batch_id}")
+    known = _first_rows(wh, name, but=batch_id).join(first.select("unique_key"), "unique_key", "left_semi")
+    known = wh.staged(first_landed_per_key(known), f"{name}-known-{batch_id}")
+    old = known.select("unique_key", F.struct(*LANDING_ORDER).alias("old"))
+    compared = first.join(old, "unique_key", "left")
+    wins = F.col("old").isNull() | (F.struct(*LANDING_ORDER) < F.col("old"))
+    _write_batch(compared.where(wins).drop("old"), wh.path(name), batch_id)
+    new = wh.spark.read.schema(FIRST_ROW_SCHEMA).parquet(f"{wh.path(name)}/batch_id={batch_id}")
+    return new, known.join(new.select("unique_key"), "unique_key", "left_semi")
+
+
+def stream_key_dedup(spark: SparkSession, landing: str, wh: Warehouse, files_per_batch: int | None = None) -> DataFrame:
     """One row per request key over the landing stream: the first landed row
-    (smallest load time, ties by the smallest raw columns, NULL lowest). The
-    choice is a running ``min`` per key, so it holds for any batching and
-    across restarts."""
-    stream = _landed_stream(spark, landing, files_per_batch)
-    keyed = stream.withColumn("unique_key", parse_request_key("unique_key_str"))
-    keyed = keyed.where(F.col("unique_key").isNotNull())
-    first = keyed.groupBy("unique_key").agg(F.min(F.struct("loaded_at", *RAW_COLUMNS)).alias("_m"))
-    flat = first.select("unique_key", *[F.col("_m")[c].alias(c) for c in ["loaded_at", *RAW_COLUMNS]])
-    out = wh.path("stream_key_dedup")
-    sink = _log_sink(spark, out, ["unique_key"], flat.schema, compact_every)
-    _run(flat.writeStream.outputMode("update").foreachBatch(sink), wh.path("_checkpoints/stream_key_dedup"))
-    current = read_update_log(spark, out, ["unique_key"], flat.schema)
-    return current.select(*RAW_COLUMNS, "unique_key", "loaded_at")
+    (smallest load time, ties by the smallest raw columns, NULL lowest), for
+    any batching and across restarts."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        keep_first_rows(wh, "stream_key_dedup", batch, batch_id)
+
+    writer = _landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handle)
+    _run(writer, wh.path("_checkpoints/stream_key_dedup"))
+    return first_landed_per_key(_first_rows(wh, "stream_key_dedup")).select(*RAW_COLUMNS, "unique_key", "loaded_at")
 
 
 def _etl_batch(wh: Warehouse):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_requests(batch, closed_rule="status", keep=["loaded_at", *RAW_COLUMNS])
-        typed = typed.select(*REQUESTS_COLUMNS, "loaded_at", *[F.col(c).alias(f"_raw_{c}") for c in RAW_COLUMNS])
-        typed = typed.where(F.col("unique_key").isNotNull() & F.col("created_date").isNotNull())
-        order = F.struct("loaded_at", *[f"_raw_{c}" for c in RAW_COLUMNS], *REQUESTS_COLUMNS)
-        first = typed.groupBy("unique_key").agg(F.min(order).alias("_m"))
-        rows = first.select(*[F.col("_m")[c].alias(c) for c in REQUESTS_COLUMNS]).checkpoint(eager=True)
-        wh.create("requests")
-        known = wh.read("requests").select("unique_key")
-        new = rows.join(known, "unique_key", "left_anti").select(*REQUESTS_COLUMNS).checkpoint(eager=True)
-        wh.append(new, "requests")
-        days = rows.select(F.col("created_date").alias("day")).distinct()
-        for name in ("daily_metrics", "daily_totals"):
+        dated = batch.where(parse_us_timestamp("created_date_str").isNotNull())
+        new, overtaken = keep_first_rows(wh, "first_requests", dated, batch_id)
+        for name in ("requests", "daily_metrics", "daily_totals"):
             wh.create(name)
+        # stored under these keys: rows overtaken now, or written by a failed attempt at this batch
+        keys = new.select("unique_key")
+        stored = wh.read("requests").select("unique_key", "created_date").join(keys, "unique_key", "left_semi")
+        months = wh.months_of(stored, "created_date")
+        if months:
+            wh.remove_keys(keys, "requests", months)
+        wh.append(typed_requests(new, closed_rule="status"), "requests")
+        days = new.union(overtaken).select(parse_us_timestamp("created_date_str").cast("date").alias("day"))
         refresh_days(wh, days)
 
     return handle
@@ -170,9 +119,10 @@ def _etl_batch(wh: Warehouse):
 
 def stream_etl(spark: SparkSession, landing: str, wh: Warehouse, files_per_batch: int | None = None) -> DataFrame:
     """The unattended daily run as a stream: each micro-batch types its rows
-    (status rule), keeps the first landed row of each new key, appends those
-    to the requests table and recomputes every touched day in both marts.
-    A replayed batch finds its keys already stored and appends nothing."""
+    (status rule), keeps the first landed row of each key in the requests table
+    and recomputes every touched day in both marts. A row that arrives later
+    but landed earlier, or wins a tie, takes the stored one's place, so the
+    tables do not depend on how the rows were split into batches."""
     writer = _landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(_etl_batch(wh))
     _run(writer, wh.path("_checkpoints/stream_etl"))
     wh.create("daily_metrics")
@@ -199,5 +149,3 @@ def stream_api_landing(spark: SparkSession, landing: str, wh: Warehouse, files_p
     if not path_exists(spark, rows_out):
         return api_feed.flatten(api_feed.page_records(spark.createDataFrame([], API_PAGES_SCHEMA)))
     return spark.read.parquet(rows_out).drop("batch_id")
-
-

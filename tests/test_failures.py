@@ -1,15 +1,15 @@
-"""Tables and logs after a write that failed."""
+"""Tables after a write or a micro-batch that failed."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from civicflow.plans.warehouse import Warehouse
 from civicflow.schemas import DAILY_TOTALS_SCHEMA
-from civicflow.sources.feed_reader import saved_fetch
-from civicflow.streaming.landing import read_update_log
+from civicflow.sources import feed_reader
+from civicflow.sources.tables import read_landed
+from civicflow.streaming import landing
 
 
 def _totals(spark, days):
@@ -45,18 +45,18 @@ def test_rebuild_replaces_all_months_in_any_session(spark):
     assert warehouse.read("daily_totals").count() == 1
 
 
-def test_half_written_snapshot_is_passed_over(spark, tmp_path):
-    log = str(tmp_path)
-    rows = spark.range(30).select(F.col("id").alias("k"), F.lit(1).alias("v"))
-    rows.write.parquet(f"{log}/log/batch_id=0")
-    half = rows.limit(5).withColumn("batch_id", F.lit(50).cast("long"))
-    half.write.parquet(f"{log}/snapshots/upto=50")
-    os.remove(f"{log}/snapshots/upto=50/_SUCCESS")
-    assert read_update_log(spark, log, ["k"], rows.schema).count() == 30
-    assert read_update_log(spark, log, ["k"], rows.schema, before=50).count() == 30
+def test_repeated_micro_batch_changes_nothing(spark, odd):
+    batch = read_landed(spark, odd).limit(300).persist()
+    warehouse = Warehouse.fresh(spark, "repeated-batch")
+    handle = landing._etl_batch(warehouse)
+    handle(batch, 0)
+    tables = ("requests", "daily_metrics", "daily_totals")
+    before = [sorted(map(str, warehouse.read(name).collect())) for name in tables]
+    warehouse.append(warehouse.read("requests").limit(40), "requests")  # left by an attempt that failed half way
+    handle(batch, 0)
+    assert [sorted(map(str, warehouse.read(name).collect())) for name in tables] == before
 
 
-def test_missing_folder_of_saved_pages_is_an_error(tmp_path):
-    with pytest.raises(FileNotFoundError):
-        saved_fetch(str(tmp_path / "absent"), dt.date(2024, 6, 1), 0)
-    assert saved_fetch(str(tmp_path), dt.date(2024, 6, 1), 0) == (200, "[]")
+def test_missing_folder_of_saved_pages_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception, match="absent"):
+        feed_reader.fetch_day(spark, dt.date(2024, 6, 1), saved=str(tmp_path / "absent")).count()

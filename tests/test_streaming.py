@@ -11,7 +11,7 @@ from civicflow.operators.requests import first_landed_per_key, typed_requests
 from civicflow.functions.parsing import parse_request_key, parse_us_timestamp
 from civicflow.plans.feed import api_flatten
 from civicflow.plans.warehouse import Warehouse
-from civicflow.schemas import RAW_COLUMNS
+from civicflow.schemas import LANDED_COLUMNS, LANDED_SCHEMA, RAW_COLUMNS
 from civicflow.sources.tables import read_api_pages, read_landed
 from civicflow.streaming import landing
 
@@ -36,9 +36,9 @@ def test_daily_metrics_stream_restarts(spark, odd):
     folder = tempfile.mkdtemp(prefix="landing-")
     wh = Warehouse.fresh(spark, "stream-test")
     arrive(landed, folder, "loaded_at", dt.datetime(2000, 1, 1), dt.datetime(2024, 9, 1))
-    landing.stream_daily_metrics(spark, folder, wh, files_per_batch=1, compact_every=1)
+    landing.stream_daily_metrics(spark, folder, wh, files_per_batch=1)
     arrive(landed, folder, "loaded_at", dt.datetime(2024, 9, 1), dt.datetime(2100, 1, 1))
-    got = landing.stream_daily_metrics(spark, folder, wh, files_per_batch=1, compact_every=1)
+    got = landing.stream_daily_metrics(spark, folder, wh, files_per_batch=1)
     assert rows(got) == rows(marts.daily_metrics(typed_requests(landed)))
 
 
@@ -78,3 +78,27 @@ def test_feed_landing_stream(spark, odd):
     arrive(pages, folder, "fetched_at", dt.datetime(2024, 10, 1), dt.datetime(2100, 1, 1))
     got = landing.stream_api_landing(spark, folder, wh, files_per_batch=1)
     assert rows(got) == rows(api_flatten(spark, odd))
+
+
+def test_ties_over_batches_and_corrections(spark):
+    # requests invented for the test: of rows that landed at the same time the smallest counts
+    def row(key, created, status, loaded):
+        values = {"unique_key_str": key, "created_date_str": created, "status": status, "loaded_at": loaded, "load_file": "f"}
+        return tuple(values.get(name) for name in LANDED_COLUMNS)
+
+    first, later = dt.datetime(2024, 9, 1), dt.datetime(2024, 9, 2)
+    batches = [
+        [row("1", "05/02/2024 01:00:00 PM", "Closed", first), row("2", "05/02/2024 01:00:00 PM", "Open", later)],
+        [row("1", "04/01/2024 01:00:00 PM", "Open", first), row("2", "05/02/2024 01:00:00 PM", "Closed", later)],
+        [row("2", "06/03/2024 01:00:00 PM", "Closed", first), row("3", "bad", "Open", first), row("1", "01/01/2020 01:00:00 PM", "Open", later)],
+    ]
+    results = []
+    for parts in (batches, [sum(batches, [])], batches[::-1]):
+        folder, wh = tempfile.mkdtemp(prefix="landing-"), Warehouse.fresh(spark, "etl-ties")
+        for part in parts:
+            spark.createDataFrame(part, LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+            got = landing.stream_etl(spark, folder, wh)
+        requests = wh.read("requests").select("unique_key", "created_date", "is_closed")
+        results.append((rows(got), rows(wh.read("daily_totals")), rows(requests)))
+    assert results[0] == results[1] == results[2]
+    assert [r[0][1] for r in results[0][0]] == ["2024-04-01", "2024-06-03"]
