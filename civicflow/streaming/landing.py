@@ -27,18 +27,19 @@ FIRST_ROW_SCHEMA = "unique_key bigint, " + ", ".join(
 LANDING_ORDER = ["loaded_at", *RAW_COLUMNS]
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def _landed_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
+def landed_stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing)
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_available(query_writer, checkpoint: str) -> None:
+    """Processes everything that has landed since the checkpoint's last run."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -47,19 +48,19 @@ def stream_daily_metrics(spark: SparkSession, landing: str, wh: Warehouse, files
     """Keeps the daily metrics mart (closing-time rule) as a running
     aggregate over the landing stream; no row is dropped for lateness. Its
     groups are the stream's state, and each micro-batch writes the whole mart."""
-    running = marts.daily_metrics(typed_requests(_landed_stream(spark, landing, files_per_batch)))
+    running = marts.daily_metrics(typed_requests(landed_stream(spark, landing, files_per_batch)))
     table = wh.path("stream_daily_metrics")
 
     def replace(mart: DataFrame, batch_id: int) -> None:
         mart.write.mode("overwrite").parquet(table)
 
-    _run(running.writeStream.outputMode("complete").foreachBatch(replace), wh.path("_checkpoints/stream_daily_metrics"))
+    run_available(running.writeStream.outputMode("complete").foreachBatch(replace), wh.path("_checkpoints/stream_daily_metrics"))
     if not path_exists(spark, table):
         return spark.createDataFrame([], DAILY_METRICS_SCHEMA)
     return spark.read.schema(DAILY_METRICS_SCHEMA).parquet(table)
 
 
-def _first_rows(wh: Warehouse, name: str, but: int | None = None) -> DataFrame:
+def first_rows(wh: Warehouse, name: str, but: int | None = None) -> DataFrame:
     """The rows stored as first of their keys, also those overtaken since;
     without those of batch ``but``."""
     if not path_exists(wh.spark, wh.path(name)):
@@ -75,12 +76,12 @@ def keep_first_rows(wh: Warehouse, name: str, batch: DataFrame, batch_id: int) -
     table's tasks; the table itself is scanned where it lies."""
     keyed = batch.withColumn("unique_key", parse_request_key("unique_key_str")).select("unique_key", *LANDING_ORDER)
     first = wh.staged(first_landed_per_key(keyed), f"{name}-{batch_id}")
-    known = _first_rows(wh, name, but=batch_id).join(first.select("unique_key"), "unique_key", "left_semi")
+    known = first_rows(wh, name, but=batch_id).join(first.select("unique_key"), "unique_key", "left_semi")
     known = wh.staged(first_landed_per_key(known), f"{name}-known-{batch_id}")
     old = known.select("unique_key", F.struct(*LANDING_ORDER).alias("old"))
     compared = first.join(old, "unique_key", "left")
     wins = F.col("old").isNull() | (F.struct(*LANDING_ORDER) < F.col("old"))
-    _write_batch(compared.where(wins).drop("old"), wh.path(name), batch_id)
+    write_batch(compared.where(wins).drop("old"), wh.path(name), batch_id)
     new = wh.spark.read.schema(FIRST_ROW_SCHEMA).parquet(f"{wh.path(name)}/batch_id={batch_id}")
     return new, known.join(new.select("unique_key"), "unique_key", "left_semi")
 
@@ -93,9 +94,9 @@ def stream_key_dedup(spark: SparkSession, landing: str, wh: Warehouse, files_per
     def handle(batch: DataFrame, batch_id: int) -> None:
         keep_first_rows(wh, "stream_key_dedup", batch, batch_id)
 
-    writer = _landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handle)
-    _run(writer, wh.path("_checkpoints/stream_key_dedup"))
-    return first_landed_per_key(_first_rows(wh, "stream_key_dedup")).select(*RAW_COLUMNS, "unique_key", "loaded_at")
+    writer = landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handle)
+    run_available(writer, wh.path("_checkpoints/stream_key_dedup"))
+    return first_landed_per_key(first_rows(wh, "stream_key_dedup")).select(*RAW_COLUMNS, "unique_key", "loaded_at")
 
 
 def _etl_batch(wh: Warehouse):
@@ -123,8 +124,8 @@ def stream_etl(spark: SparkSession, landing: str, wh: Warehouse, files_per_batch
     and recomputes every touched day in both marts. A row that arrives later
     but landed earlier, or wins a tie, takes the stored one's place, so the
     tables do not depend on how the rows were split into batches."""
-    writer = _landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(_etl_batch(wh))
-    _run(writer, wh.path("_checkpoints/stream_etl"))
+    writer = landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(_etl_batch(wh))
+    run_available(writer, wh.path("_checkpoints/stream_etl"))
     wh.create("daily_metrics")
     return wh.read("daily_metrics").select(*DAILY_METRICS_COLUMNS)
 
@@ -141,11 +142,11 @@ def stream_api_landing(spark: SparkSession, landing: str, wh: Warehouse, files_p
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = api_feed.page_verdicts(batch).checkpoint(eager=True)
-        _write_batch(checked.where(F.col("verdict") != "ok"), bad_out, batch_id)
+        write_batch(checked.where(F.col("verdict") != "ok"), bad_out, batch_id)
         good = checked.where(F.col("verdict") == "ok").drop("verdict", "records")
-        _write_batch(api_feed.flatten(api_feed.page_records(good)), rows_out, batch_id)
+        write_batch(api_feed.flatten(api_feed.page_records(good)), rows_out, batch_id)
 
-    _run(pages.writeStream.foreachBatch(handle), wh.path("_checkpoints/stream_api_landing"))
+    run_available(pages.writeStream.foreachBatch(handle), wh.path("_checkpoints/stream_api_landing"))
     if not path_exists(spark, rows_out):
         return api_feed.flatten(api_feed.page_records(spark.createDataFrame([], API_PAGES_SCHEMA)))
     return spark.read.parquet(rows_out).drop("batch_id")
