@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,12 @@ for _letter in range(26):
     FOLDED[[65 + _letter, 97 + _letter]] = 97 + _letter
 
 
+def spaced(texts: pa.Array) -> pa.Array:
+    """The texts with a space at both ends, so that every letter is the middle
+    of a trigram, even in a text of one letter."""
+    return pa.compute.binary_join_element_wise("", texts, "", " ")
+
+
 def trigrams(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bucket and text number of every trigram with a letter in the middle."""
     folded = FOLDED[raw].astype(np.uint32)
@@ -52,7 +59,7 @@ def learn(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in small_batches(batches):
-            raw, offsets = text_bytes(batch["text"])
+            raw, offsets = text_bytes(spaced(batch["text"]))
             if len(raw) < 3:
                 continue
             buckets, owner = trigrams(raw, offsets)
@@ -130,13 +137,10 @@ def language_of(text: str, names: list[str], table: np.ndarray, penalty: float =
     def predict(texts: pa.Array) -> pa.Array:
         found: list[dict[str, float]] = [{} for _ in range(len(texts))]
         for cut in range(0, len(texts) if names else 0, 250):
-            raw, offsets = text_bytes(texts.slice(cut, 250))
-            if not len(raw):
+            raw, offsets = text_bytes(spaced(texts.slice(cut, 250)))
+            if len(raw) < 3:
                 continue
-            padded = np.concatenate([[np.uint8(32)], raw, [np.uint8(32)]])  # even one letter makes a trigram
-            inner = offsets + 1
-            inner[0], inner[-1] = 0, len(padded)
-            buckets, owner = trigrams(padded, inner)
+            buckets, owner = trigrams(raw, offsets)
             pairs, counts = np.unique(owner * BUCKETS + buckets, return_counts=True)
             owners, begin = np.unique(pairs // BUCKETS, return_index=True)
             if len(owners):
@@ -169,5 +173,5 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_known_language(docs: DataFrame, names: list[str], table: np.ndarray) -> DataFrame:
     """The rows whose text is in some language of the table, all columns kept."""
-    found = docs.withColumn("found_language", language_of("text", names, table)["lang_pred"])
-    return found.where(F.col("found_language") != UNKNOWN).select(*docs.columns)
+    found = docs.withColumn("__language", language_of("text", names, table)["lang_pred"])
+    return found.where(F.col("__language") != UNKNOWN).select(*docs.columns)

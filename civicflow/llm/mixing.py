@@ -97,10 +97,10 @@ def copies(
 def mixed(docs: DataFrame, weights: list[float], total_share: float = 1.5, most: float = 2.0, seed: int = 0) -> DataFrame:
     """The documents with their own columns, each as often as `copies` says."""
     limits = source_limits(docs, weights, total_share, most, seed)
-    limits = limits.select(*(F.col(c).alias(f"mix_{c}") for c in ("known_source", "rate", "limit")))
-    drawn = docs.withColumn("mix_draw", _draw(seed)).join(limits, F.col("source").eqNullSafe(F.col("mix_known_source")))
-    times = (F.floor("mix_rate") + (F.col("mix_draw") <= F.col("mix_limit")).cast("bigint")).cast("int")
-    return drawn.withColumn("mix_copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
+    limits = limits.select(*(F.col(c).alias(f"__mix_{c}") for c in ("known_source", "rate", "limit")))
+    drawn = docs.withColumn("__mix_draw", _draw(seed)).join(limits, F.col("source").eqNullSafe(F.col("__mix_known_source")))
+    times = (F.floor("__mix_rate") + (F.col("__mix_draw") <= F.col("__mix_limit")).cast("bigint")).cast("int")
+    return drawn.withColumn("__mix_copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

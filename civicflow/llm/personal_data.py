@@ -163,20 +163,20 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, trust: float = 0.8) ->
 def without_personal_data(docs: DataFrame, **settings) -> DataFrame:
     """The documents with each span replaced by its kind in brackets, such as
     [email]; n_chars, if there is one, follows the text."""
-    found = find_personal_data(docs, **settings).where(F.size("spans") > 0).groupBy("text_key")
-    found = found.agg(F.first("spans").alias("found_spans"))
-    joined = docs.withColumn("own_text_key", F.xxhash64("text")).join(found, F.col("own_text_key") == F.col("text_key"), "left")
-    in_order = F.array_sort("found_spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"]).cast("int"))
+    found = find_personal_data(docs, **settings).where(F.size("spans") > 0).groupBy(F.col("text_key").alias("__text_key"))
+    found = found.agg(F.first("spans").alias("__spans"))
+    joined = docs.withColumn("__own_key", F.xxhash64("text")).join(found, F.col("__own_key") == F.col("__text_key"), "left")
+    in_order = F.array_sort("__spans", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["kind"] - b["kind"]).cast("int"))
     names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
 
     def kept_and_name(s: Column) -> Column:
         kept = F.substring(F.col("text"), (s["done"] + 1).cast("int"), (s["start"] - s["done"]).cast("int"))
         return F.when(s["start"] >= s["done"], F.concat(kept, F.get(names, s["kind"]))).otherwise("")
 
-    last = F.array_max(F.transform("found_spans", lambda s: s["end"]))
+    last = F.array_max(F.transform("__spans", lambda s: s["end"]))
     rest = F.substring(F.col("text"), (last + 1).cast("int"), F.length("text"))
     text = F.concat(F.array_join(F.transform(in_order, kept_and_name), ""), rest)
-    text = F.when(F.col("found_spans").isNotNull(), text).otherwise(F.col("text"))
+    text = F.when(F.col("__spans").isNotNull(), text).otherwise(F.col("text"))
     columns = {"text": text} | ({"n_chars": F.length(text).cast("bigint")} if "n_chars" in docs.columns else {})
     return joined.select(*(columns[c].alias(c) if c in columns else docs[c] for c in docs.columns))
 

@@ -233,6 +233,28 @@ def test_languages_on_texts_not_learned_from(spark, none):
     assert {r.x.lang_pred for r in nothing} == {"und"}
 
 
+def test_shortest_texts_have_a_language(spark):
+    kinds = [("aa", "ok"), ("bb", "zu"), ("cc", "é")] * 30
+    model = languages.learn(spark.createDataFrame(kinds, "lang string, text string"))
+    table = spark.createDataFrame([(lang, text) for lang, text in kinds] + [("und", "7"), ("und", None)], "want string, text string").coalesce(1)
+    assert table.select("want", languages.language_of("text", *model)["lang_pred"].alias("got")).where("want <> got").count() == 0
+
+
+def test_stages_keep_columns_that_share_their_names(spark):
+    # an address invented for this test
+    names = ["text_key", "found_spans", "mix_rate", "mix_draw", "rate", "kept_id", "found_language", "node", "component", "kind"]
+    columns = ", ".join(f"{name} string" for name in names)
+    rows = [(i, f"{prose(30)} me{i}@mail.example", "a", "xx", *[f"own {name}" for name in names]) for i in range(8)]
+    docs = spark.createDataFrame(rows, f"doc_id bigint, text string, source string, lang string, {columns}")
+    stages = [stage for name, stage in corpus_pipeline.STAGES if name != "packing"]
+    for stage in stages:
+        for table, least in ((docs, 8), (docs.limit(0), 0)):
+            kept = stage(spark, table, "")
+            found = kept.collect()
+            assert kept.columns == docs.columns and len(found) >= least
+            assert all(row[name] == f"own {name}" for row in found for name in names)
+
+
 def test_fingerprints_follow_the_next_document(docs, none):
     rows = fingerprints.fingerprint_documents(docs).collect()
     assert len(rows) == docs.count()
