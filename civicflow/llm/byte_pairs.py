@@ -77,7 +77,7 @@ class BytePairs:
     between matches is dropped. cache_words: how many pre-tokens' ids a worker
     remembers; those not met again make room for others."""
 
-    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, cache_words: int = 600_000):
+    def __init__(self, path: str, pattern: str = SPLIT_PATTERN, cache_words: int = 1_200_000):
         with open(path, "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.split = regex.compile(pattern).findall
