@@ -28,6 +28,9 @@ from civicflow.schemas import (
 )
 
 
+UNDATED = "__HIVE_DEFAULT_PARTITION__"  # Spark's folder for rows without a partition value
+
+
 @dataclass(frozen=True)
 class TableSpec:
     schema: T.StructType
@@ -192,10 +195,10 @@ class Warehouse:
         else:
             self._empty_month(name, month)
 
-    def _empty_month(self, name: str, month: dt.date) -> None:
+    def _empty_month(self, name: str, month: dt.date | None) -> None:
         """A dynamic overwrite replaces only months that it has rows for."""
         spec = self.spec(name)
-        folder = f"{self.path(name)}/{spec.month_col}={month.isoformat()}"
+        folder = f"{self.path(name)}/{spec.month_col}={month.isoformat() if month else UNDATED}"
         self.spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(folder)
 
     def months_of(self, days: DataFrame, col: str) -> list[dt.date]:
@@ -219,7 +222,21 @@ class Warehouse:
         """Removes the rows of some months whose key is in ``keys`` (one column)."""
         self._replace_months(self.read(name, months).join(keys, keys.columns[0], "left_anti"), name, months)
 
-    def _replace_months(self, rows: DataFrame, name: str, months: list[dt.date]) -> None:
+    def replace_keys(self, rows: DataFrame, name: str, key: str) -> None:
+        """Puts ``rows`` in the place of those that hold their keys, whatever
+        date either has, and adds the others. Only the months that a row leaves
+        or joins are rewritten; undated rows count as a month of their own."""
+        spec = self.spec(name)
+        table = self.spark.read.schema(spec.stored_schema).parquet(self.path(name))
+        left = table.join(rows.select(key), key, "left_semi").select(spec.month_col)
+        touched = [r[0] for r in left.union(rows.select(F.trunc(spec.date_col, "month"))).distinct().collect()]
+        inside = F.col(spec.month_col).isin([m for m in touched if m])
+        if None in touched:
+            inside = inside | F.col(spec.month_col).isNull()
+        kept = table.where(inside).join(rows.select(key), key, "left_anti").select(*spec.schema.fieldNames())
+        self._replace_months(kept.unionByName(rows.select(*spec.schema.fieldNames())), name, touched)
+
+    def _replace_months(self, rows: DataFrame, name: str, months: list[dt.date | None]) -> None:
         """Writes the new contents of whole months. They take the old ones'
         place when the write commits."""
         spec = self.spec(name)
@@ -231,7 +248,8 @@ class Warehouse:
             .partitionBy(spec.month_col)
             .parquet(self.path(name))
         )
-        for month in set(months) - set(self.months_of(merged, spec.date_col)):
+        left = {r[0] for r in merged.select(F.trunc(spec.date_col, "month")).distinct().collect()}
+        for month in set(months) - left:
             self._empty_month(name, month)
 
     def publish(self, names: list[str] | None = None, prefix: str = "") -> list[str]:
