@@ -3,7 +3,8 @@
 A run of 24 bytes is an anchor if, of the 8-byte strings inside it, the first
 or the last has the smallest hash. Whether a run is an anchor depends on
 nothing outside it, so an edit leaves all anchors elsewhere in place. The
-fingerprint keeps the anchors with the smallest hashes in text order, and two
+fingerprint keeps, in text order, every anchor with a small hash, so it grows
+with its text and two long texts can be matched by a single passage. Two
 fingerprints are matched by the anchors they share in the same order.
 """
 
@@ -23,7 +24,8 @@ from civicflow.llm.words import mix, small_batches, span_hashes, text_bytes
 
 INNER, INNERS = 8, 17  # bytes of an inner string, and how many an anchor holds
 RUN = INNER + INNERS - 1
-KEPT = 48  # anchors in a fingerprint
+SMALL = np.uint32(2**29)  # anchors with a hash up to this one are kept: one in eight
+LEAST = 48  # anchors that are kept anyway, those with the smallest hashes
 FIRST_ID = np.iinfo(np.int64).min
 
 
@@ -60,18 +62,18 @@ def anchors(texts: pa.Array) -> list[np.ndarray]:
             found.append(own[k : k + 1])
         else:
             values, first = np.unique(hashes[a:b], return_index=True)
-            order = np.argsort(first[:KEPT])
-            found.append(values[:KEPT][order])
+            kept = max(LEAST, np.searchsorted(values, SMALL, side="right"))
+            order = np.argsort(first[:kept])
+            found.append(values[:kept][order])
     return found
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of anchors that two fingerprints have in common in the same order,
-    from 0 to 1. Only hashes up to the smaller of the two largest kept are
-    compared, for beyond that a full fingerprint leaves anchors out."""
+    from 0 to 1. Only hashes up to which both keep every anchor are compared."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    limit = min(x.max() if len(x) == KEPT else np.uint32(0xFFFFFFFF) for x in (a, b))
+    limit = min(max(x.max(), SMALL) if len(x) >= LEAST else np.uint32(0xFFFFFFFF) for x in (a, b))
     a, b = a[a <= limit], b[b <= limit]
     place = dict(zip(b.tolist(), range(len(b))))
     rising: list[int] = []
