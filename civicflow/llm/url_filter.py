@@ -64,6 +64,13 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def url_place(url: Column) -> Column:
+    """Everything after the first ://, the host in lower case. It determines
+    host and path."""
+    rest = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1), F.lit(""))
+    return F.concat(url_host(url), rest)
+
+
 def fitting_rule(rules: list[UrlRule]) -> Column:
     """The longest rule that fits columns host and path; null if none does."""
     fits = [
@@ -77,9 +84,9 @@ def fitting_rule(rules: list[UrlRule]) -> Column:
 
 
 def spelling_codes() -> Column:
-    """For each character of host and path, its class and those of the three
-    before it as one number."""
-    text = F.translate(lower_ascii(F.concat("host", "path")), "123456789", "0" * 9)
+    """For each character of place, its class and those of the three before it
+    as one number."""
+    text = F.translate(lower_ascii(F.col("place")), "123456789", "0" * 9)
     known = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(KNOWN), c))
     codes = F.transform(known, lambda k: F.when(k == 0, CLASSES - 1).otherwise(k))
     # each step puts as many classes more in front as every number already holds
@@ -117,10 +124,10 @@ def spelling_model(codes: DataFrame, judged: DataFrame) -> DataFrame:
 
 
 def scored(urls: DataFrame, model: DataFrame) -> DataFrame:
-    """(host, path, score) of different URLs: their mean ratio per character."""
-    spelled = urls.select("host", "path", F.explode("codes").alias("code"))
+    """(place, score) of different URLs: their mean ratio per character."""
+    spelled = urls.select("place", F.explode("codes").alias("code"))
     # the model has CLASSES ** 4 rows at most, about a million
-    return spelled.join(F.broadcast(model), "code").groupBy("host", "path").agg(F.avg("ratio").alias("score"))
+    return spelled.join(F.broadcast(model), "code").groupBy("place").agg(F.avg("ratio").alias("score"))
 
 
 def limit_of(examples: DataFrame) -> DataFrame:
@@ -147,25 +154,25 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule] = RULES) -> DataFrame:
     pages: needs page_id and url; other columns are ignored. Returns one row
     per row: page_id, host, path, rule (the longest that fits, or null),
     verdict (`allow` or `block`) and, without a rule, score (log-likelihood
-    difference per character). A null URL or one without :// has an empty host
+    difference per character). The models read the whole URL after ://. A null URL or one without :// has an empty host
     and path, no score, and counts as 0; equal URLs get equal verdicts; without rows nothing is returned."""
-    urls = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+    url = F.col("url")
+    urls = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), url_place(url).alias("place"))
     urls = urls.withColumn("rule", fitting_rule(rules))
     allowing = F.col("rule").isin([rule.where for rule in rules if rule.allow])
-    different = urls.select("host", "path", "rule").distinct().withColumn("codes", spelling_codes())
+    different = urls.select("place", "rule").distinct().withColumn("codes", spelling_codes())
     different = stored(different.withColumn("allowed", allowing), "urls")
-    unseen = F.pmod(F.xxhash64("host", "path"), F.lit(5)) == 0
+    unseen = F.pmod(F.xxhash64("place"), F.lit(5)) == 0
     ruled, open_urls = different.where("rule is not null"), different.where("rule is null")
 
     model = spelling_model(different, ruled.where(~unseen))
-    examples = scored(ruled.where(unseen), model).join(ruled, ["host", "path"]).select("score", "allowed")
+    examples = scored(ruled.where(unseen), model).join(ruled, "place").select("score", "allowed")
     limit = stored(limit_of(examples), "url-limit")
-    scores = scored(open_urls, model).withColumnsRenamed({"host": "scored_host", "path": "scored_path"})
-    same = (F.col("host") == F.col("scored_host")) & (F.col("path") == F.col("scored_path"))
+    scores = scored(open_urls, model)
 
     by_rule = F.when(F.col("rule").isNotNull(), F.when(allowing, "allow").otherwise("block"))
     by_score = F.when(F.coalesce("score", F.lit(0.0)) >= limit.scalar(), "allow").otherwise("block")
-    return urls.join(scores, same, "left").select(
+    return urls.join(scores, "place", "left").select(
         "page_id", "host", "path", "rule", F.coalesce(by_rule, by_score).alias("verdict"), "score"
     )
 
