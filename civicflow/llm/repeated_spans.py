@@ -22,6 +22,7 @@ from civicflow.llm.words import small_batches, span_hashes, text_bytes, word_spa
 STOPS = np.zeros(256, bool)
 STOPS[list(b".!?")] = True
 LONG_RUN = 28  # words that make a run of fewer sentences
+HOT = 10_000  # a span with more than this part of all runs is hot, so there are fewer hot ones than this
 
 
 def chosen_cuts(words: np.ndarray, sentence: np.ndarray, longest: int) -> np.ndarray:
@@ -89,6 +90,14 @@ def spans(docs: DataFrame, run: int, least_words: int, longest: int) -> DataFram
     return docs.where("doc_id is not null").mapInArrow(hashed, "doc_id bigint, at int, span bigint")
 
 
+def joined_by_span(runs: DataFrame, per_span: DataFrame, hot: DataFrame) -> DataFrame:
+    """Runs with their span's row. Rows of hot spans come to the runs, so no
+    task receives all runs of one; only the other runs are shuffled."""
+    few = F.broadcast(hot)  # fewer than HOT
+    with_hot = runs.join(F.broadcast(per_span.join(few, "span", "left_semi")), "span")
+    return with_hot.unionByName(runs.join(few, "span", "left_anti").join(per_span, "span"))
+
+
 def without_repeats(docs: DataFrame, run: int = 4, least_words: int = 12, longest: int = 12) -> DataFrame:
     """Removes sentences covered by a repeated run that is not its first.
 
@@ -105,9 +114,11 @@ def without_repeats(docs: DataFrame, run: int = 4, least_words: int = 12, longes
     runs = stored(spans(docs, run, least_words, longest), "sentence-runs")
     place = F.struct("doc_id", "at")
     # few runs repeat, so only their places are compared
-    repeated = runs.groupBy("span").count().where("count > 1").select("span")
-    repeated = stored(runs.join(repeated, "span"), "repeated-runs")
-    later = repeated.join(repeated.groupBy("span").agg(F.min(place).alias("first")), "span").where(place > F.col("first"))
+    repeated = stored(runs.groupBy("span").count().where("count > 1"), "repeated-spans")
+    hot = stored(repeated.where(F.col("count") * HOT > runs.count()).select("span"), "hot-spans")
+    repeated = stored(joined_by_span(runs, repeated.select("span"), hot), "repeated-runs")
+    firsts = stored(repeated.groupBy("span").agg(F.min(place).alias("first")), "first-runs")
+    later = joined_by_span(repeated, firsts, hot).where(place > F.col("first"))
     covered = later.groupBy("doc_id").agg(F.sort_array(F.collect_set("at")).alias("at"))
     joined = docs.join(covered, "doc_id", "left")
 
