@@ -83,7 +83,9 @@ def occurrences(docs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("row").orderBy("start", "kind")
     base = F.col("kind") < len(BASE)
     before = F.max(F.when(base, F.col("end"))).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.min(F.when(base, F.col("start"))).over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    # backwards, for a frame up to the end of the text is computed anew for every row
+    backwards = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
+    after = F.min(F.when(base, F.col("start"))).over(backwards)
     inside = ~base & ((F.coalesce(before, F.lit(0)) > F.col("start")) | (F.coalesce(after, F.col("end")) < F.col("end")))
     found = found.withColumn("kind", F.when(~F.coalesce(inside, F.lit(False)), F.col("kind")))
     # the last word before it, with what stands between
