@@ -192,8 +192,10 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     def text(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = [
-        F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{name}") for k, name in enumerate(BASE)
-    ]
+    def count(kind: str) -> Column:
+        # a second parameter of the lambda would get the place in the array
+        return F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("bigint")
+
+    counts = [count(kind).alias(f"n_{kind}") for kind in BASE]
     base = text(F.filter("spans", lambda s: s["kind"] < len(BASE)))
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"), text(F.col("spans")).alias("spans"))

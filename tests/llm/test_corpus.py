@@ -1,6 +1,7 @@
 """Corpus operators against plain versions of themselves, on small rows made
 up for the tests: nulls, empty texts, repeats, ties and foreign columns."""
 
+import hashlib
 import os
 import re
 import zlib
@@ -332,6 +333,20 @@ def test_personal_data_by_form_and_context(spark, docs, none):
     assert personal_data.find_personal_data(none).count() == 0
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # addresses and numbers invented for this test
+    texts = [
+        "a@mail.example b@mail.example 10.0.0.1, 4111111111111111, +1 (555) 010-0199", "10.0.0.1 and 10.0.0.2", "only a@mail.example",
+        "4111111111111111 4111111111111112", "", None,
+    ]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = personal_data.document_personal_data(spark, str(tmp_path)).collect()
+    counts = {r.doc_id: (r.n_email, r.n_ip, r.n_card, r.n_phone) for r in rows}
+    assert counts == {0: (2, 1, 1, 1), 1: (0, 2, 0, 0), 2: (1, 0, 0, 0), 3: (0, 0, 0, 0), 4: (0, 0, 0, 0), 5: (0, 0, 0, 0)}
+    digests = {r.doc_id: r.base_sha256 for r in rows}
+    assert digests[1] == hashlib.sha256(b"ip:0:8,ip:13:21").hexdigest() and digests[5] == hashlib.sha256(b"").hexdigest()
+
+
 def test_context_is_judged_by_all_that_follows_it(spark):
     # addresses and numbers invented for this test
     lines = [f"{prose(4)} of user{i}@mail.example" for i in range(40)] + [f"{w} of {w} of {w}" for w in WORDS]
