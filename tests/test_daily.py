@@ -114,3 +114,16 @@ def test_marts_reconcile(spark, sf001):
         history.reconciled(wh.read("daily_metrics").where(F.col("metric_date") != check.first().date), wh.read("daily_totals"))
     assert summary.totals_rows == wh.read("daily_totals").count()
     assert wh.read("daily_totals").agg(F.sum("total_requests")).first()[0] == summary.requests_rows - summary.undated_rows
+
+
+def test_days_to_refresh_are_worked_out_once(spark, odd):
+    wh, _ = built(spark, odd, DAY)
+    asked = spark.sparkContext.accumulator(0)
+
+    def counted(day):
+        asked.add(1)
+        return day
+
+    days = spark.createDataFrame([(dt.date(2024, 3, 1),)], "day date").select(F.udf(counted, "date").asNondeterministic()("day").alias("day"))
+    assert daily.refresh_days(wh, days).count() > 0
+    assert asked.value == 1
