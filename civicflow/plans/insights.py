@@ -256,7 +256,9 @@ def borough_complaint_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def closure_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of requests still open after 1 to 90 days, per complaint type."""
-    latest = state.latest_versions(read_landed(spark, tables_dir))
+    latest = state.latest_versions(read_landed(spark, tables_dir)).select("complaint_type", "created_at", "closed_at", "loaded_at")
+    # stored, for the curves read them twice
+    latest = Warehouse.fresh(spark, "closure-curves").staged(latest, "latest-versions")
     return service.closure_curves(latest.where("created_at IS NOT NULL"))
 
 

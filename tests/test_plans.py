@@ -57,3 +57,8 @@ def test_daily_read_prunes_month_partitions(spark, sf001):
 def test_top_k_is_not_a_global_sort(spark, sf001):
     text = plan(analytics.latest_requests(typed_requests(read_landed(spark, sf001))))
     assert "TakeOrderedAndProject" in text
+
+
+def test_closure_curves_find_the_latest_versions_once(spark, sf001):
+    files = insights.closure_curves(spark, sf001).inputFiles()
+    assert files and not any("landed_requests" in name for name in files)
