@@ -21,6 +21,8 @@ SPACES = "\t\n\x0b\x0c\r \x85\xa0  -     　"
 # space that belongs to the next word.
 SPACED_WORDS = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]")
 BARE_WORDS = re.compile(f"[^{SPACES}]+")
+# str.split() takes these for white space too, tokenizers do not.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 STOPS = ".,;:!?"
 # Letters that every tokenizer takes for letters and no normal form changes.
 LATIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
@@ -29,6 +31,7 @@ LATIN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 # visible, and the others as the characters from code 256 on.
 VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
+BYTE_SPACE = chr(BYTE_CHARACTERS[0x20])
 
 _loaded: dict[tuple[str, bool], WordEncoder] = {}
 
@@ -49,7 +52,7 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.lowers = "Lowercase" in str(self.tokenizer.normalizer)
-        self.words = SPACED_WORDS if keeps_spaces else BARE_WORDS
+        self.keeps_spaces = keeps_spaces
         self.cache_words = cache_words
         self.known: dict[str, bytes] = {}
         self.merge = self.tokenizer.model.tokenize
@@ -63,33 +66,47 @@ class WordEncoder:
     def _merged(self, word: str) -> bytes:
         """Ids of a word of letters, which byte-level tokenizers never split
         before merging: their merges alone take half the time of encoding."""
-        letters = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        if word.isascii():
+            letters = word.replace(" ", BYTE_SPACE)
+        else:
+            letters = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
         return array(self.dtype.char, [token.id for token in self.merge(letters)]).tobytes()
 
+    def _split(self, text: str) -> list[str]:
+        if self.keeps_spaces:
+            return SPACED_WORDS.findall(text)
+        return BARE_WORDS.findall(text) if SEPARATORS.search(text) else text.split()
+
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, packed; none for a null or empty text."""
         if self.lowers:  # fewer different words; only a capital sigma has two small forms
             texts = [text if text is None or "\u03a3" in text else text.lower() for text in texts]
-        split = [self.words.findall(text) if text else [] for text in texts]
+        split = [self._split(text) if text else [] for text in texts]
         if len(self.known) > self.cache_words:
             self.known = {}
         known = self.known
         # a letter or digit and the stops after it are always separate tokens,
         # so "word," needs no encoding of its own when "word" is known
-        cut = {}
-        for word in set().union(*split):
-            if word not in known:
+        parts, stopped = set(), []
+        for word in set().union(*split).difference(known):
+            if word[-1] in STOPS:
                 core = word.rstrip(STOPS)
-                ends_word = core != word and core[-1:].isalnum()
-                cut[word] = (core, word[len(core) :]) if ends_word else (word,)
+                if core[-1:].isalnum():
+                    stops = word[len(core) :]
+                    stopped.append((word, core, stops))
+                    parts.add(core)
+                    parts.add(stops)
+                    continue
+            parts.add(word)
         others = []
-        for part in {part for parts in cut.values() for part in parts if part not in known}:
+        for part in parts.difference(known):
             if self.whole_words and LATIN.fullmatch(part) and (part.islower() or not self.lowers):
                 known[part] = self._merged(part)
             else:
                 others.append(part)
         known.update(zip(others, self._encoded(others)))
-        known.update((word, known[parts[0]] + known[parts[1]]) for word, parts in cut.items() if len(parts) == 2)
+        for word, core, stops in stopped:
+            known[word] = known[core] + known[stops]
         ids = known.__getitem__
         return [b"".join(map(ids, words)) for words in split]
 

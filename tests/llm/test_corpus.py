@@ -26,6 +26,7 @@ from civicflow.llm import (
 )
 from civicflow.llm.graph import components
 from civicflow.llm.storage import new_folder
+from civicflow.llm.tokens import WordEncoder
 from civicflow.llm.words import text_bytes
 
 SCHEMA = "doc_id bigint, text string, source string, lang string, part int, size string, n_words string"
@@ -113,6 +114,18 @@ def test_packing_covers_every_token_once(docs, none, tokenizer_dir):
     assert packing.pack_documents(none, path, end_id=2).count() == 0
 
 
+def test_words_end_where_the_tokenizer_ends_them(tokenizer_dir):
+    # every control character, space and separator between, before and after letters and stops
+    marks = [chr(c) for c in range(0x3001) if not chr(c).isprintable() or chr(c).isspace()] + [" "]
+    texts = [f"ab{mark}cd. {mark}e,{mark}" for mark in marks]
+    for name, keeps_spaces in (("word_bpe_49k", False), ("byte_bpe_50k", True)):
+        path = f"{tokenizer_dir}/{name}.json"
+        words = WordEncoder(path, keeps_spaces)
+        got = [np.frombuffer(ids, words.dtype).tolist() for ids in words.encode(texts)]
+        plain = words.tokenizer.encode_batch(texts, add_special_tokens=False)
+        assert got == [encoding.ids for encoding in plain]
+
+
 def test_near_copies_match_all_pairs(docs, none):
     def shingles(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
